@@ -82,13 +82,14 @@ def kickoff(utc_date: Column) -> Column:
     )
 
 
-def match_rows(checked: DataFrame) -> DataFrame:
+def match_rows(checked: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Internal match rows; ``carry`` names extra response columns to keep (e.g. fetched_at)."""
     e = F.col("e")
     comp = F.col("doc.competition")
     refs = elements(e, "referees")
     referee_names = F.transform(refs, lambda r: F.coalesce(value(r, "name", "string"), F.lit("")))
-    base = _explode(_ok(checked, "matches"), "doc").select(
-        *ORIGIN,
+    base = _explode(_ok(checked, "matches"), "doc", *carry).select(
+        *ORIGIN, *carry,
         number(e, "id").alias("match_id"),
         number(comp, "id").alias("competition_id"),
         text(comp, "name").alias("competition_name"),

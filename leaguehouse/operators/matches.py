@@ -141,7 +141,7 @@ SCORELINE_FREQUENCY_SQL = f"""
 select competition_id, home_score_fulltime as home_goals, away_score_fulltime as away_goals,
        count(*) as matches, count(*) / sum(count(*)) over (partition by competition_id) as share
 from fact_matches where {COUNTED_SQL}
-group by all
+group by competition_id, home_score_fulltime, away_score_fulltime
 """
 
 

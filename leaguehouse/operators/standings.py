@@ -143,8 +143,9 @@ def standings_vs_results(standings: DataFrame, matches: DataFrame) -> DataFrame:
     computed = before.groupBy("competition_id", "season_id", "team_id").agg(
         F.count(F.lit(1)).alias("computed_played"), F.sum("points").cast("bigint").alias("computed_points"))
     keys = ["competition_id", "season_id", "team_id"]
-    joined = cur.join(computed, [cur[k].eqNullSafe(computed[k]) for k in keys], "left").select(
-        *[cur[k] for k in keys], cur["played_games"], cur["points"], "computed_played", "computed_points")
+    # A null season on the stored row matches no match results.
+    joined = cur.join(computed, keys, "left").select(
+        *keys, "played_games", "points", "computed_played", "computed_points")
     cp = F.coalesce("computed_played", F.lit(0)).cast("bigint")
     pts = F.coalesce("computed_points", F.lit(0)).cast("bigint")
     agrees = F.coalesce((F.col("played_games") == cp) & (F.col("points") == pts), F.lit(False))

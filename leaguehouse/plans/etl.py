@@ -66,21 +66,9 @@ def load_feed(spark: SparkSession, feed: DataFrame, warehouse: Warehouse,
         "response_id", "run_started_at", "request_seq", "resource", "competition_code", "endpoint", "reason")
     rejects.write.mode("append").parquet(f"{warehouse.root}/load_rejects")
 
-    frames: dict[str, tuple[DataFrame, str]] = {}
-    if "dim_teams" in tables:
-        frames["dim_teams"] = (inc.new_teams(loaded, warehouse.keys("dim_teams")), "loaded_at")
-    if "fact_matches" in tables:
-        frames["fact_matches"] = (inc.new_matches(loaded, warehouse.keys("fact_matches")), "loaded_at")
-    if "standings_snapshot" in tables:
-        frames["standings_snapshot"] = (
-            _with_ids(inc.new_standings(loaded, warehouse.snapshot_days("standings_snapshot")),
-                      warehouse.read("standings_snapshot")), "loaded_at")
-    if "dim_scorers" in tables:
-        frames["dim_scorers"] = (
-            _with_ids(inc.new_scorers(loaded, warehouse.snapshot_days("dim_scorers")),
-                      warehouse.read("dim_scorers")), "loaded_at")
-    if "dim_dates" in tables:
-        frames["dim_dates"] = (inc.new_dates(loaded, warehouse.keys("dim_dates"), by_run=True), "run_started_at")
+    # Dates carry the run that first saw them; the other tables carry loaded_at.
+    frames = {t: (new_rows(loaded, warehouse, t, dates_by_run=True),
+                  "run_started_at" if t == "dim_dates" else "loaded_at") for t in tables}
 
     counts: dict[str, list[int]] = {t: [0] * len(runs) for t in TABLE_ORDER}
     for table in TABLE_ORDER:
@@ -106,9 +94,49 @@ def _with_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return inc.assign_ids(rows, inc.max_id(stored))
 
 
+def new_rows(loaded: DataFrame, warehouse: Warehouse, table: str, dates_by_run: bool = False) -> DataFrame:
+    """Rows of ``table`` that a load of ``loaded`` responses would append."""
+    if table == "dim_teams":
+        return inc.new_teams(loaded, warehouse.keys("dim_teams"))
+    if table == "fact_matches":
+        return inc.new_matches(loaded, warehouse.keys("fact_matches"))
+    if table == "dim_dates":
+        return inc.new_dates(loaded, warehouse.keys("dim_dates"), by_run=dates_by_run)
+    if table == "standings_snapshot":
+        rows = inc.new_standings(loaded, warehouse.snapshot_days(table))
+    elif table == "dim_scorers":
+        rows = inc.new_scorers(loaded, warehouse.snapshot_days(table))
+    else:
+        raise ValueError(f"unknown warehouse table {table!r}")
+    return _with_ids(rows, warehouse.read(table))
+
+
+def append_new(spark: SparkSession, feed: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:
+    """Append to one table the rows a load of ``feed`` adds, and return exactly those rows.
+
+    The rows are checkpointed before the write, so the returned frame is what
+    was appended even though the table now holds it. A second call appends
+    nothing.
+    """
+    warehouse.create_if_absent(table)
+    _kept, _status, loaded = prepare(spark, feed)
+    rows = new_rows(loaded, warehouse, table).checkpoint(eager=True)
+    warehouse.append(table, rows)
+    return rows
+
+
+def rerun_latest(spark: SparkSession, feed: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Load the latest run's responses again; report rows written and table sizes after it."""
+    latest = feed.agg(F.max("run_started_at").alias("m")).collect()[0]["m"]
+    second = load_feed(spark, feed.where(F.col("run_started_at") == F.lit(latest)), warehouse).report
+    written = second.groupBy("table_name").agg(F.sum("rows_written").alias("rows_written"))
+    counts = table_counts(warehouse).select("table_name", "row_count")
+    return written.join(counts, "table_name", "right").select(
+        "table_name", F.coalesce("rows_written", F.lit(0)).cast("bigint").alias("rows_written"), "row_count")
+
+
 def table_counts(warehouse: Warehouse) -> DataFrame:
     """Row count and distinct natural keys of each warehouse table."""
-    spark = warehouse.spark
     parts = []
     for table in TABLE_ORDER:
         df = warehouse.read(table)
@@ -128,4 +156,4 @@ def table_counts(warehouse: Warehouse) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select("table_name", "row_count", "distinct_keys") if spark else out
+    return out

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,11 +52,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     On a cluster this folder is visible to every executor, so checkpoints and
     intermediate tables written there survive the loss of any one machine.
-    Raises if the session names none; callers that run locally set it first.
+    A cluster session must name one; a local session without one gets a new
+    temporary folder.
     """
     path = _configured_checkpoint_dir(spark)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set for this session")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set for this session")
+        # A single-machine session: its own disk is the shared folder.
+        path = tempfile.mkdtemp(prefix="leaguehouse-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
