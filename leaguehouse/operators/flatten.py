@@ -63,9 +63,9 @@ TEAM_COLUMNS = ["team_id", "team_name", "short_name", "tla", "country", "founded
                 "stadium", "club_colors", "website", "loaded_at"]
 
 
-def team_output(rows: DataFrame, with_response: bool = True) -> DataFrame:
+def team_output(rows: DataFrame, with_response: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     cols = [F.col(c) if c != "founded" else _int(F.col(c)).alias(c) for c in TEAM_COLUMNS]
-    return rows.select(*(["response_id"] if with_response else []), *cols)
+    return rows.select(*keep, *(["response_id"] if with_response else []), *cols)
 
 
 def flatten_teams(checked: DataFrame) -> DataFrame:
@@ -135,9 +135,9 @@ _MATCH_INTS = {"matchday", "home_score_fulltime", "away_score_fulltime",
                "home_score_halftime", "away_score_halftime"}
 
 
-def match_output(rows: DataFrame, with_response: bool = True) -> DataFrame:
+def match_output(rows: DataFrame, with_response: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     cols = [_int(F.col(c)).alias(c) if c in _MATCH_INTS else F.col(c) for c in MATCH_COLUMNS]
-    return rows.select(*(["response_id"] if with_response else []), *cols)
+    return rows.select(*keep, *(["response_id"] if with_response else []), *cols)
 
 
 def flatten_matches(checked: DataFrame) -> DataFrame:
@@ -191,9 +191,9 @@ _STANDING_INTS = {"position", "played_games", "won", "draw", "lost", "goals_for"
                   "goals_against", "goal_difference", "points"}
 
 
-def standing_output(rows: DataFrame, with_response: bool = True) -> DataFrame:
+def standing_output(rows: DataFrame, with_response: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     cols = [_int(F.col(c)).alias(c) if c in _STANDING_INTS else F.col(c) for c in STANDING_COLUMNS]
-    return rows.select(*(["response_id"] if with_response else []), *cols)
+    return rows.select(*keep, *(["response_id"] if with_response else []), *cols)
 
 
 def flatten_standings(checked: DataFrame) -> DataFrame:
@@ -236,9 +236,9 @@ SCORER_COLUMNS = [
 _SCORER_INTS = {"goals", "assists", "penalties", "played_matches"}
 
 
-def scorer_output(rows: DataFrame, with_response: bool = True) -> DataFrame:
+def scorer_output(rows: DataFrame, with_response: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     cols = [_int(F.col(c)).alias(c) if c in _SCORER_INTS else F.col(c) for c in SCORER_COLUMNS]
-    return rows.select(*(["response_id"] if with_response else []), *cols)
+    return rows.select(*keep, *(["response_id"] if with_response else []), *cols)
 
 
 def flatten_scorers(checked: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@
 * competition status: per run and competition code, is the code loaded or
   skipped, and why.
 
-All checks are aggregations over the flattened rows; none collects data.
+Key checks and competition status read the parsed lists directly (one pass,
+no explode); constraint checks aggregate the flattened rows. None collects data.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leaguehouse.functions.json import elements, number
 from leaguehouse.operators import flatten
 from leaguehouse.schemas import INT32_MAX, INT32_MIN, table_text_limits
 from leaguehouse.sources import feed as feed_src
@@ -44,26 +46,37 @@ INTEGER_COLUMNS = {
 DUPLICATE_KEY = {"teams": "team_id", "matches": "match_id"}
 
 
+def _list_counts(resource: str) -> tuple[Column, Column]:
+    """(rows, null keys) of a response's list, computed on the parsed list without exploding it.
+
+    The key of each flattened row is read with the same expression the
+    flattener uses, so the counts equal those of the flattened rows.
+    """
+    items = elements(F.col("items"))
+    if resource == "standings":
+        tables = F.transform(items, lambda g: F.coalesce(elements(g, "table"), F.array().cast("array<variant>")))
+        rows = F.aggregate(tables, F.lit(0), lambda acc, t: acc + F.size(t))
+        nulls = F.aggregate(tables, F.lit(0), lambda acc, t: acc + F.size(
+            F.filter(t, lambda e: number(e, "team.id", 0).isNull())))
+        return rows, nulls
+    key = {"teams": "id", "matches": "id", "scorers": "player.id"}[resource]
+    return F.size(items), F.size(F.filter(items, lambda e: number(e, key).isNull()))
+
+
 def key_checks(checked: DataFrame) -> DataFrame:
-    """Per passing response of the four list resources: rows, null keys, result."""
-    counts = []
-    for resource, (rows_of, key, _table) in FLATTENERS.items():
-        rows = rows_of(checked)
-        counts.append(
-            rows.groupBy("response_id").agg(
-                F.count(F.lit(1)).alias("row_count"),
-                F.count_if(F.col(key).isNull()).alias("null_keys"),
-            )
-        )
-    per_response = reduce(DataFrame.unionByName, counts)
-    ok = checked.where(F.col("verdict") == "ok").where(F.col("resource").isin(*FLATTENERS)).select(
-        "response_id", "resource"
-    )
-    out = ok.join(per_response, "response_id", "left").select(
-        "response_id", "resource",
-        F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
-        F.coalesce("null_keys", F.lit(0)).cast("bigint").alias("null_keys"),
-    )
+    """Per passing response of the four list resources: rows, null keys, result.
+
+    One pass over the parsed responses: counts come from higher-order
+    functions on each parsed list, with no explode, union or shuffle.
+    """
+    ok = checked.where((F.col("verdict") == "ok") & F.col("resource").isin(*FLATTENERS))
+    rows, nulls = F.lit(0), F.lit(0)
+    for resource in FLATTENERS:
+        r, n = _list_counts(resource)
+        rows = F.when(F.col("resource") == resource, r).otherwise(rows)
+        nulls = F.when(F.col("resource") == resource, n).otherwise(nulls)
+    out = ok.select("response_id", "resource", F.coalesce(rows, F.lit(0)).cast("bigint").alias("row_count"),
+                    F.coalesce(nulls, F.lit(0)).cast("bigint").alias("null_keys"))
     return out.withColumn(
         "result",
         F.when(F.col("row_count") == 0, "no_rows").when(F.col("null_keys") > 0, "null_key").otherwise("ok"),
@@ -124,13 +137,15 @@ def constraint_checks(checked: DataFrame) -> DataFrame:
 
 def response_reasons(kept_checked: DataFrame) -> DataFrame:
     """Per kept response of the list resources: the reason it fails, or NULL."""
-    kc = key_checks(kept_checked).select("response_id", F.col("result").alias("key_result"))
     base = kept_checked.where(F.col("resource").isin(*FLATTENERS))
-    return base.join(kc, "response_id", "left").withColumn(
-        "reason",
-        F.when(F.col("verdict") != "ok", F.col("verdict"))
-        .when(F.col("key_result") != "ok", F.col("key_result")),
-    )
+    rows, nulls = F.lit(0), F.lit(0)
+    for resource in FLATTENERS:
+        r, n = _list_counts(resource)
+        rows = F.when(F.col("resource") == resource, r).otherwise(rows)
+        nulls = F.when(F.col("resource") == resource, n).otherwise(nulls)
+    key_result = F.when(F.coalesce(rows, F.lit(0)) == 0, "no_rows").when(F.coalesce(nulls, F.lit(0)) > 0, "null_key")
+    return base.withColumn(
+        "reason", F.when(F.col("verdict") != "ok", F.col("verdict")).otherwise(key_result))
 
 
 def run_competition_status(feed: DataFrame) -> DataFrame:

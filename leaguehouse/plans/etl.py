@@ -26,6 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from leaguehouse.operators import flatten
 from leaguehouse.operators import incremental as inc
 from leaguehouse.operators import quality
 from leaguehouse.sources.warehouse import Warehouse
@@ -104,11 +105,13 @@ def new_rows(loaded: DataFrame, warehouse: Warehouse, table: str, dates_by_run:
         return inc.new_dates(loaded, warehouse.keys("dim_dates"), by_run=dates_by_run)
     if table == "standings_snapshot":
         rows = inc.new_standings(loaded, warehouse.snapshot_days(table))
+        typed = flatten.standing_output
     elif table == "dim_scorers":
         rows = inc.new_scorers(loaded, warehouse.snapshot_days(table))
+        typed = flatten.scorer_output
     else:
         raise ValueError(f"unknown warehouse table {table!r}")
-    return _with_ids(rows, warehouse.read(table))
+    return typed(_with_ids(rows, warehouse.read(table)), with_response=False, keep=("id",))
 
 
 def append_new(spark: SparkSession, feed: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:

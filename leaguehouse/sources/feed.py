@@ -42,8 +42,13 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def distinct_responses(feed: DataFrame) -> DataFrame:
-    """One row per response_id; repeated deliveries are identical copies."""
-    return feed.dropDuplicates(["response_id"])
+    """One row per response_id.
+
+    Repeated deliveries are identical copies, so a whole-row ``distinct`` is
+    the same as de-duplicating on the id, and it runs as a hash aggregate with
+    map-side combining instead of sorting the bodies.
+    """
+    return feed.distinct()
 
 
 def first_per_endpoint(responses: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ the scan; the payload checks then reject it.
 Options:
 
 * ``base_url`` - API root, e.g. ``https://api.example.org/v4``; a ``file://``
-  root reads responses saved under quoted endpoint names instead (offline runs).
+  root reads responses saved as files named by the quoted endpoint (offline runs).
 * ``requests`` - JSON list of objects with ``resource`` and, as the resource
   needs, ``code``, ``season``, ``team_id`` or an explicit ``endpoint``.
 * ``token`` - sent as the ``X-Auth-Token`` header; never stored in rows.
@@ -67,7 +67,7 @@ class _Request(InputPartition):
 def _fetch(base_url: str, endpoint: str, token: str | None, timeout: float) -> tuple[int, str]:
     if base_url.startswith("file://"):
         root = urllib.parse.urlparse(base_url).path.rstrip("/")
-        name = urllib.parse.quote(endpoint, safe="/")
+        name = urllib.parse.quote(endpoint, safe="")
         try:
             with open(f"{root}/{name}", encoding="utf-8") as fh:
                 return 200, fh.read()
