@@ -29,9 +29,11 @@ def _ok(checked: DataFrame, resource: str) -> DataFrame:
     return checked.where((F.col("resource") == resource) & (F.col("verdict") == "ok"))
 
 
-def _explode(df: DataFrame, *keep: str) -> DataFrame:
+def _explode(df: DataFrame, *keep) -> DataFrame:
+    """One row per list element. Response-level values are computed before the
+    explode and passed in ``keep``, so the parsed body is never copied per row."""
     return df.select(
-        *ORIGIN[:4], *keep, F.posexplode(elements(F.col("items"))).alias("pos", "e")
+        *ORIGIN[:4], *keep, F.posexplode(F.col("items")).alias("pos", "e")
     )
 
 
@@ -88,11 +90,13 @@ def match_rows(checked: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     comp = F.col("doc.competition")
     refs = elements(e, "referees")
     referee_names = F.transform(refs, lambda r: F.coalesce(value(r, "name", "string"), F.lit("")))
-    base = _explode(_ok(checked, "matches"), "doc", *carry).select(
+    listed = _explode(_ok(checked, "matches"), *carry, number(comp, "id").alias("competition_id"),
+                      text(comp, "name").alias("competition_name"))
+    base = listed.select(
         *ORIGIN, *carry,
         number(e, "id").alias("match_id"),
-        number(comp, "id").alias("competition_id"),
-        text(comp, "name").alias("competition_name"),
+        "competition_id",
+        "competition_name",
         number(e, "season.id").alias("season_id"),
         number(e, "matchday").alias("matchday"),
         text(e, "stage").alias("stage"),
@@ -155,7 +159,7 @@ def standing_rows(checked: DataFrame) -> DataFrame:
         number(season, "id", 0).alias("season_id"),
         text(season, "startDate").alias("season_start"),
         text(season, "endDate").alias("season_end"),
-        F.posexplode(elements(F.col("items"))).alias("group_pos", "g"),
+        F.posexplode(F.col("items")).alias("group_pos", "g"),
     )
     g = F.col("g")
     entries = groups.select(
@@ -210,11 +214,13 @@ def flatten_standings(checked: DataFrame) -> DataFrame:
 def scorer_rows(checked: DataFrame) -> DataFrame:
     e = F.col("e")
     comp, season = F.col("doc.competition"), F.col("doc.season")
-    return _explode(_ok(checked, "scorers"), "doc").select(
+    listed = _explode(_ok(checked, "scorers"), number(comp, "id").alias("competition_id"),
+                      text(comp, "name").alias("competition_name"), number(season, "id").alias("season_id"))
+    return listed.select(
         *ORIGIN,
-        number(comp, "id").alias("competition_id"),
-        text(comp, "name").alias("competition_name"),
-        number(season, "id").alias("season_id"),
+        "competition_id",
+        "competition_name",
+        "season_id",
         number(e, "player.id").alias("player_id"),
         text(e, "player.name").alias("player_name"),
         text(e, "player.nationality").alias("nationality"),

@@ -52,7 +52,7 @@ def _list_counts(resource: str) -> tuple[Column, Column]:
     The key of each flattened row is read with the same expression the
     flattener uses, so the counts equal those of the flattened rows.
     """
-    items = elements(F.col("items"))
+    items = F.col("items")
     if resource == "standings":
         tables = F.transform(items, lambda g: F.coalesce(elements(g, "table"), F.array().cast("array<variant>")))
         rows = F.aggregate(tables, F.lit(0), lambda acc, t: acc + F.size(t))

@@ -24,10 +24,13 @@ LIST_KEYS = {
     "competitions": "competitions",
 }
 
-# Top-level keys the loader reads. Everything else in a body is ignored.
+# Top-level keys the loader reads; everything else in a body is ignored. Lists
+# are parsed straight into arrays of variants (one small variant per element);
+# the competition and season objects stay variants so that absent and null
+# leaves remain distinguishable.
 BODY_SCHEMA = (
-    "competition variant, season variant, teams variant, matches variant, "
-    "standings variant, scorers variant, competitions variant, _corrupt string"
+    "competition variant, season variant, teams array<variant>, matches array<variant>, "
+    "standings array<variant>, scorers array<variant>, competitions array<variant>, _corrupt string"
 )
 
 META_COLUMNS = [
@@ -68,47 +71,72 @@ def parse(responses: DataFrame) -> DataFrame:
     """Parse every body once.
 
     Adds ``body_kind`` ('object', 'array', 'invalid' or 'other'), ``doc`` (the
-    parsed top-level struct of variants), ``list_key`` and ``items`` (the
-    variant under the resource's list key), and drops the raw body.
+    parsed top-level struct), ``list_key``, ``items`` (the resource's list as
+    ``array<variant>``, NULL when it is not an array) and ``list_state``
+    ('array', 'absent', 'null' or 'other'), and drops the raw body.
+
+    The declared parse cannot tell an absent list from a null one, nor a
+    broken body from a non-object. Only those rare rows - no usable list, or a
+    body the declared parse rejects - are parsed a second time, generically,
+    to tell them apart.
     """
     doc = F.from_json("body", BODY_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    parsed = responses.select(*[c for c in responses.columns if c != "body"], "body", doc.alias("doc"))
-    # Only bodies that are not objects fall back to a generic parse to tell an
-    # array, a scalar and broken text apart.
+    # The parse is produced by a one-row generator: filters on parsed values
+    # (verdicts, ids) cannot be pushed beneath a generator's output, so the
+    # optimizer never copies the parse into a filter condition and runs it
+    # once per reference.
+    parsed = responses.select(*[c for c in responses.columns if c != "body"], "body",
+                              F.inline(F.array(F.struct(doc.alias("doc")))))
+    clean = F.col("doc._corrupt").isNull()
     generic = F.try_parse_json(F.col("body"))
     kind = (
-        F.when(F.col("doc._corrupt").isNull(), F.lit("object"))
+        F.when(clean, F.lit("object"))
         .when(generic.isNull(), F.lit("invalid"))
         .when(elements(generic).isNotNull(), F.lit("array"))
+        .when(F.try_variant_get(generic, "$", "map<string,variant>").isNotNull(), F.lit("object"))
         .otherwise(F.lit("other"))
     )
-    items = F.lit(None).cast("variant")
+    typed = F.lit(None).cast("array<variant>")
+    fallback = F.lit(None).cast("array<variant>")
+    raw = F.lit(None).cast("variant")
     for res, key in LIST_KEYS.items():
-        items = F.when(F.col("resource") == res, F.col(f"doc.{key}")).otherwise(items)
+        is_res = F.col("resource") == res
+        typed = F.when(is_res, F.col(f"doc.{key}")).otherwise(typed)
+        fallback = F.when(is_res, elements(generic, f"$.{key}")).otherwise(fallback)
+        raw = F.when(is_res, F.variant_get(generic, f"$.{key}", "variant")).otherwise(raw)
+    items = F.when(clean, typed).otherwise(fallback)
+    state = (
+        F.when(F.col("items").isNotNull(), F.lit("array"))
+        .when(F.col("body_kind") != "object", F.lit(None))
+        .when(raw.isNull(), F.lit("absent"))
+        .when(F.is_variant_null(raw), F.lit("null"))
+        .otherwise(F.lit("other"))
+    )
     return (
         parsed.withColumn("body_kind", kind)
         .withColumn("list_key", list_key(F.col("resource")))
         .withColumn("items", F.when(F.col("body_kind") == "object", items))
+        .withColumn("list_state", F.when(F.col("list_key").isNotNull(), state))
         .drop("body")
     )
 
 
 def verdict() -> Column:
     """Pass/fail verdict of a parsed response, the first rule that applies."""
-    n = F.size(elements(F.col("items")))
+    n = F.size(F.col("items"))
     return (
         F.when(F.col("http_status") != 200, F.lit("http_error"))
         .when(F.col("body_kind") != "object", F.lit("not_object"))
         .when(F.col("list_key").isNull(), F.lit("ok"))
-        .when(F.col("items").isNull(), F.lit("missing_key"))
-        .when(n.isNull() | (n == 0), F.lit("empty_list"))
+        .when(F.col("list_state") == "absent", F.lit("missing_key"))
+        .when(F.col("items").isNull() | (n == 0), F.lit("empty_list"))
         .otherwise(F.lit("ok"))
     )
 
 
 def record_count() -> Column:
     """Number of elements under the list key, when it holds an array."""
-    return F.size(elements(F.col("items")))
+    return F.when(F.col("items").isNotNull(), F.size(F.col("items")))
 
 
 def checked(responses: DataFrame) -> DataFrame:
