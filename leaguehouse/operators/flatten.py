@@ -118,14 +118,10 @@ def match_rows(checked: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     ts = kickoff(F.col("utc_date"))
     # The date is the one written in the text, independent of the session zone.
     date = F.when(ts.isNotNull(), F.to_date(F.substring("utc_date", 1, 10)))
-    return (
-        base.withColumn("match_timestamp", ts)
-        .withColumn("match_date", date)
-        .withColumn("day", F.dayofmonth("match_date"))
-        .withColumn("month", F.month("match_date"))
-        .withColumn("year", F.year("match_date"))
-        .withColumn("day_of_week", F.dayofweek("match_date"))
-    )
+    dated = base.select("*", ts.alias("match_timestamp"), date.alias("match_date"))
+    d = F.col("match_date")
+    return dated.select("*", F.dayofmonth(d).alias("day"), F.month(d).alias("month"), F.year(d).alias("year"),
+                        F.dayofweek(d).alias("day_of_week"))
 
 
 MATCH_COLUMNS = [

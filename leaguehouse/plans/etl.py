@@ -21,6 +21,7 @@ holds, and a rerun of the same batch appends nothing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -56,35 +57,45 @@ def prepare(spark: SparkSession, feed: DataFrame) -> tuple[DataFrame, DataFrame,
 
 
 def load_feed(spark: SparkSession, feed: DataFrame, warehouse: Warehouse,
-              tables: tuple[str, ...] = tuple(TABLE_ORDER)) -> LoadResult:
-    """Load a batch of landed responses into ``warehouse``; report rows per run and table."""
+              tables: tuple[str, ...] = tuple(TABLE_ORDER), parallel_writes: int = 5) -> LoadResult:
+    """Load a batch of landed responses into ``warehouse``; report rows per run and table.
+
+    Validation (payload and key checks) completes before the first write. The
+    per-table appends are independent Spark jobs and are submitted
+    concurrently, each counting its rows per run while it writes.
+    """
     warehouse.create_all()
     kept, status, loaded = prepare(spark, feed)
-    runs = [r["run_started_at"] for r in
-            kept.select("run_started_at").distinct().orderBy("run_started_at").collect()]
+    skipped = F.count_if(F.col("status") == "skipped")
+    per_run = (kept.select("run_started_at").distinct()
+               .join(status.groupBy("run_started_at").agg(skipped.alias("skipped")), "run_started_at", "left")
+               .orderBy("run_started_at").collect())
+    runs = [r["run_started_at"] for r in per_run]
+    skipped_by_run = {r["run_started_at"]: int(r["skipped"] or 0) for r in per_run}
 
     rejects = quality.response_reasons(kept).where(F.col("reason").isNotNull()).select(
         "response_id", "run_started_at", "request_seq", "resource", "competition_code", "endpoint", "reason")
-    rejects.write.mode("append").parquet(f"{warehouse.root}/load_rejects")
 
     # Dates carry the run that first saw them; the other tables carry loaded_at.
     frames = {t: (new_rows(loaded, warehouse, t, dates_by_run=True),
                   "run_started_at" if t == "dim_dates" else "loaded_at") for t in tables}
 
-    counts: dict[str, list[int]] = {t: [0] * len(runs) for t in TABLE_ORDER}
-    for table in TABLE_ORDER:
-        if table not in frames:
-            continue
+    def write(table: str) -> list[int]:
         df, run_col = frames[table]
         observed, obs = _count_per_run(df, runs, f"{table}_rows", run_col)
         warehouse.append(table, observed)
         got = obs.get
-        counts[table] = [int(got.get(f"run{i}", 0) or 0) for i in range(len(runs))]
+        return [int(got.get(f"run{i}", 0) or 0) for i in range(len(runs))]
 
-    skipped = {r["run_started_at"]: r["n"] for r in
-               status.where(F.col("status") == "skipped").groupBy("run_started_at")
-               .agg(F.count(F.lit(1)).alias("n")).collect()}
-    rows = [(run, table, counts[table][i], int(skipped.get(run, 0)))
+    counts: dict[str, list[int]] = {t: [0] * len(runs) for t in TABLE_ORDER}
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        futures = {t: pool.submit(write, t) for t in TABLE_ORDER if t in frames}
+        done_rejects = pool.submit(lambda: rejects.write.mode("append").parquet(f"{warehouse.root}/load_rejects"))
+        for table, fut in futures.items():
+            counts[table] = fut.result()
+        done_rejects.result()
+
+    rows = [(run, table, counts[table][i], skipped_by_run.get(run, 0))
             for i, run in enumerate(runs) for table in TABLE_ORDER]
     report = spark.createDataFrame(
         rows, "run_started_at timestamp, table_name string, rows_written bigint, skipped_codes int")
