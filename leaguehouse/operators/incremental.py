@@ -23,7 +23,7 @@ RUN_ORDER = ["run_started_at", "request_seq", "pos"]
 
 def kept_responses(feed: DataFrame) -> DataFrame:
     """Distinct responses, each endpoint's lowest request_seq per run, checked."""
-    return feed_src.checked(feed_src.first_per_endpoint(feed_src.distinct_responses(feed)))
+    return feed_src.checked(feed_src.first_per_endpoint(feed))
 
 
 def loaded_responses(kept: DataFrame, status: DataFrame | None = None) -> DataFrame:

@@ -150,7 +150,7 @@ def response_reasons(kept_checked: DataFrame) -> DataFrame:
 
 def run_competition_status(feed: DataFrame) -> DataFrame:
     """Per run and competition code: loaded or skipped, with the reason."""
-    kept = feed_src.checked(feed_src.first_per_endpoint(feed_src.distinct_responses(feed)))
+    kept = feed_src.checked(feed_src.first_per_endpoint(feed))
     return competition_status(kept)
 
 

@@ -55,7 +55,13 @@ def distinct_responses(feed: DataFrame) -> DataFrame:
 
 
 def first_per_endpoint(responses: DataFrame) -> DataFrame:
-    """Within each run keep, for every endpoint, the response with the lowest request_seq."""
+    """Within each run keep, for every endpoint, the response with the lowest request_seq.
+
+    Repeated deliveries share run, endpoint and request_seq, so this also drops
+    copies: applied to the raw feed it needs no separate de-duplication, and
+    Spark keeps only the first row per endpoint within each task before the
+    shuffle.
+    """
     w = Window.partitionBy("run_started_at", "endpoint").orderBy("request_seq", "response_id")
     return responses.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
 
