@@ -154,8 +154,8 @@ TABLE_KEYS = {
 KEYED_TABLES = ("dim_teams", "fact_matches", "dim_dates")
 SNAPSHOT_TABLES = ("standings_snapshot", "dim_scorers")
 
-# Text limits (characters) of the warehouse columns: every *_name column and
-# stadium hold 100; the others are listed by limit.
+# Text limits (characters) of the warehouse columns, listed by limit; every
+# other *_name column and stadium hold 100.
 _LIMIT_GROUPS = {
     50: ("short_name", "country", "club_colors", "stage", "utc_date", "nationality"),
     10: ("tla",),
@@ -165,12 +165,16 @@ _LIMIT_GROUPS = {
 
 
 def max_length(column: str) -> int | None:
-    """Text limit of a warehouse column, or None when it is not text."""
-    if column.endswith("_name") or column == "stadium":
-        return 100
+    """Text limit of a warehouse column, or None when it is not text.
+
+    Listed columns take their listed limit first (``short_name`` is 50 even
+    though it ends in ``_name``); other ``*_name`` columns and ``stadium`` hold 100.
+    """
     for limit, names in _LIMIT_GROUPS.items():
         if column in names:
             return limit
+    if column.endswith("_name") or column == "stadium":
+        return 100
     return None
 
 
