@@ -44,6 +44,49 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FEED_RESPONSES).parquet(path)
 
 
+def endpoint_resource(endpoint: Column) -> Column:
+    """The API resource an endpoint path names (see ``sources.rest.RESOURCE_PATHS``)."""
+    path = F.regexp_extract(endpoint, r"^([^?]*)", 1)
+    return (
+        F.when(path == "competitions", F.lit("competitions"))
+        .when(path.rlike(r"^competitions/[^/]+$"), F.lit("competition"))
+        .when(path.rlike(r"^teams/[^/]+$"), F.lit("team"))
+        .otherwise(F.regexp_extract(path, r"^competitions/[^/]+/([a-z]+)$", 1))
+    )
+
+
+def read_landed_files(spark: SparkSession, folder: str, run_started_at: str) -> DataFrame:
+    """Saved API responses, one file per response named by its quoted endpoint, as feed rows.
+
+    Each file is read whole (``wholetext``) into one row; the endpoint,
+    resource, competition code and season come from the file name, the
+    request order from the file's position in name order, the fetch time from
+    its modification time. All of it is column expressions: nothing is read on
+    the driver. The request numbering ranks one run's file names only, so it
+    is bounded by the number of API requests a run makes, not by data volume.
+    """
+    files = spark.read.text(folder, wholetext=True).select(
+        F.col("value").alias("body"), F.col("_metadata.file_name").alias("_name"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"))
+    # The file name is reported in URI form: decode once for the name on disk,
+    # and once more for the endpoint the name quotes.
+    endpoint = F.url_decode(F.url_decode(F.col("_name")))
+    run = F.to_timestamp(F.lit(run_started_at))
+    seq = F.dense_rank().over(Window.orderBy("_name"))
+    return files.select(
+        F.xxhash64(F.lit(run_started_at), F.col("_name")).alias("response_id"),
+        run.alias("run_started_at"),
+        seq.cast("int").alias("request_seq"),
+        endpoint_resource(endpoint).alias("resource"),
+        F.nullif(F.regexp_extract(endpoint, r"^competitions/([^/?]+)", 1), F.lit("")).alias("competition_code"),
+        F.nullif(F.regexp_extract(endpoint, r"[?&]season=(\d+)", 1), F.lit("")).cast("int").alias("season"),
+        endpoint.alias("endpoint"),
+        "fetched_at",
+        F.lit(200).alias("http_status"),
+        "body",
+    )
+
+
 def distinct_responses(feed: DataFrame) -> DataFrame:
     """One row per response_id.
 

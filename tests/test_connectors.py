@@ -89,3 +89,26 @@ def test_jdbc_round_trip(spark):
     assert (report.rows_written, report.rows_read, report.rows_missing, report.rows_extra) == (2, 2, 0, 0)
     back = jdbc.read_table(spark, url, "dim_teams")
     assert back.schema == DIM_TEAMS
+
+
+def test_landed_files_read_as_feed_rows(spark, scratch):
+    folder = f"{scratch}/landed-{uuid.uuid4().hex[:8]}"
+    os.makedirs(folder)
+    bodies = {
+        "competitions/TST/teams": {"competition": {"id": 1}, "teams": [{"id": 1, "name": "Alder"}]},
+        "competitions/TST/matches?season=2025": {"competition": {"id": 1}, "matches": []},
+        "teams/57": {"id": 57, "name": "Birch"},
+        "competitions": {"competitions": [{"id": 1}]},
+    }
+    for endpoint, body in bodies.items():
+        with open(os.path.join(folder, urllib.parse.quote(endpoint, safe="")), "w") as fh:
+            json.dump(body, fh)
+    rows = {r.endpoint: r for r in feed_src.read_landed_files(spark, folder, "2027-01-05 06:00:00").collect()}
+    assert set(rows) == set(bodies)
+    assert rows["competitions/TST/matches?season=2025"].resource == "matches"
+    assert rows["competitions/TST/matches?season=2025"].season == 2025
+    assert rows["competitions/TST/teams"].competition_code == "TST"
+    assert rows["teams/57"].resource == "team" and rows["teams/57"].competition_code is None
+    assert rows["competitions"].resource == "competitions"
+    assert sorted(r.request_seq for r in rows.values()) == [1, 2, 3, 4]
+    assert json.loads(rows["teams/57"].body) == bodies["teams/57"]
