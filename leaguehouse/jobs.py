@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leaguehouse.operators import flatten, incremental, matches, quality, ratings, results, scorers, standings
+from leaguehouse.operators import (flatten, incremental, matches, quality, ratings, results, scorers, standings,
+                                   summary)
 from leaguehouse.plans import etl, upsert, warehouse_ops
 from leaguehouse.session import configure, fresh_subdir
 from leaguehouse.sources import feed as feed_src
@@ -336,3 +337,18 @@ def team_strength_poisson(spark: SparkSession, tables: str) -> DataFrame:
 def outcome_model(spark: SparkSession, tables: str) -> DataFrame:
     return ratings.outcome_model(_matches(spark, tables), _table(spark, tables, "standings_snapshot"))
 
+
+
+def points_gap_to_leader(spark: SparkSession, tables: str) -> DataFrame:
+    return results.points_gap_to_leader(_matches(spark, tables))
+
+
+def data_freshness(spark: SparkSession, tables: str) -> DataFrame:
+    return matches.data_freshness(_matches(spark, tables), _table(spark, tables, "standings_snapshot"),
+                                  _table(spark, tables, "dim_scorers"))
+
+
+def team_season_summary(spark: SparkSession, tables: str) -> DataFrame:
+    return summary.team_season_summary(_matches(spark, tables), _table(spark, tables, "dim_teams"),
+                                       _table(spark, tables, "standings_snapshot"),
+                                       _table(spark, tables, "dim_scorers"))

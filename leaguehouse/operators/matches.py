@@ -346,3 +346,39 @@ select source_table, team_id, count(*) as refs from r
 where team_id is not null and team_id not in (select team_id from dim_teams where team_id is not null)
 group by all
 """
+
+
+def data_freshness(matches: DataFrame, standings: DataFrame, scorers: DataFrame) -> DataFrame:
+    """Per competition: when each table last received rows, and how far snapshots trail results.
+
+    ``standings_lag_days`` is the number of days from the latest finished
+    match to the latest standings snapshot day (negative when the snapshot is
+    older than the latest result). Three partial aggregates, joined on the
+    competition id (one row per competition on each side).
+    """
+    m = matches.where(F.col("competition_id").isNotNull()).groupBy("competition_id").agg(
+        F.max("loaded_at").alias("matches_loaded_at"),
+        F.max(F.when(counted(), F.col("match_date"))).alias("last_result_date"))
+    s = standings.where(F.col("competition_id").isNotNull()).groupBy("competition_id").agg(
+        F.max("loaded_at").alias("standings_loaded_at"))
+    c = scorers.where(F.col("competition_id").isNotNull()).groupBy("competition_id").agg(
+        F.max("loaded_at").alias("scorers_loaded_at"))
+    out = m.join(s, "competition_id", "full").join(c, "competition_id", "full")
+    return out.select(
+        "competition_id", "matches_loaded_at", "standings_loaded_at", "scorers_loaded_at", "last_result_date",
+        F.date_diff(F.to_date("standings_loaded_at"), F.col("last_result_date")).alias("standings_lag_days"))
+
+
+DATA_FRESHNESS_SQL = f"""
+with m as (select competition_id, max(loaded_at) as matches_loaded_at,
+                  max(case when {COUNTED_SQL} then match_date end) as last_result_date
+           from fact_matches where competition_id is not null group by all),
+s as (select competition_id, max(loaded_at) as standings_loaded_at from standings_snapshot
+      where competition_id is not null group by all),
+c as (select competition_id, max(loaded_at) as scorers_loaded_at from dim_scorers
+      where competition_id is not null group by all),
+ids as (select competition_id from m union select competition_id from s union select competition_id from c)
+select ids.competition_id, m.matches_loaded_at, s.standings_loaded_at, c.scorers_loaded_at, m.last_result_date,
+       cast(cast(s.standings_loaded_at as date) - m.last_result_date as integer) as standings_lag_days
+from ids left join m using (competition_id) left join s using (competition_id) left join c using (competition_id)
+"""

@@ -411,3 +411,37 @@ select competition_id, season_id, count(*) as matches, avg(hp) as home_points_pe
        avg(hp) - avg(ap) as advantage
 from m group by all
 """
+
+
+def points_gap_to_leader(matches: DataFrame) -> DataFrame:
+    """Each team's points behind its group leader and behind the team just above it.
+
+    A window over one competition and season's table rows (one row per team),
+    so its size is bounded by the number of teams, not matches.
+    """
+    table = season_table(matches)
+    w = Window.partitionBy("competition_id", "season_id")
+    above = Window.partitionBy("competition_id", "season_id").orderBy("position")
+    return table.select(
+        *GROUP, "position", "points",
+        (F.max("points").over(w) - F.col("points")).alias("behind_leader"),
+        F.coalesce(F.lag("points").over(above) - F.col("points"), F.lit(0)).cast("bigint").alias("behind_next"))
+
+
+POINTS_GAP_TO_LEADER_SQL = """
+with t as (
+  select competition_id, season_id, team_id, cast(sum(points) as bigint) as points,
+         cast(sum(goals_for) - sum(goals_against) as bigint) as gd, cast(sum(goals_for) as bigint) as gf
+  from (""" + SIDES_SQL + """) s group by all
+),
+p as (
+  select *, cast(row_number() over (partition by competition_id, season_id
+                                    order by points desc, gd desc, gf desc, team_id) as integer) as position
+  from t
+)
+select competition_id, season_id, team_id, position, points,
+       max(points) over (partition by competition_id, season_id) - points as behind_leader,
+       cast(coalesce(lag(points) over (partition by competition_id, season_id order by position) - points, 0)
+            as bigint) as behind_next
+from p
+"""

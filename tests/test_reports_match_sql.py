@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from leaguehouse import jobs
-from leaguehouse.operators import matches, results, scorers, standings
+from leaguehouse.operators import matches, results, scorers, standings, summary
 from tests.conftest import assert_same_rows, data_dir, duck
 
 CASES = {
@@ -44,6 +44,9 @@ CASES = {
     "top_assisters": scorers.TOP_ASSISTERS_SQL,
     "scorer_progression": scorers.SCORER_PROGRESSION_SQL,
     "scorer_team_share": scorers.SCORER_TEAM_SHARE_SQL,
+    "points_gap_to_leader": results.POINTS_GAP_TO_LEADER_SQL,
+    "data_freshness": matches.DATA_FRESHNESS_SQL,
+    "team_season_summary": summary.TEAM_SEASON_SUMMARY_SQL,
 }
 
 
