@@ -21,11 +21,36 @@ from leaguehouse.sources.warehouse import Warehouse
 ARRIVAL = ["fetched_at", "response_id", "pos"]
 
 
-def new_matches_in_batch(batch: DataFrame, stored_keys: DataFrame) -> DataFrame:
-    """Matches of one batch of responses that are not stored yet; first arrival wins."""
+def batch_rows(batch: DataFrame) -> DataFrame:
+    """Accepted match rows of one batch of responses (flattened, checked, with arrival order)."""
     checked = feed_src.checked(feed_src.distinct_responses(batch))
     rows = quality.clean_rows(flatten.match_rows(checked, carry=("fetched_at",)), "matches")
-    fresh = rows.where(F.col("match_id").isNotNull()).join(stored_keys, "match_id", "left_anti")
+    return rows.where(F.col("match_id").isNotNull())
+
+
+def stored_keys_for(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Stored match ids that can collide with ``rows``.
+
+    The match table is laid out by competition, and match ids are stored in
+    row groups with min/max statistics, so limiting the read to the batch's
+    id range and competitions skips most files instead of scanning every key.
+    Rows without a competition compare against all competitions.
+    """
+    bounds = rows.agg(F.min("match_id").alias("lo"), F.max("match_id").alias("hi"),
+                      F.collect_set("competition_id").alias("comps"),
+                      F.count_if(F.col("competition_id").isNull()).alias("no_comp")).collect()[0]
+    keys = warehouse.read("fact_matches").select("competition_id", "match_id")
+    if bounds["lo"] is None:
+        return keys.select("match_id").limit(0)
+    keys = keys.where(F.col("match_id").between(bounds["lo"], bounds["hi"]))
+    if bounds["no_comp"] == 0:
+        keys = keys.where(F.col("competition_id").isin(list(bounds["comps"])))
+    return keys.select("match_id")
+
+
+def new_matches_in_batch(batch_matches: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """Matches of one batch that are not stored yet; first arrival wins."""
+    fresh = batch_matches.join(stored_keys, "match_id", "left_anti")
     first = F.min_by(F.struct(*[c for c in flatten.MATCH_COLUMNS if c != "match_id"]), F.struct(*ARRIVAL))
     out = fresh.groupBy("match_id").agg(first.alias("r")).select("match_id", "r.*")
     return flatten.match_output(out, with_response=False)
@@ -37,8 +62,9 @@ def start_ingest(spark: SparkSession, landing: str, warehouse: Warehouse, checkp
     warehouse.create_if_absent("fact_matches")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = new_matches_in_batch(batch, warehouse.keys("fact_matches"))
-        warehouse.append("fact_matches", rows)
+        # Checkpointed so the batch is parsed once for both the bounds and the append.
+        rows = batch_rows(batch).checkpoint(eager=True)
+        warehouse.append("fact_matches", new_matches_in_batch(rows, stored_keys_for(rows, warehouse)))
 
     stream = (spark.readStream.schema(FEED_RESPONSES).option("maxFilesPerTrigger", files_per_batch)
               .parquet(landing))
