@@ -114,11 +114,13 @@ def new_rows(loaded: DataFrame, warehouse: Warehouse, table: str, dates_by_run:
         return inc.new_matches(loaded, warehouse.keys("fact_matches"))
     if table == "dim_dates":
         return inc.new_dates(loaded, warehouse.keys("dim_dates"), by_run=dates_by_run)
+    # The once-a-day guard only needs stored rows of the batch's run days.
+    days = [r["d"] for r in loaded.select(F.to_date("run_started_at").alias("d")).distinct().collect()]
     if table == "standings_snapshot":
-        rows = inc.new_standings(loaded, warehouse.snapshot_days(table))
+        rows = inc.new_standings(loaded, warehouse.snapshot_days(table, days))
         typed = flatten.standing_output
     elif table == "dim_scorers":
-        rows = inc.new_scorers(loaded, warehouse.snapshot_days(table))
+        rows = inc.new_scorers(loaded, warehouse.snapshot_days(table, days))
         typed = flatten.scorer_output
     else:
         raise ValueError(f"unknown warehouse table {table!r}")

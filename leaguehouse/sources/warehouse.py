@@ -102,14 +102,20 @@ class Warehouse:
             writer = writer.partitionBy(*parts)
         writer.parquet(self.path(table))
 
-    def snapshot_days(self, table: str) -> DataFrame:
-        """(competition_id, day) of every stored snapshot row; reads the layout column only."""
+    def snapshot_days(self, table: str, days: list | None = None) -> DataFrame:
+        """(competition_id, day) of stored snapshot rows, optionally only on ``days``.
+
+        Reads the competition column and the day folder names only; with
+        ``days`` the read is pruned to those day folders.
+        """
         try:
             df = self.spark.read.schema(_storage_schema(table)).parquet(self.path(table))
         except AnalysisException as err:
             if not _is_missing(err):
                 raise
             return self.spark.createDataFrame([], "competition_id bigint, day date")
+        if days is not None:
+            df = df.where(F.col("snapshot_date").isin(list(days)))
         return df.select("competition_id", F.col("snapshot_date").alias("day"))
 
     def keys(self, table: str) -> DataFrame:
