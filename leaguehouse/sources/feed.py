@@ -215,15 +215,13 @@ def landed_payload_scan(feed: DataFrame) -> DataFrame:
 
 
 def payload_dedup(feed: DataFrame) -> DataFrame:
-    """Collapse repeated deliveries: one row per response with its delivery count."""
-    return feed.groupBy("response_id").agg(
-        F.first("resource").alias("resource"),
-        F.first("endpoint").alias("endpoint"),
-        F.first("run_started_at").alias("run_started_at"),
-        F.first("request_seq").alias("request_seq"),
-        F.first("fetched_at").alias("fetched_at"),
-        F.count(F.lit(1)).alias("deliveries"),
-    )
+    """Collapse repeated deliveries: one row per response with its delivery count.
+
+    Copies are identical, so grouping on the id and the carried columns is
+    grouping on the id; it runs as a hash aggregate and never reads bodies.
+    """
+    cols = ["response_id", "resource", "endpoint", "run_started_at", "request_seq", "fetched_at"]
+    return feed.groupBy(*cols).agg(F.count(F.lit(1)).alias("deliveries"))
 
 
 def payload_checks(feed: DataFrame) -> DataFrame:
@@ -240,3 +238,68 @@ def latest_payload_per_endpoint(feed: DataFrame) -> DataFrame:
     return ok.groupBy("endpoint").agg(
         newest.alias("n"), F.count(F.lit(1)).alias("responses_ok")
     ).select("endpoint", "n.response_id", "n.resource", "n.fetched_at", "responses_ok")
+
+
+# Reference SQL (DuckDB) over the landed feed, used by the tests.
+_RESPONSES_SQL = """
+with r as (select distinct * from feed_responses),
+k as (
+  select *,
+         case resource when 'teams' then 'teams' when 'matches' then 'matches' when 'standings' then 'standings'
+                       when 'scorers' then 'scorers' when 'competitions' then 'competitions' end as list_key,
+         json_valid(body) as valid
+  from r
+),
+j as (
+  select *,
+         case when not valid then 'invalid' when json_type(body::json) = 'OBJECT' then 'object'
+              when json_type(body::json) = 'ARRAY' then 'array' else 'other' end as body_kind,
+         case when valid and json_type(body::json) = 'OBJECT' and list_key is not null
+              then json_extract(body::json, '$.' || list_key) end as list_value
+  from k
+)
+select *,
+       case when list_value is not null and json_type(list_value) = 'ARRAY'
+            then cast(json_array_length(list_value) as integer) end as n
+from j
+"""
+
+PAYLOAD_CHECKS_SQL = """
+with x as (""" + _RESPONSES_SQL + """)
+select response_id, resource, competition_code,
+       case when http_status <> 200 then 'http_error'
+            when body_kind <> 'object' then 'not_object'
+            when list_key is null then 'ok'
+            when list_value is null then 'missing_key'
+            when n is null or n = 0 then 'empty_list'
+            else 'ok' end as verdict,
+       case when http_status = 200 and body_kind = 'object' and list_key is not null and n > 0 then n end
+         as record_count
+from x
+"""
+
+LANDED_PAYLOAD_SCAN_SQL = """
+with x as (""" + _RESPONSES_SQL + """)
+select response_id, resource, competition_code, season, endpoint, request_seq, run_started_at, http_status,
+       body_kind,
+       case when body_kind = 'object' then try_cast(json_extract(body::json, '$.competition.id') as bigint) end
+         as competition_id,
+       list_key, n as record_count
+from x
+"""
+
+PAYLOAD_DEDUP_SQL = """
+select response_id, any_value(resource) as resource, any_value(endpoint) as endpoint,
+       any_value(run_started_at) as run_started_at, any_value(request_seq) as request_seq,
+       any_value(fetched_at) as fetched_at, count(*) as deliveries
+from feed_responses group by response_id
+"""
+
+LATEST_PAYLOAD_PER_ENDPOINT_SQL = """
+with c as (""" + PAYLOAD_CHECKS_SQL + """),
+ok as (select r.* from (select distinct * from feed_responses) r join c using (response_id) where c.verdict = 'ok')
+select endpoint, arg_max(response_id, (fetched_at, response_id)) as response_id,
+       arg_max(resource, (fetched_at, response_id)) as resource, max(fetched_at) as fetched_at,
+       count(*) as responses_ok
+from ok group by endpoint
+"""

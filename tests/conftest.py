@@ -63,7 +63,7 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e
 
 
 def duck(sql: str, folder: str, tables=("fact_matches", "dim_teams", "standings_snapshot", "dim_scorers",
-                                        "dim_dates")) -> list[tuple]:
+                                        "dim_dates", "feed_responses")) -> list[tuple]:
     import duckdb
 
     con = duckdb.connect()

@@ -6,6 +6,7 @@ import pytest
 
 from leaguehouse import jobs
 from leaguehouse.operators import matches, results, scorers, standings, summary
+from leaguehouse.sources import feed
 from tests.conftest import assert_same_rows, data_dir, duck
 
 CASES = {
@@ -47,6 +48,10 @@ CASES = {
     "points_gap_to_leader": results.POINTS_GAP_TO_LEADER_SQL,
     "data_freshness": matches.DATA_FRESHNESS_SQL,
     "team_season_summary": summary.TEAM_SEASON_SUMMARY_SQL,
+    "payload_checks": feed.PAYLOAD_CHECKS_SQL,
+    "landed_payload_scan": feed.LANDED_PAYLOAD_SCAN_SQL,
+    "payload_dedup": feed.PAYLOAD_DEDUP_SQL,
+    "latest_payload_per_endpoint": feed.LATEST_PAYLOAD_PER_ENDPOINT_SQL,
 }
 
 
