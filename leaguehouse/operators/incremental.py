@@ -216,3 +216,16 @@ def max_id(stored: DataFrame) -> int:
     """Largest stored snapshot id, 0 for an empty table."""
     row = stored.agg(F.max("id").alias("m")).collect()[0]
     return int(row["m"] or 0)
+
+
+def _new_records_sql() -> str:
+    from leaguehouse.operators.flatten import FLATTEN_MATCHES_SQL
+
+    return f"""
+select f.response_id, f.match_id from ({FLATTEN_MATCHES_SQL}) f
+where not exists (select 1 from fact_matches s where s.match_id = f.match_id)
+"""
+
+
+# Reference SQL (DuckDB): flattened matches whose id is not stored (null ids kept).
+NEW_RECORDS_SQL = _new_records_sql()

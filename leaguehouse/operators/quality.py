@@ -169,3 +169,27 @@ def competition_status(kept_checked: DataFrame) -> DataFrame:
         F.when(F.col("_failures") > 0, F.col("_reason")).alias("reason"),
         "responses",
     )
+
+
+def _key_checks_sql() -> str:
+    from leaguehouse.operators.flatten import (FLATTEN_MATCHES_SQL, FLATTEN_SCORERS_SQL, FLATTEN_STANDINGS_SQL,
+                                               FLATTEN_TEAMS_SQL)
+    from leaguehouse.sources.feed import PAYLOAD_CHECKS_SQL
+
+    parts = " union all ".join(
+        f"select response_id, count(*) as n, count(*) filter (where {key} is null) as z from ({sql}) f group by 1"
+        for sql, key in ((FLATTEN_TEAMS_SQL, "team_id"), (FLATTEN_MATCHES_SQL, "match_id"),
+                         (FLATTEN_STANDINGS_SQL, "team_id"), (FLATTEN_SCORERS_SQL, "player_id")))
+    return f"""
+with ok as (select response_id, resource from ({PAYLOAD_CHECKS_SQL}) c
+            where verdict = 'ok' and resource in ('teams', 'matches', 'standings', 'scorers')),
+f as ({parts})
+select ok.response_id, ok.resource, coalesce(f.n, 0) as row_count, coalesce(f.z, 0) as null_keys,
+       case when coalesce(f.n, 0) = 0 then 'no_rows' when coalesce(f.z, 0) > 0 then 'null_key' else 'ok' end
+         as result
+from ok left join f using (response_id)
+"""
+
+
+# Reference SQL (DuckDB) of the key checks, built on the flatteners' reference SQL.
+KEY_CHECKS_SQL = _key_checks_sql()

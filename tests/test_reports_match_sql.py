@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from leaguehouse import jobs
-from leaguehouse.operators import matches, results, scorers, standings, summary
+from leaguehouse.operators import flatten, incremental, matches, quality, results, scorers, standings, summary
 from leaguehouse.sources import feed
 from tests.conftest import assert_same_rows, data_dir, duck
 
@@ -52,6 +52,14 @@ CASES = {
     "landed_payload_scan": feed.LANDED_PAYLOAD_SCAN_SQL,
     "payload_dedup": feed.PAYLOAD_DEDUP_SQL,
     "latest_payload_per_endpoint": feed.LATEST_PAYLOAD_PER_ENDPOINT_SQL,
+    "flatten_teams": flatten.FLATTEN_TEAMS_SQL,
+    "flatten_matches": flatten.FLATTEN_MATCHES_SQL,
+    "flatten_standings": flatten.FLATTEN_STANDINGS_SQL,
+    "flatten_scorers": flatten.FLATTEN_SCORERS_SQL,
+    "date_dimension": flatten.DATE_DIMENSION_SQL,
+    "date_dimension_merged": flatten.DATE_DIMENSION_MERGED_SQL,
+    "key_checks": quality.KEY_CHECKS_SQL,
+    "new_records": incremental.NEW_RECORDS_SQL,
 }
 
 
