@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from leaguehouse.plans import etl
 from leaguehouse.schemas import FEED_RESPONSES
 from leaguehouse.sources.warehouse import Warehouse
+from tests.conftest import data_dir
 from tests.test_flatten import response
 
 DAY1 = dt.datetime(2026, 11, 10, 6, 0)
@@ -65,10 +66,6 @@ def feed_rows():
     return rows
 
 
-def ids(rows):
-    return [r + () for r in rows]
-
-
 @pytest.fixture(scope="module")
 def feed(spark):
     rows = feed_rows()
@@ -163,3 +160,24 @@ def test_skipped_competition_is_not_loaded(spark, scratch):
     assert {r.skipped_codes for r in result.report.collect()} == {1}
     rejects = spark.read.parquet(f"{wh.root}/load_rejects").collect()
     assert [(r.resource, r.reason) for r in rejects] == [("matches", "null_key")]
+
+
+def test_set_based_load_equals_run_by_run(spark, scratch):
+    """Loading every run in one plan writes what applying the runs one after another writes."""
+    feed = spark.read.parquet(f"{data_dir()}/sf0.01/feed_responses.parquet")
+    together = fresh(spark, scratch)
+    report = report_dict(etl.load_feed(spark, feed, together).report)
+    one_by_one = fresh(spark, scratch)
+    runs = [r[0] for r in feed.select("run_started_at").distinct().orderBy("run_started_at").collect()]
+    stepwise = {}
+    for run in runs:
+        stepwise.update(report_dict(etl.load_feed(spark, feed.where(F.col("run_started_at") == run), one_by_one).report))
+    assert report == stepwise
+    for table in ("dim_teams", "fact_matches", "dim_dates"):
+        a = together.read(table)
+        b = one_by_one.read(table)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
+    for table in ("standings_snapshot", "dim_scorers"):
+        a = together.read(table).drop("id")
+        b = one_by_one.read(table).drop("id")
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
