@@ -299,21 +299,21 @@ def date_dimension_merged(matches: DataFrame) -> DataFrame:
 # parent) and JSON ``null`` for an explicit null, so the absent-versus-null
 # defaults read the same as in the Spark flatteners.
 
-def _sql_text(e: str, path: str, default: str | None = "''") -> str:
+def sql_text(e: str, path: str, default: str | None = "''") -> str:
     x = f"json_extract({e}, '{path}')"
     if default is None:
         return f"json_extract_string({e}, '{path}')"
     return f"(case when {x} is null then {default} else json_extract_string({e}, '{path}') end)"
 
 
-def _sql_int(e: str, path: str, default: str | None = None, dtype: str = "bigint") -> str:
+def sql_int(e: str, path: str, default: str | None = None, dtype: str = "bigint") -> str:
     v = f"try_cast(json_extract_string({e}, '{path}') as {dtype})"
     if default is None:
         return v
     return f"(case when json_extract({e}, '{path}') is null then cast({default} as {dtype}) else {v} end)"
 
 
-def _sql_ok(resource: str) -> str:
+def sql_passing(resource: str) -> str:
     from leaguehouse.sources.feed import PAYLOAD_CHECKS_SQL
 
     return f"""(select r.*, r.body::json as doc from (select distinct * from feed_responses) r
@@ -324,19 +324,19 @@ def _sql_ok(resource: str) -> str:
 def _flatten_teams_sql() -> str:
     cols = ", ".join([
         "e.response_id",
-        f"{_sql_int('e.t', '$.id')} as team_id",
-        f"{_sql_text('e.t', '$.name', None)} as team_name",
-        f"{_sql_text('e.t', '$.shortName')} as short_name",
-        f"{_sql_text('e.t', '$.tla')} as tla",
-        f"{_sql_text('e.t', '$.area.name')} as country",
-        f"{_sql_int('e.t', '$.founded', None, 'integer')} as founded",
-        f"{_sql_text('e.t', '$.venue')} as stadium",
-        f"{_sql_text('e.t', '$.clubColors')} as club_colors",
-        f"{_sql_text('e.t', '$.website')} as website",
+        f"{sql_int('e.t', '$.id')} as team_id",
+        f"{sql_text('e.t', '$.name', None)} as team_name",
+        f"{sql_text('e.t', '$.shortName')} as short_name",
+        f"{sql_text('e.t', '$.tla')} as tla",
+        f"{sql_text('e.t', '$.area.name')} as country",
+        f"{sql_int('e.t', '$.founded', None, 'integer')} as founded",
+        f"{sql_text('e.t', '$.venue')} as stadium",
+        f"{sql_text('e.t', '$.clubColors')} as club_colors",
+        f"{sql_text('e.t', '$.website')} as website",
         "e.run_started_at as loaded_at",
     ])
     return f"""select {cols} from (select o.*, unnest(json_extract(o.doc, '$.teams[*]')) as t
-                   from {_sql_ok('teams')} o) e"""
+                   from {sql_passing('teams')} o) e"""
 
 
 def _flatten_matches_sql() -> str:
@@ -346,29 +346,29 @@ def _flatten_matches_sql() -> str:
             "lambda r: coalesce(json_extract_string(r, '$.name'), '')), ', '), '')")
     inner = ", ".join([
         "e.response_id",
-        f"{_sql_int('e.m', '$.id')} as match_id",
-        f"{_sql_int('e.doc', '$.competition.id')} as competition_id",
-        f"{_sql_text('e.doc', '$.competition.name')} as competition_name",
-        f"{_sql_int('e.m', '$.season.id')} as season_id",
-        f"{_sql_int('e.m', '$.matchday', None, 'integer')} as matchday",
-        f"{_sql_text('e.m', '$.stage')} as stage",
-        f"{_sql_text('e.m', '$.utcDate', None)} as utc_date",
-        f"{_sql_text('e.m', '$.status', None)} as status",
-        f"{_sql_int('e.m', '$.homeTeam.id')} as home_team_id",
-        f"{_sql_text('e.m', '$.homeTeam.name')} as home_team_name",
-        f"{_sql_int('e.m', '$.awayTeam.id')} as away_team_id",
-        f"{_sql_text('e.m', '$.awayTeam.name')} as away_team_name",
-        f"{_sql_int('e.m', '$.score.fullTime.home', None, 'integer')} as home_score_fulltime",
-        f"{_sql_int('e.m', '$.score.fullTime.away', None, 'integer')} as away_score_fulltime",
-        f"{_sql_int('e.m', '$.score.halfTime.home', None, 'integer')} as home_score_halftime",
-        f"{_sql_int('e.m', '$.score.halfTime.away', None, 'integer')} as away_score_halftime",
-        f"{_sql_text('e.m', '$.score.winner', None)} as winner",
-        f"{_sql_text('e.m', '$.score.duration', chr(39) + 'REGULAR' + chr(39))} as duration",
+        f"{sql_int('e.m', '$.id')} as match_id",
+        f"{sql_int('e.doc', '$.competition.id')} as competition_id",
+        f"{sql_text('e.doc', '$.competition.name')} as competition_name",
+        f"{sql_int('e.m', '$.season.id')} as season_id",
+        f"{sql_int('e.m', '$.matchday', None, 'integer')} as matchday",
+        f"{sql_text('e.m', '$.stage')} as stage",
+        f"{sql_text('e.m', '$.utcDate', None)} as utc_date",
+        f"{sql_text('e.m', '$.status', None)} as status",
+        f"{sql_int('e.m', '$.homeTeam.id')} as home_team_id",
+        f"{sql_text('e.m', '$.homeTeam.name')} as home_team_name",
+        f"{sql_int('e.m', '$.awayTeam.id')} as away_team_id",
+        f"{sql_text('e.m', '$.awayTeam.name')} as away_team_name",
+        f"{sql_int('e.m', '$.score.fullTime.home', None, 'integer')} as home_score_fulltime",
+        f"{sql_int('e.m', '$.score.fullTime.away', None, 'integer')} as away_score_fulltime",
+        f"{sql_int('e.m', '$.score.halfTime.home', None, 'integer')} as home_score_halftime",
+        f"{sql_int('e.m', '$.score.halfTime.away', None, 'integer')} as away_score_halftime",
+        f"{sql_text('e.m', '$.score.winner', None)} as winner",
+        f"{sql_text('e.m', '$.score.duration', chr(39) + 'REGULAR' + chr(39))} as duration",
         f"{refs} as referees",
         "e.run_started_at as loaded_at",
     ])
     return f"""with x as (select {inner} from (select o.*, unnest(json_extract(o.doc, '$.matches[*]')) as m
-                                       from {_sql_ok('matches')} o) e),
+                                       from {sql_passing('matches')} o) e),
 y as (select *, {ts} as ts from x)
 select response_id, match_id, competition_id, competition_name, season_id, matchday, stage, utc_date,
        cast(ts as date) as match_date, ts as match_timestamp, status, home_team_id, home_team_name,
@@ -385,41 +385,41 @@ def _flatten_standings_sql() -> str:
              ("goal_difference", "goalDifference"), ("points", "points")]
     cols = ", ".join([
         "e.response_id",
-        f"{_sql_int('e.doc', '$.competition.id', '0')} as competition_id",
-        f"{_sql_text('e.doc', '$.competition.name')} as competition_name",
-        f"{_sql_int('e.doc', '$.season.id', '0')} as season_id",
-        f"{_sql_text('e.doc', '$.season.startDate')} as season_start",
-        f"{_sql_text('e.doc', '$.season.endDate')} as season_end",
-        f"{_sql_text('e.g', '$.type', chr(39) + 'TOTAL' + chr(39))} as standing_type",
-        f"{_sql_int('e.t', '$.position', '0', 'integer')} as position",
-        f"{_sql_int('e.t', '$.team.id', '0')} as team_id",
-        f"{_sql_text('e.t', '$.team.name')} as team_name",
-        *[f"{_sql_int('e.t', '$.' + src, '0', 'integer')} as {dst}" for dst, src in stats if dst != "position"],
+        f"{sql_int('e.doc', '$.competition.id', '0')} as competition_id",
+        f"{sql_text('e.doc', '$.competition.name')} as competition_name",
+        f"{sql_int('e.doc', '$.season.id', '0')} as season_id",
+        f"{sql_text('e.doc', '$.season.startDate')} as season_start",
+        f"{sql_text('e.doc', '$.season.endDate')} as season_end",
+        f"{sql_text('e.g', '$.type', chr(39) + 'TOTAL' + chr(39))} as standing_type",
+        f"{sql_int('e.t', '$.position', '0', 'integer')} as position",
+        f"{sql_int('e.t', '$.team.id', '0')} as team_id",
+        f"{sql_text('e.t', '$.team.name')} as team_name",
+        *[f"{sql_int('e.t', '$.' + src, '0', 'integer')} as {dst}" for dst, src in stats if dst != "position"],
         "coalesce(json_extract_string(e.t, '$.form'), '') as form",
         "e.run_started_at as loaded_at",
     ])
     return f"""select {cols} from (
   select g.*, unnest(json_extract(g.g, '$.table[*]')) as t
-  from (select o.*, unnest(json_extract(o.doc, '$.standings[*]')) as g from {_sql_ok('standings')} o) g) e"""
+  from (select o.*, unnest(json_extract(o.doc, '$.standings[*]')) as g from {sql_passing('standings')} o) g) e"""
 
 
 def _flatten_scorers_sql() -> str:
     cols = ", ".join([
         "e.response_id",
-        f"{_sql_int('e.doc', '$.competition.id')} as competition_id",
-        f"{_sql_text('e.doc', '$.competition.name')} as competition_name",
-        f"{_sql_int('e.doc', '$.season.id')} as season_id",
-        f"{_sql_int('e.s', '$.player.id')} as player_id",
-        f"{_sql_text('e.s', '$.player.name')} as player_name",
-        f"{_sql_text('e.s', '$.player.nationality')} as nationality",
-        f"{_sql_int('e.s', '$.team.id')} as team_id",
-        f"{_sql_text('e.s', '$.team.name')} as team_name",
-        *[f"{_sql_int('e.s', '$.' + src, None, 'integer')} as {dst}" for dst, src in
+        f"{sql_int('e.doc', '$.competition.id')} as competition_id",
+        f"{sql_text('e.doc', '$.competition.name')} as competition_name",
+        f"{sql_int('e.doc', '$.season.id')} as season_id",
+        f"{sql_int('e.s', '$.player.id')} as player_id",
+        f"{sql_text('e.s', '$.player.name')} as player_name",
+        f"{sql_text('e.s', '$.player.nationality')} as nationality",
+        f"{sql_int('e.s', '$.team.id')} as team_id",
+        f"{sql_text('e.s', '$.team.name')} as team_name",
+        *[f"{sql_int('e.s', '$.' + src, None, 'integer')} as {dst}" for dst, src in
           (("goals", "goals"), ("assists", "assists"), ("penalties", "penalties"), ("played_matches", "playedMatches"))],
         "e.run_started_at as loaded_at",
     ])
     return f"""select {cols} from (select o.*, unnest(json_extract(o.doc, '$.scorers[*]')) as s
-                   from {_sql_ok('scorers')} o) e"""
+                   from {sql_passing('scorers')} o) e"""
 
 
 FLATTEN_TEAMS_SQL = _flatten_teams_sql()

@@ -229,3 +229,26 @@ where not exists (select 1 from fact_matches s where s.match_id = f.match_id)
 
 # Reference SQL (DuckDB): flattened matches whose id is not stored (null ids kept).
 NEW_RECORDS_SQL = _new_records_sql()
+
+
+def _snapshot_guard_sql() -> str:
+    from leaguehouse.sources.feed import PAYLOAD_CHECKS_SQL
+
+    return f"""
+with ok as (
+  select distinct r.run_started_at,
+         try_cast(json_extract(r.body::json, '$.competition.id') as bigint) as competition_id
+  from (select distinct * from feed_responses) r join ({PAYLOAD_CHECKS_SQL}) c using (response_id)
+  where c.verdict = 'ok' and r.resource in ('standings', 'scorers')
+)
+select run_started_at, competition_id, cast(run_started_at as date) as run_date,
+       exists (select 1 from standings_snapshot s where s.competition_id = ok.competition_id
+               and cast(s.loaded_at as date) = cast(ok.run_started_at as date)) as standings_exists,
+       exists (select 1 from dim_scorers s where s.competition_id = ok.competition_id
+               and cast(s.loaded_at as date) = cast(ok.run_started_at as date)) as scorers_exists
+from ok where competition_id is not null
+"""
+
+
+# Reference SQL (DuckDB): per run and competition, whether today's snapshots are stored.
+SNAPSHOT_GUARD_SQL = _snapshot_guard_sql()

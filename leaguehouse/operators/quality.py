@@ -193,3 +193,32 @@ from ok left join f using (response_id)
 
 # Reference SQL (DuckDB) of the key checks, built on the flatteners' reference SQL.
 KEY_CHECKS_SQL = _key_checks_sql()
+
+
+def _run_competition_status_sql() -> str:
+    from leaguehouse.sources.feed import PAYLOAD_CHECKS_SQL
+
+    return f"""
+with kept as (
+  select * from (select *, row_number() over (partition by run_started_at, endpoint
+                                              order by request_seq, response_id) as k
+                 from (select distinct * from feed_responses) r) where k = 1
+),
+c as ({PAYLOAD_CHECKS_SQL}),
+kc as ({KEY_CHECKS_SQL}),
+x as (
+  select kept.run_started_at, kept.competition_code, kept.request_seq, kept.response_id,
+         case when c.verdict <> 'ok' then c.verdict when kc.result <> 'ok' then kc.result end as reason
+  from kept join c using (response_id) left join kc using (response_id)
+  where kept.resource in ('teams', 'matches', 'standings', 'scorers') and kept.competition_code is not null
+)
+select run_started_at, competition_code,
+       case when count(reason) > 0 then 'skipped' else 'loaded' end as status,
+       arg_min(reason, (request_seq, response_id)) filter (where reason is not null) as reason,
+       cast(count(*) as integer) as responses
+from x group by all
+"""
+
+
+# Reference SQL (DuckDB) of the per-run competition status.
+RUN_COMPETITION_STATUS_SQL = _run_competition_status_sql()

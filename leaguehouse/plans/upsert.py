@@ -131,3 +131,63 @@ def team_attribute_changes(teams: DataFrame, checked: DataFrame) -> DataFrame:
     return pairs.where(~F.col("s.value").eqNullSafe(F.col("f.value"))).select(
         "team_id", F.col("s.column_name").alias("column_name"), F.col("s.value").alias("stored_value"),
         F.col("f.value").alias("feed_value"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _listed_sql(resource: str, fields: str) -> str:
+    """Listed elements of passing responses with their run, request and list position."""
+    from leaguehouse.operators.flatten import sql_passing
+
+    return f"""
+select response_id, run_started_at, request_seq, pos, {fields} from (
+  select o.response_id, o.run_started_at, o.request_seq, unnest(l) as e, generate_subscripts(l, 1) as pos
+  from (select o.*, json_extract(o.doc, '$.{resource}[*]') as l from {sql_passing(resource)} o) o
+)"""
+
+
+def _stale_scheduled_sql() -> str:
+    from leaguehouse.operators.flatten import sql_int, sql_text
+
+    listed = _listed_sql("matches", f"{sql_int('e', '$.id')} as match_id, {sql_text('e', '$.status', None)} as status")
+    return f"""
+with f as ({listed}),
+latest as (select match_id, arg_max(status, (run_started_at, request_seq, pos)) as feed_status
+           from f where match_id is not null group by match_id)
+select m.match_id, m.competition_id, m.season_id, m.match_timestamp, m.status, m.loaded_at, latest.feed_status
+from fact_matches m left join latest using (match_id)
+where m.status in ('SCHEDULED', 'TIMED') and m.match_timestamp is not null
+  and m.match_timestamp < timestamptz '2027-01-05 06:00:00+00'
+"""
+
+
+def _team_attribute_changes_sql() -> str:
+    from leaguehouse.operators.flatten import sql_int, sql_text
+
+    fields = ", ".join([
+        f"{sql_int('e', '$.id')} as team_id",
+        f"{sql_text('e', '$.name', None)} as team_name",
+        f"{sql_text('e', '$.shortName')} as short_name",
+        f"{sql_text('e', '$.tla')} as tla",
+        f"{sql_text('e', '$.area.name')} as country",
+        f"cast({sql_int('e', '$.founded', None, 'integer')} as varchar) as founded",
+        f"{sql_text('e', '$.venue')} as stadium",
+        f"{sql_text('e', '$.clubColors')} as club_colors",
+        f"{sql_text('e', '$.website')} as website",
+    ])
+    pairs = " union all ".join(
+        f"select d.team_id, '{c}' as column_name, cast(d.{c} as varchar) as stored_value, f.{c} as feed_value "
+        f"from dim_teams d join latest f using (team_id) where cast(d.{c} as varchar) is distinct from f.{c}"
+        for c in ATTRIBUTES)
+    return f"""
+with f as ({_listed_sql("teams", fields)}),
+latest as (select * from (select *, row_number() over (partition by team_id
+                                                       order by run_started_at desc, request_seq desc, pos desc) as k
+                          from f where team_id is not null) where k = 1)
+{pairs}
+"""
+
+
+# Reference SQL (DuckDB) of the stale-match and team-attribute reports.
+STALE_SCHEDULED_MATCHES_SQL = _stale_scheduled_sql()
+TEAM_ATTRIBUTE_CHANGES_SQL = _team_attribute_changes_sql()

@@ -6,6 +6,7 @@ import pytest
 
 from leaguehouse import jobs
 from leaguehouse.operators import flatten, incremental, matches, quality, results, scorers, standings, summary
+from leaguehouse.plans import upsert
 from leaguehouse.sources import feed
 from tests.conftest import assert_same_rows, data_dir, duck
 
@@ -60,6 +61,10 @@ CASES = {
     "date_dimension_merged": flatten.DATE_DIMENSION_MERGED_SQL,
     "key_checks": quality.KEY_CHECKS_SQL,
     "new_records": incremental.NEW_RECORDS_SQL,
+    "run_competition_status": quality.RUN_COMPETITION_STATUS_SQL,
+    "snapshot_guard": incremental.SNAPSHOT_GUARD_SQL,
+    "stale_scheduled_matches": upsert.STALE_SCHEDULED_MATCHES_SQL,
+    "team_attribute_changes": upsert.TEAM_ATTRIBUTE_CHANGES_SQL,
 }
 
 
