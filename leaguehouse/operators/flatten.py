@@ -321,7 +321,7 @@ def sql_passing(resource: str) -> str:
        where c.verdict = 'ok' and r.resource = '{resource}')"""
 
 
-def _flatten_teams_sql() -> str:
+def flatten_teams_sql(int_type: str = "integer") -> str:
     cols = ", ".join([
         "e.response_id",
         f"{sql_int('e.t', '$.id')} as team_id",
@@ -329,7 +329,7 @@ def _flatten_teams_sql() -> str:
         f"{sql_text('e.t', '$.shortName')} as short_name",
         f"{sql_text('e.t', '$.tla')} as tla",
         f"{sql_text('e.t', '$.area.name')} as country",
-        f"{sql_int('e.t', '$.founded', None, 'integer')} as founded",
+        f"{sql_int('e.t', '$.founded', None, int_type)} as founded",
         f"{sql_text('e.t', '$.venue')} as stadium",
         f"{sql_text('e.t', '$.clubColors')} as club_colors",
         f"{sql_text('e.t', '$.website')} as website",
@@ -339,7 +339,7 @@ def _flatten_teams_sql() -> str:
                    from {sql_passing('teams')} o) e"""
 
 
-def _flatten_matches_sql() -> str:
+def flatten_matches_sql(int_type: str = "integer") -> str:
     ts = ("(case when regexp_full_match(utc_date, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}Z') "
           "then try_strptime(utc_date, '%Y-%m-%dT%H:%M:%SZ') end)")
     refs = ("coalesce(array_to_string(list_transform(json_extract(e.m, '$.referees[*]'), "
@@ -350,7 +350,7 @@ def _flatten_matches_sql() -> str:
         f"{sql_int('e.doc', '$.competition.id')} as competition_id",
         f"{sql_text('e.doc', '$.competition.name')} as competition_name",
         f"{sql_int('e.m', '$.season.id')} as season_id",
-        f"{sql_int('e.m', '$.matchday', None, 'integer')} as matchday",
+        f"{sql_int('e.m', '$.matchday', None, int_type)} as matchday",
         f"{sql_text('e.m', '$.stage')} as stage",
         f"{sql_text('e.m', '$.utcDate', None)} as utc_date",
         f"{sql_text('e.m', '$.status', None)} as status",
@@ -358,10 +358,10 @@ def _flatten_matches_sql() -> str:
         f"{sql_text('e.m', '$.homeTeam.name')} as home_team_name",
         f"{sql_int('e.m', '$.awayTeam.id')} as away_team_id",
         f"{sql_text('e.m', '$.awayTeam.name')} as away_team_name",
-        f"{sql_int('e.m', '$.score.fullTime.home', None, 'integer')} as home_score_fulltime",
-        f"{sql_int('e.m', '$.score.fullTime.away', None, 'integer')} as away_score_fulltime",
-        f"{sql_int('e.m', '$.score.halfTime.home', None, 'integer')} as home_score_halftime",
-        f"{sql_int('e.m', '$.score.halfTime.away', None, 'integer')} as away_score_halftime",
+        f"{sql_int('e.m', '$.score.fullTime.home', None, int_type)} as home_score_fulltime",
+        f"{sql_int('e.m', '$.score.fullTime.away', None, int_type)} as away_score_fulltime",
+        f"{sql_int('e.m', '$.score.halfTime.home', None, int_type)} as home_score_halftime",
+        f"{sql_int('e.m', '$.score.halfTime.away', None, int_type)} as away_score_halftime",
         f"{sql_text('e.m', '$.score.winner', None)} as winner",
         f"{sql_text('e.m', '$.score.duration', chr(39) + 'REGULAR' + chr(39))} as duration",
         f"{refs} as referees",
@@ -379,7 +379,7 @@ select response_id, match_id, competition_id, competition_name, season_id, match
 from y"""
 
 
-def _flatten_standings_sql() -> str:
+def flatten_standings_sql(int_type: str = "integer") -> str:
     stats = [("position", "position"), ("played_games", "playedGames"), ("won", "won"), ("draw", "draw"),
              ("lost", "lost"), ("goals_for", "goalsFor"), ("goals_against", "goalsAgainst"),
              ("goal_difference", "goalDifference"), ("points", "points")]
@@ -391,10 +391,10 @@ def _flatten_standings_sql() -> str:
         f"{sql_text('e.doc', '$.season.startDate')} as season_start",
         f"{sql_text('e.doc', '$.season.endDate')} as season_end",
         f"{sql_text('e.g', '$.type', chr(39) + 'TOTAL' + chr(39))} as standing_type",
-        f"{sql_int('e.t', '$.position', '0', 'integer')} as position",
+        f"{sql_int('e.t', '$.position', '0', int_type)} as position",
         f"{sql_int('e.t', '$.team.id', '0')} as team_id",
         f"{sql_text('e.t', '$.team.name')} as team_name",
-        *[f"{sql_int('e.t', '$.' + src, '0', 'integer')} as {dst}" for dst, src in stats if dst != "position"],
+        *[f"{sql_int('e.t', '$.' + src, '0', int_type)} as {dst}" for dst, src in stats if dst != "position"],
         "coalesce(json_extract_string(e.t, '$.form'), '') as form",
         "e.run_started_at as loaded_at",
     ])
@@ -403,7 +403,7 @@ def _flatten_standings_sql() -> str:
   from (select o.*, unnest(json_extract(o.doc, '$.standings[*]')) as g from {sql_passing('standings')} o) g) e"""
 
 
-def _flatten_scorers_sql() -> str:
+def flatten_scorers_sql(int_type: str = "integer") -> str:
     cols = ", ".join([
         "e.response_id",
         f"{sql_int('e.doc', '$.competition.id')} as competition_id",
@@ -414,7 +414,7 @@ def _flatten_scorers_sql() -> str:
         f"{sql_text('e.s', '$.player.nationality')} as nationality",
         f"{sql_int('e.s', '$.team.id')} as team_id",
         f"{sql_text('e.s', '$.team.name')} as team_name",
-        *[f"{sql_int('e.s', '$.' + src, None, 'integer')} as {dst}" for dst, src in
+        *[f"{sql_int('e.s', '$.' + src, None, int_type)} as {dst}" for dst, src in
           (("goals", "goals"), ("assists", "assists"), ("penalties", "penalties"), ("played_matches", "playedMatches"))],
         "e.run_started_at as loaded_at",
     ])
@@ -422,10 +422,10 @@ def _flatten_scorers_sql() -> str:
                    from {sql_passing('scorers')} o) e"""
 
 
-FLATTEN_TEAMS_SQL = _flatten_teams_sql()
-FLATTEN_MATCHES_SQL = _flatten_matches_sql()
-FLATTEN_STANDINGS_SQL = _flatten_standings_sql()
-FLATTEN_SCORERS_SQL = _flatten_scorers_sql()
+FLATTEN_TEAMS_SQL = flatten_teams_sql()
+FLATTEN_MATCHES_SQL = flatten_matches_sql()
+FLATTEN_STANDINGS_SQL = flatten_standings_sql()
+FLATTEN_SCORERS_SQL = flatten_scorers_sql()
 
 DATE_DIMENSION_SQL = f"""
 select distinct cast(year * 10000 + month * 100 + day as bigint) as date_id, match_date as full_date, day, month,

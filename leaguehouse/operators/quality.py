@@ -222,3 +222,30 @@ from x group by all
 
 # Reference SQL (DuckDB) of the per-run competition status.
 RUN_COMPETITION_STATUS_SQL = _run_competition_status_sql()
+
+
+def _constraint_checks_sql() -> str:
+    from leaguehouse.operators import flatten as fl
+
+    wide = {"teams": fl.flatten_teams_sql("bigint"), "matches": fl.flatten_matches_sql("bigint"),
+            "standings": fl.flatten_standings_sql("bigint"), "scorers": fl.flatten_scorers_sql("bigint")}
+    parts = []
+    for resource, sql in wide.items():
+        table = FLATTENERS[resource][2]
+        for column, limit in table_text_limits(table).items():
+            parts.append(f"select response_id, 'too_long' as check_name, '{column}' as column_name, count(*) as n "
+                         f"from ({sql}) w where length({column}) > {limit} group by 1")
+        for column in INTEGER_COLUMNS[resource]:
+            parts.append(f"select response_id, 'out_of_range', '{column}', count(*) from ({sql}) w "
+                         f"where {column} < {INT32_MIN} or {column} > {INT32_MAX} group by 1")
+        if resource in DUPLICATE_KEY:
+            key = DUPLICATE_KEY[resource]
+            parts.append(f"select response_id, 'duplicate_key', '{key}', sum(n) from "
+                         f"(select response_id, {key}, count(*) as n from ({sql}) w where {key} is not null "
+                         f"group by 1, 2 having count(*) > 1) d group by 1")
+    union = " union all ".join(parts)
+    return f"select response_id, check_name, column_name, cast(n as bigint) as violations from ({union}) c"
+
+
+# Reference SQL (DuckDB) of the constraint report, over 64-bit flattened rows.
+CONSTRAINT_CHECKS_SQL = _constraint_checks_sql()

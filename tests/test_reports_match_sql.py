@@ -65,6 +65,7 @@ CASES = {
     "snapshot_guard": incremental.SNAPSHOT_GUARD_SQL,
     "stale_scheduled_matches": upsert.STALE_SCHEDULED_MATCHES_SQL,
     "team_attribute_changes": upsert.TEAM_ATTRIBUTE_CHANGES_SQL,
+    "constraint_checks": quality.CONSTRAINT_CHECKS_SQL,
 }
 
 
