@@ -321,7 +321,14 @@ def sql_passing(resource: str) -> str:
        where c.verdict = 'ok' and r.resource = '{resource}')"""
 
 
-def flatten_teams_sql(int_type: str = "integer") -> str:
+def _listed(source: str, key: str, alias: str) -> str:
+    """Each element of ``source``'s list ``key`` with its 0-based position."""
+    return (f"(select o.*, unnest(l) as {alias}, generate_subscripts(l, 1) - 1 as pos "
+            f"from (select o.*, json_extract(o.doc, '$.{key}[*]') as l from {source} o) o)")
+
+
+def flatten_teams_sql(int_type: str = "integer", source: str | None = None, order: bool = False) -> str:
+    """``source`` replaces the passing responses; ``order`` adds request_seq, pos and run_started_at."""
     cols = ", ".join([
         "e.response_id",
         f"{sql_int('e.t', '$.id')} as team_id",
@@ -334,12 +341,13 @@ def flatten_teams_sql(int_type: str = "integer") -> str:
         f"{sql_text('e.t', '$.clubColors')} as club_colors",
         f"{sql_text('e.t', '$.website')} as website",
         "e.run_started_at as loaded_at",
+        *(["e.request_seq", "e.pos", "e.run_started_at"] if order else []),
     ])
-    return f"""select {cols} from (select o.*, unnest(json_extract(o.doc, '$.teams[*]')) as t
-                   from {sql_passing('teams')} o) e"""
+    return f"select {cols} from {_listed(source or sql_passing('teams'), 'teams', 't')} e"
 
 
-def flatten_matches_sql(int_type: str = "integer") -> str:
+def flatten_matches_sql(int_type: str = "integer", source: str | None = None, order: bool = False) -> str:
+    """``source`` replaces the passing responses; ``order`` adds request_seq, pos and run_started_at."""
     ts = ("(case when regexp_full_match(utc_date, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}Z') "
           "then try_strptime(utc_date, '%Y-%m-%dT%H:%M:%SZ') end)")
     refs = ("coalesce(array_to_string(list_transform(json_extract(e.m, '$.referees[*]'), "
@@ -366,20 +374,21 @@ def flatten_matches_sql(int_type: str = "integer") -> str:
         f"{sql_text('e.m', '$.score.duration', chr(39) + 'REGULAR' + chr(39))} as duration",
         f"{refs} as referees",
         "e.run_started_at as loaded_at",
+        "e.request_seq", "e.pos", "e.run_started_at",
     ])
-    return f"""with x as (select {inner} from (select o.*, unnest(json_extract(o.doc, '$.matches[*]')) as m
-                                       from {sql_passing('matches')} o) e),
+    extra = ", request_seq, pos, run_started_at" if order else ""
+    return f"""with x as (select {inner} from {_listed(source or sql_passing('matches'), 'matches', 'm')} e),
 y as (select *, {ts} as ts from x)
 select response_id, match_id, competition_id, competition_name, season_id, matchday, stage, utc_date,
        cast(ts as date) as match_date, ts as match_timestamp, status, home_team_id, home_team_name,
        away_team_id, away_team_name, home_score_fulltime, away_score_fulltime, home_score_halftime,
        away_score_halftime, winner, duration, referees,
        cast(day(ts) as integer) as day, cast(month(ts) as integer) as month, cast(year(ts) as integer) as year,
-       cast(dayofweek(ts) + 1 as integer) as day_of_week, loaded_at
+       cast(dayofweek(ts) + 1 as integer) as day_of_week, loaded_at{extra}
 from y"""
 
 
-def flatten_standings_sql(int_type: str = "integer") -> str:
+def flatten_standings_sql(int_type: str = "integer", source: str | None = None) -> str:
     stats = [("position", "position"), ("played_games", "playedGames"), ("won", "won"), ("draw", "draw"),
              ("lost", "lost"), ("goals_for", "goalsFor"), ("goals_against", "goalsAgainst"),
              ("goal_difference", "goalDifference"), ("points", "points")]
@@ -400,10 +409,11 @@ def flatten_standings_sql(int_type: str = "integer") -> str:
     ])
     return f"""select {cols} from (
   select g.*, unnest(json_extract(g.g, '$.table[*]')) as t
-  from (select o.*, unnest(json_extract(o.doc, '$.standings[*]')) as g from {sql_passing('standings')} o) g) e"""
+  from (select o.*, unnest(json_extract(o.doc, '$.standings[*]')) as g
+        from {source or sql_passing('standings')} o) g) e"""
 
 
-def flatten_scorers_sql(int_type: str = "integer") -> str:
+def flatten_scorers_sql(int_type: str = "integer", source: str | None = None) -> str:
     cols = ", ".join([
         "e.response_id",
         f"{sql_int('e.doc', '$.competition.id')} as competition_id",
@@ -419,7 +429,7 @@ def flatten_scorers_sql(int_type: str = "integer") -> str:
         "e.run_started_at as loaded_at",
     ])
     return f"""select {cols} from (select o.*, unnest(json_extract(o.doc, '$.scorers[*]')) as s
-                   from {sql_passing('scorers')} o) e"""
+                   from {source or sql_passing('scorers')} o) e"""
 
 
 FLATTEN_TEAMS_SQL = flatten_teams_sql()
