@@ -191,3 +191,36 @@ latest as (select * from (select *, row_number() over (partition by team_id
 # Reference SQL (DuckDB) of the stale-match and team-attribute reports.
 STALE_SCHEDULED_MATCHES_SQL = _stale_scheduled_sql()
 TEAM_ATTRIBUTE_CHANGES_SQL = _team_attribute_changes_sql()
+
+
+def _upsert_matches_sql() -> str:
+    from leaguehouse.operators.flatten import flatten_matches_sql
+    from leaguehouse.operators.quality import DUPLICATE_KEY, FLATTENERS, INTEGER_COLUMNS
+    from leaguehouse.schemas import INT32_MAX, INT32_MIN, table_text_limits
+
+    conds = [f"coalesce(length({c}) > {n}, false)" for c, n in table_text_limits(FLATTENERS["matches"][2]).items()]
+    conds += [f"coalesce({c} < {INT32_MIN} or {c} > {INT32_MAX}, false)" for c in INTEGER_COLUMNS["matches"]]
+    conds.append(f"(count(*) over (partition by response_id, {DUPLICATE_KEY['matches']}) > 1)")
+    cols = ("match_id, competition_id, season_id, status, match_timestamp, home_team_id, away_team_id, "
+            "home_score_fulltime, away_score_fulltime, winner")
+    return f"""
+with w as (select *, ({" or ".join(conds)}) as bad
+           from ({flatten_matches_sql("bigint", order=True)}) f where match_id is not null),
+v as (
+  select {cols.replace("home_score_fulltime, away_score_fulltime",
+                       "cast(home_score_fulltime as integer) as home_score_fulltime, "
+                       "cast(away_score_fulltime as integer) as away_score_fulltime")},
+         'feed' as source, run_started_at as as_of, 1 as r, request_seq, pos
+  from w where not bad
+  union all
+  select {cols}, 'stored', loaded_at, 0, null, null from fact_matches
+),
+k as (select *, row_number() over (partition by match_id
+                                   order by as_of desc, r desc, request_seq desc nulls last, pos desc nulls last) as n
+      from v)
+select {cols}, source, as_of from k where n = 1
+"""
+
+
+# Reference SQL (DuckDB): each match's latest version across the stored table and the feed.
+UPSERT_MATCHES_SQL = _upsert_matches_sql()

@@ -66,6 +66,7 @@ CASES = {
     "stale_scheduled_matches": upsert.STALE_SCHEDULED_MATCHES_SQL,
     "team_attribute_changes": upsert.TEAM_ATTRIBUTE_CHANGES_SQL,
     "constraint_checks": quality.CONSTRAINT_CHECKS_SQL,
+    "upsert_matches": upsert.UPSERT_MATCHES_SQL,
 }
 
 
