@@ -75,6 +75,9 @@ def load_feed(spark: SparkSession, feed: DataFrame, warehouse: Warehouse,
 
     rejects = quality.response_reasons(kept).where(F.col("reason").isNotNull()).select(
         "response_id", "run_started_at", "request_seq", "resource", "competition_code", "endpoint", "reason")
+    # A rerun logs each rejected response once.
+    logged = warehouse.read_log("load_rejects", rejects.schema)
+    rejects = rejects.join(logged.select("response_id"), "response_id", "left_anti")
 
     # Dates carry the run that first saw them; the other tables carry loaded_at.
     frames = {t: (new_rows(loaded, warehouse, t, dates_by_run=True),

@@ -118,6 +118,15 @@ class Warehouse:
             df = df.where(F.col("snapshot_date").isin(list(days)))
         return df.select("competition_id", F.col("snapshot_date").alias("day"))
 
+    def read_log(self, name: str, schema) -> DataFrame:
+        """A side table of the warehouse (e.g. rejected responses); empty when it does not exist."""
+        try:
+            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
+        except AnalysisException as err:
+            if not _is_missing(err):
+                raise
+            return self.spark.createDataFrame([], schema)
+
     def keys(self, table: str) -> DataFrame:
         """The stored key column of a keyed table."""
         return self.read(table).select(TABLE_KEYS[table])

@@ -160,6 +160,8 @@ def test_skipped_competition_is_not_loaded(spark, scratch):
     assert {r.skipped_codes for r in result.report.collect()} == {1}
     rejects = spark.read.parquet(f"{wh.root}/load_rejects").collect()
     assert [(r.resource, r.reason) for r in rejects] == [("matches", "null_key")]
+    etl.load_feed(spark, spark.createDataFrame(bad, FEED_RESPONSES), wh)
+    assert spark.read.parquet(f"{wh.root}/load_rejects").count() == 1
 
 
 def test_set_based_load_equals_run_by_run(spark, scratch):
