@@ -79,12 +79,12 @@ def load_feed(spark: SparkSession, feed: DataFrame, warehouse: Warehouse,
     logged = warehouse.read_log("load_rejects", rejects.schema)
     rejects = rejects.join(logged.select("response_id"), "response_id", "left_anti")
 
-    # Dates carry the run that first saw them; the other tables carry loaded_at.
-    frames = {t: (new_rows(loaded, warehouse, t, dates_by_run=True),
-                  "run_started_at" if t == "dim_dates" else "loaded_at") for t in tables}
-
     def write(table: str) -> list[int]:
-        df, run_col = frames[table]
+        # Each table's rows are planned and written in its own task, so the
+        # small lookup jobs of one table overlap the writes of the others.
+        df = new_rows(loaded, warehouse, table, dates_by_run=True)
+        # Dates carry the run that first saw them; the other tables carry loaded_at.
+        run_col = "run_started_at" if table == "dim_dates" else "loaded_at"
         observed, obs = _count_per_run(df, runs, f"{table}_rows", run_col)
         warehouse.append(table, observed)
         got = obs.get
@@ -92,7 +92,7 @@ def load_feed(spark: SparkSession, feed: DataFrame, warehouse: Warehouse,
 
     counts: dict[str, list[int]] = {t: [0] * len(runs) for t in TABLE_ORDER}
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
-        futures = {t: pool.submit(write, t) for t in TABLE_ORDER if t in frames}
+        futures = {t: pool.submit(write, t) for t in TABLE_ORDER if t in tables}
         done_rejects = pool.submit(lambda: rejects.write.mode("append").parquet(f"{warehouse.root}/load_rejects"))
         for table, fut in futures.items():
             counts[table] = fut.result()
