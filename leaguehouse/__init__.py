@@ -13,5 +13,3 @@ Sub-packages:
 * ``plans``     - jobs that write: the warehouse load, merges, round trips.
 * ``streaming`` - Structured Streaming versions of ingestion and live tables.
 """
-
-__all__ = ["schemas", "session"]

@@ -151,9 +151,6 @@ TABLE_KEYS = {
     "dim_scorers": "id",
 }
 
-KEYED_TABLES = ("dim_teams", "fact_matches", "dim_dates")
-SNAPSHOT_TABLES = ("standings_snapshot", "dim_scorers")
-
 # Text limits (characters) of the warehouse columns, listed by limit; every
 # other *_name column and stadium hold 100.
 _LIMIT_GROUPS = {

@@ -33,12 +33,6 @@ BODY_SCHEMA = (
     "standings array<variant>, scorers array<variant>, competitions array<variant>, _corrupt string"
 )
 
-META_COLUMNS = [
-    "response_id", "run_started_at", "request_seq", "resource", "competition_code",
-    "season", "endpoint", "fetched_at", "http_status",
-]
-
-
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Landed responses stored as Parquet at ``path``."""
     return spark.read.schema(FEED_RESPONSES).parquet(path)
