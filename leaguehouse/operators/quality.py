@@ -123,15 +123,27 @@ def clean_rows(rows: DataFrame, resource: str) -> DataFrame:
 
 
 def constraint_checks(checked: DataFrame) -> DataFrame:
-    """Counts of rejected values per response, check and column."""
+    """Counts of rejected values per response, check and column.
+
+    Text and range violations are counted per row; repeated keys come from a
+    (response, key) aggregate, which combines map-side instead of sorting rows.
+    """
     parts = []
     for resource, (rows_of, _key, _table) in FLATTENERS.items():
-        flagged = flag_rows(rows_of(checked), resource)
+        rows = rows_of(checked)
+        checks = F.filter(F.array(*_violations(resource)), lambda x: x.isNotNull())
         parts.append(
-            flagged.select("response_id", F.explode("violations").alias("v"))
+            rows.select("response_id", F.explode(checks).alias("v"))
             .groupBy("response_id", "v.check_name", "v.column_name")
             .agg(F.count(F.lit(1)).alias("violations"))
         )
+        if resource in DUPLICATE_KEY:
+            key = DUPLICATE_KEY[resource]
+            repeated = (rows.where(F.col(key).isNotNull()).groupBy("response_id", key)
+                        .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1))
+            parts.append(repeated.groupBy("response_id").agg(F.sum("n").alias("violations")).select(
+                "response_id", F.lit("duplicate_key").alias("check_name"), F.lit(key).alias("column_name"),
+                "violations"))
     return reduce(DataFrame.unionByName, parts)
 
 
