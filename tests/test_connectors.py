@@ -112,3 +112,11 @@ def test_landed_files_read_as_feed_rows(spark, scratch):
     assert rows["competitions"].resource == "competitions"
     assert sorted(r.request_seq for r in rows.values()) == [1, 2, 3, 4]
     assert json.loads(rows["teams/57"].body) == bodies["teams/57"]
+
+
+def test_declared_schemas_match_stored_tables(spark):
+    for scale in ("sf0.001", "odd"):
+        for table, schema in WAREHOUSE_TABLES.items():
+            stored = spark.read.parquet(f"{data_dir()}/{scale}/{table}.parquet").schema
+            assert [f.name for f in stored.fields] == schema.fieldNames(), (scale, table)
+            assert [f.dataType for f in stored.fields] == [f.dataType for f in schema.fields], (scale, table)
