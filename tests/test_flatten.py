@@ -249,3 +249,46 @@ def test_competition_status_reason_is_lowest_request(spark):
               for r in quality.run_competition_status(feed).collect()}
     assert status == {"AAA": ("skipped", "null_key", 3), "BBB": ("loaded", None, 1),
                       "CCC": ("skipped", "not_object", 1)}
+
+
+def test_team_defaults_against_plain_python(spark):
+    """Randomly drawn teams (made up for the test): each text key absent, null or set; the area
+    object absent, null, empty or set. The flattener must apply the same rule as plain Python."""
+    import random
+
+    rng = random.Random(7)
+    text_keys = {"shortName": "short_name", "tla": "tla", "venue": "stadium", "clubColors": "club_colors",
+                 "website": "website"}
+    teams = []
+    for i in range(300):
+        t = {"id": i, "name": f"Team {i}"}
+        for key in text_keys:
+            choice = rng.choice(["absent", "null", "value"])
+            if choice != "absent":
+                t[key] = None if choice == "null" else f"{key}-{i}-ü"
+        founded = rng.choice(["absent", "null", "value"])
+        if founded != "absent":
+            t["founded"] = None if founded == "null" else 1850 + i
+        area = rng.choice(["absent", "null", "empty", "name-null", "value"])
+        if area == "null":
+            t["area"] = None
+        elif area == "empty":
+            t["area"] = {}
+        elif area == "name-null":
+            t["area"] = {"name": None}
+        elif area == "value":
+            t["area"] = {"name": f"Land {i}"}
+        teams.append(t)
+    feed = spark.createDataFrame([response(1, "teams", {"teams": teams})], FEED_RESPONSES)
+    rows = by(flatten.flatten_teams(feed_src.checked(feed)).collect(), "team_id")
+
+    def expected_text(obj, key):
+        return "" if key not in obj else obj[key]
+
+    for t in teams:
+        got = rows[t["id"]]
+        for key, column in text_keys.items():
+            assert got[column] == expected_text(t, key), (t, column)
+        assert got.founded == t.get("founded")
+        area = t.get("area")
+        assert got.country == ("" if not isinstance(area, dict) or "name" not in area else area["name"]), t
