@@ -6,7 +6,7 @@ import sys
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the package's semantics depend on. Times are UTC everywhere and
 # adaptive execution re-plans joins and partition counts at run time.
@@ -78,6 +78,17 @@ def fresh_subdir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to the shared scratch folder and read it back.
+
+    Later steps read the table instead of repeating the work, and a lost
+    executor costs only the tasks it was running.
+    """
+    path = fresh_subdir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_by_value(module_name: str) -> None:
     """Pickle the functions of ``module_name`` by value when Spark sends them to Python workers.
 
