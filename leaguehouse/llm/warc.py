@@ -167,7 +167,8 @@ def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     splits = files.where("size > 0").select("path", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(split_bytes))).alias("start"))
-    return splits.repartition("path", "start").mapInArrow(
+    # A task for each split: rows this small would otherwise be put together in one.
+    return splits.repartition(max(1, splits.count())).mapInArrow(
         read, "record_type string, record_id string, url string, refers_to string, payload_digest string, payload_bytes bigint, payload binary")
 
 
