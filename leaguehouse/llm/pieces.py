@@ -28,8 +28,13 @@ SPACE = "▁"
 # Spaces belong to the word after them; spaces at the end stand alone. No piece joins a
 # word with the space that follows it, so words can be merged one by one.
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+$")
+# Most vocabularies also join no Latin letter with a sign behind it and nothing with a line
+# break. Words then end there too, and far fewer of them are different.
+_LETTER = "A-Za-z\u00c0-\u024f"
+_SHORT_WORDS = re.compile(f"{SPACE}*[^{SPACE}\n{_LETTER}]*[{_LETTER}]+|{SPACE}*[^{SPACE}\n{_LETTER}]+|\n+|{SPACE}+")
+_LETTER_THEN_SIGN = re.compile(f"[{_LETTER}][^{_LETTER}]|\n")
 # Words remembered between batches by one Python worker, so that its memory stays bounded.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 500_000
 
 
 class PieceCodec:
@@ -45,6 +50,7 @@ class PieceCodec:
         self.rank = {lib.id_to_piece(i): -lib.get_score(i) for i in normal}
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError("the vocabulary joins words across spaces, which this codec does not support")
+        self.split = (_WORDS if any(map(_LETTER_THEN_SIGN.search, self.ids)) else _SHORT_WORDS).findall
         self.byte_ids = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.bytes_of = {i: piece.replace(SPACE, " ").encode() for piece, i in self.ids.items()}
         self.bytes_of |= {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
@@ -52,28 +58,32 @@ class PieceCodec:
 
     def merge(self, word: str) -> tuple[int, ...]:
         """Piece ids of one word, spaces written as the vocabulary writes them."""
-        if (whole := self.ids.get(word)) is not None and len(word) == 1:
-            return (whole,)
-        rank = self.rank
+        rank_of, push = self.rank.get, heapq.heappush
         symbols: list[str] = list(word)
         end = len(symbols)
         before, after = list(range(-1, end - 1)), list(range(1, end + 1))
-        agenda = [(rank[pair], i, pair) for i, pair in enumerate(map(str.__add__, symbols, symbols[1:])) if pair in rank]
+        agenda = []
+        for left, pair in enumerate(map(str.__add__, symbols, symbols[1:])):
+            if (rank := rank_of(pair)) is not None:
+                agenda.append((rank, left, pair))
         heapq.heapify(agenda)
         while agenda:
             _, left, pair = heapq.heappop(agenda)
             right = after[left]
             # A pair is stale once either of its symbols has changed since it was queued.
-            if not symbols[left] or right >= end or symbols[left] + symbols[right] != pair:
+            if right >= end or not symbols[left] or symbols[left] + symbols[right] != pair:
                 continue
             symbols[left], symbols[right] = pair, ""
             after[left] = following = after[right]
             if following < end:
                 before[following] = left
-                if (new := pair + symbols[following]) in rank:
-                    heapq.heappush(agenda, (rank[new], left, new))
-            if (previous := before[left]) >= 0 and (new := symbols[previous] + pair) in rank:
-                heapq.heappush(agenda, (rank[new], previous, new))
+                new = pair + symbols[following]
+                if (rank := rank_of(new)) is not None:
+                    push(agenda, (rank, left, new))
+            if (previous := before[left]) >= 0:
+                new = symbols[previous] + pair
+                if (rank := rank_of(new)) is not None:
+                    push(agenda, (rank, previous, new))
         out: list[int] = []
         for symbol in filter(None, symbols):
             piece = self.ids.get(symbol)
@@ -85,7 +95,7 @@ class PieceCodec:
         if not text:
             return []
         known, out = self.words, []
-        for word in _WORDS.findall(SPACE + text.replace(" ", SPACE)):
+        for word in self.split(SPACE + text.replace(" ", SPACE)):
             ids = known.get(word)
             if ids is None:
                 if len(known) >= REMEMBERED_WORDS:
