@@ -171,7 +171,7 @@ def standing_rows(checked: DataFrame) -> DataFrame:
     return entries.select(
         "response_id", "run_started_at", "request_seq", "competition_code",
         # Position in the response: standings element first, then table entry.
-        (F.col("group_pos").cast("bigint") * F.lit(1 << 20) + F.col("entry_pos")).alias("pos"),
+        F.struct("group_pos", "entry_pos").alias("pos"),
         "competition_id", "competition_name", "season_id", "season_start", "season_end",
         "standing_type",
         number(t, "team.id", 0).alias("team_id"),

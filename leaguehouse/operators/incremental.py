@@ -26,6 +26,11 @@ def kept_responses(feed: DataFrame) -> DataFrame:
     return feed_src.checked(feed_src.first_per_endpoint(feed))
 
 
+def all_responses(feed: DataFrame) -> DataFrame:
+    """Every distinct response, checked; several may share an endpoint."""
+    return feed_src.checked(feed_src.distinct_responses(feed))
+
+
 def loaded_responses(kept: DataFrame, status: DataFrame | None = None) -> DataFrame:
     """Kept responses of competition codes the run loads (not skipped)."""
     status = quality.competition_status(kept) if status is None else status
@@ -54,37 +59,17 @@ def new_records(matches: DataFrame, stored_keys: DataFrame) -> DataFrame:
     return matches.join(stored_keys, cond, "left_anti").select("response_id", "match_id")
 
 
-# Largest number of candidate keys sent to every executor when looking them up
-# among the stored keys; above it the lookup shuffles both sides instead.
-BROADCAST_KEY_LIMIT = 2_000_000
-
-
-def stored_among(stored_keys: DataFrame, candidates: DataFrame, key: str,
-                 limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
-    """The candidate keys that are already stored.
-
-    A batch holds far fewer keys than the warehouse. When the batch's distinct
-    keys number at most ``limit`` they are broadcast and the stored key column
-    is scanned once without being shuffled; otherwise both sides are shuffled.
-    """
-    distinct = candidates.select(key).where(F.col(key).isNotNull()).distinct()
-    if distinct.count() <= limit:
-        return stored_keys.select(key).join(F.broadcast(distinct), key, "left_semi").distinct()
-    return stored_keys.select(key).join(distinct, key, "left_semi").distinct()
-
-
 def first_versions(rows: DataFrame, key: str, columns: list[str], stored_keys: DataFrame) -> DataFrame:
     """Per non-null key absent from ``stored_keys``: the earliest row.
 
-    Earliest means lowest (run_started_at, request_seq, list position). Keys
-    already stored are looked up first (see :func:`stored_among`) and removed;
-    the remaining versions of a key combine in a partial aggregate, so only one
-    row per key and map task crosses the shuffle.
+    Earliest means lowest (run_started_at, request_seq, list position). The
+    versions of a key combine in a partial aggregate, so only one row per key
+    and map task crosses the shuffle; stored keys are then removed from the
+    result, which is already laid out by key.
     """
-    candidates = rows.where(F.col(key).isNotNull())
-    fresh = candidates.join(stored_among(stored_keys, candidates, key), key, "left_anti")
     first = F.min_by(F.struct(*[F.col(c) for c in columns if c != key]), F.struct(*RUN_ORDER))
-    return fresh.groupBy(key).agg(first.alias("r")).select(key, "r.*").select(*columns)
+    versions = rows.where(F.col(key).isNotNull()).groupBy(key).agg(first.alias("r"))
+    return versions.join(stored_keys.select(key), key, "left_anti").select(key, "r.*").select(*columns)
 
 
 def new_teams(loaded: DataFrame, stored_keys: DataFrame) -> DataFrame:
@@ -114,7 +99,7 @@ def new_dates(loaded: DataFrame, stored_keys: DataFrame, by_run: bool = False) -
         .distinct()
         .withColumn("date_id", F.col("year").cast("bigint") * 10000 + F.col("month") * 100 + F.col("day"))
     )
-    dates = dates.join(stored_among(stored_keys, dates, "date_id"), "date_id", "left_anti")
+    dates = dates.join(stored_keys.select("date_id"), "date_id", "left_anti")
     ordering = F.struct(*[F.col(c) for c in extra], F.col("matchday").isNull(), F.col("matchday"))
     row = F.struct(*[F.col(c) for c in flatten.DATE_COLUMNS + extra if c != "date_id"])
     return dates.groupBy("date_id").agg(F.min_by(row, ordering).alias("r")).select("date_id", "r.*")

@@ -34,6 +34,8 @@ from leaguehouse.sources.warehouse import Warehouse
 
 TABLE_ORDER = ["dim_teams", "fact_matches", "standings_snapshot", "dim_scorers", "dim_dates"]
 
+KEYED_TABLES = ("dim_teams", "fact_matches", "dim_dates")
+
 
 @dataclass
 class LoadResult:
@@ -135,10 +137,13 @@ def append_new(spark: SparkSession, feed: DataFrame, warehouse: Warehouse, table
 
     The rows are checkpointed before the write, so the returned frame is what
     was appended even though the table now holds it. A second call appends
-    nothing.
+    nothing. Keyed tables take their rows from every response of the loaded
+    competitions, also where several responses of a run share an endpoint.
     """
     warehouse.create_if_absent(table)
-    _kept, _status, loaded = prepare(spark, feed)
+    _kept, status, loaded = prepare(spark, feed)
+    if table in KEYED_TABLES:
+        loaded = inc.loaded_responses(inc.all_responses(feed), status)
     rows = new_rows(loaded, warehouse, table).checkpoint(eager=True)
     warehouse.append(table, rows)
     return rows

@@ -66,11 +66,13 @@ def read_landed_files(spark: SparkSession, folder: str, run_started_at: str) ->
     # and once more for the endpoint the name quotes.
     endpoint = F.url_decode(F.url_decode(F.col("_name")))
     run = F.to_timestamp(F.lit(run_started_at))
-    seq = F.dense_rank().over(Window.orderBy("_name"))
-    return files.select(
+    # Only the file names are ranked: the bodies are joined to their numbers.
+    names = spark.read.format("binaryFile").load(folder).select(F.col("_metadata.file_name").alias("_name")).distinct()
+    numbers = names.select("_name", F.row_number().over(Window.orderBy("_name")).alias("_seq"))
+    return files.join(numbers, "_name").select(
         F.xxhash64(F.lit(run_started_at), F.col("_name")).alias("response_id"),
         run.alias("run_started_at"),
-        seq.cast("int").alias("request_seq"),
+        F.col("_seq").alias("request_seq"),
         endpoint_resource(endpoint).alias("resource"),
         F.nullif(F.regexp_extract(endpoint, r"^competitions/([^/?]+)", 1), F.lit("")).alias("competition_code"),
         F.nullif(F.regexp_extract(endpoint, r"[?&]season=(\d+)", 1), F.lit("")).cast("int").alias("season"),

@@ -99,7 +99,8 @@ class Warehouse:
         writer = out.write.mode(mode)
         parts = PARTITION_COLUMNS.get(table)
         if parts:
-            writer = writer.partitionBy(*parts)
+            # Rows of one folder go to few tasks, so few files; large folders are split again.
+            writer = out.hint("rebalance", *parts).write.mode(mode).partitionBy(*parts)
         writer.parquet(self.path(table))
 
     def snapshot_days(self, table: str, days: list | None = None) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leaguehouse.operators import flatten, quality
-from leaguehouse.operators.incremental import stored_among
 from leaguehouse.schemas import FEED_RESPONSES
 from leaguehouse.sources import feed as feed_src
 from leaguehouse.sources.warehouse import Warehouse
@@ -51,7 +50,7 @@ def stored_keys_for(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def new_matches_in_batch(batch_matches: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """Matches of one batch that are not stored yet; first arrival wins."""
-    fresh = batch_matches.join(stored_among(stored_keys, batch_matches, "match_id"), "match_id", "left_anti")
+    fresh = batch_matches.join(stored_keys.select("match_id"), "match_id", "left_anti")
     first = F.min_by(F.struct(*[c for c in flatten.MATCH_COLUMNS if c != "match_id"]), F.struct(*ARRIVAL))
     out = fresh.groupBy("match_id").agg(first.alias("r")).select("match_id", "r.*")
     return flatten.match_output(out, with_response=False)

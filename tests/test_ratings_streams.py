@@ -162,3 +162,17 @@ def test_live_table_equals_batch_table_after_restart(spark, scratch, stored):
     expected = sorted(tuple(r) for r in live.goals_by_day(stored).collect())
     assert by_day == expected and len(by_day) > 0
     assert sum(r[2] for r in by_day) == matches.counted_matches(stored).where("match_timestamp is not null").count()
+
+
+def test_a_long_chain_of_teams_is_one_component(spark):
+    chance = np.random.default_rng(8)
+    names = chance.permutation(400).tolist()
+    edges = spark.createDataFrame(list(zip(names, names[1:])) + [(1000, 1001)], "a bigint, b bigint")
+    found = {r.team_id: r.component for r in ratings.team_components(edges).collect()}
+    assert found == dict.fromkeys(range(400), 0) | {1000: 1000, 1001: 1000}
+
+
+def test_outcome_shares_count_every_score():
+    home, draw, away = ratings.outcome_shares(np.array([0.0, 1.5, 40.0]), np.array([0.0, 1.5, 0.0]))
+    assert np.allclose(home + draw + away, 1, atol=1e-12)
+    assert draw[0] == 1 and np.isclose(home[1], away[1]) and home[2] > 0.999999
