@@ -127,6 +127,16 @@ def test_payload_verdicts(checked):
     assert len(got) == 14
 
 
+@pytest.mark.parametrize("body", [
+    "", "  ", '{"matches": [{"id": 1}]} trailing', '{"matches": [{"id": 1}]}{"matches": [{"id": 2}]}',
+    '{"matches": [{"id": 1}]},{"matches": [{"id": 2}]}', "{'matches': [{'id': 1}]}", '{"matches": [{"id": NaN}]}',
+    '{"matches": [{"id": 1, "id": 2}]}'])
+def test_broken_bodies_are_rejected(spark, body):
+    feed = spark.createDataFrame([response(1, "matches", body)], FEED_RESPONSES)
+    row = feed_src.checked(feed).first()
+    assert (row.verdict, row.body_kind, row.record_count) == ("not_object", "invalid", None)
+
+
 def test_teams_defaults_and_nulls(checked):
     rows = by(flatten.flatten_teams(checked).collect(), "team_id")
     assert len(rows) == 5
