@@ -34,7 +34,7 @@ _LETTER = "A-Za-z\u00c0-\u024f"
 _SHORT_WORDS = re.compile(f"{SPACE}*[^{SPACE}\n{_LETTER}]*[{_LETTER}]+|{SPACE}*[^{SPACE}\n{_LETTER}]+|\n+|{SPACE}+")
 _LETTER_THEN_SIGN = re.compile(f"[{_LETTER}][^{_LETTER}]|\n")
 # Words remembered between batches by one Python worker, so that its memory stays bounded.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 
 
 class PieceCodec:
