@@ -46,8 +46,9 @@ def _rows(docs: DataFrame) -> DataFrame:
 def rarest_terms(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     """For each phrase whose terms all occur in ``docs``, its two rarest terms and their offsets."""
     terms = phrases.select("phrase", F.posexplode(F.split("phrase", " ")).alias("offset", "term"))
-    counts = (docs.select(F.explode(words(F.col("text"))).alias("term"))
-              .join(terms.select("term").distinct(), "term", "left_semi").groupBy("term").count())
+    # Counted before the join, so that a frequent word leaves each task as one row.
+    counts = (docs.select(F.explode(words(F.col("text"))).alias("term")).groupBy("term").count()
+              .join(terms.select("term").distinct(), "term"))
     ranked = (terms.join(counts, "term", "left").groupBy("phrase")
               .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "offset", "term"))).alias("t")))
     second = F.coalesce(F.try_element_at("t", F.lit(2)), F.col("t")[0])
