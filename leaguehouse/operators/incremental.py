@@ -21,21 +21,21 @@ RUN_ORDER = ["run_started_at", "request_seq", "pos"]
 
 # ---------------------------------------------------------------- inputs
 
-def kept_responses(feed: DataFrame) -> DataFrame:
-    """Distinct responses, each endpoint's lowest request_seq per run, checked."""
-    return feed_src.checked(feed_src.first_per_endpoint(feed))
+def judged_responses(feed: DataFrame) -> DataFrame:
+    """Every distinct response of the list resources, parsed, with the ``reason`` it fails for."""
+    return quality.response_reasons(feed_src.checked(feed_src.distinct_responses(feed)))
 
 
-def all_responses(feed: DataFrame) -> DataFrame:
-    """Every distinct response, checked; several may share an endpoint."""
-    return feed_src.checked(feed_src.distinct_responses(feed))
+def loaded_responses(responses: DataFrame, status: DataFrame) -> DataFrame:
+    """Responses of competition codes that their run loads."""
+    loaded = status.where(F.col("status") == "loaded").select("run_started_at", "competition_code")
+    return responses.join(loaded, ["run_started_at", "competition_code"], "left_semi")
 
 
-def loaded_responses(kept: DataFrame, status: DataFrame | None = None) -> DataFrame:
-    """Kept responses of competition codes the run loads (not skipped)."""
-    status = quality.competition_status(kept) if status is None else status
-    loaded = status.where(F.col("status") == "loaded").select("run_started_at", "competition_code")
-    return kept.join(loaded, ["run_started_at", "competition_code"], "left_semi")
+def one_per_endpoint(responses: DataFrame) -> DataFrame:
+    """Of responses that share an endpoint within a run, the one with the lowest request_seq."""
+    kept = feed_src.first_per_endpoint(responses.select("run_started_at", "endpoint", "request_seq", "response_id"))
+    return responses.join(kept.select("response_id"), "response_id", "left_semi")
 
 
 # ---------------------------------------------------------------- keyed tables
@@ -79,9 +79,11 @@ def new_teams(loaded: DataFrame, stored_keys: DataFrame) -> DataFrame:
 
 
 def new_matches(loaded: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """New matches, with the competition code that they were requested by."""
     rows = quality.clean_rows(flatten.match_rows(loaded), "matches")
-    cols = flatten.MATCH_COLUMNS
-    return flatten.match_output(first_versions(rows, "match_id", cols, stored_keys), with_response=False)
+    cols = ["competition_code", *flatten.MATCH_COLUMNS]
+    return flatten.match_output(first_versions(rows, "match_id", cols, stored_keys), with_response=False,
+                                keep=("competition_code",))
 
 
 def new_dates(loaded: DataFrame, stored_keys: DataFrame, by_run: bool = False) -> DataFrame:

@@ -147,9 +147,9 @@ def constraint_checks(checked: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def response_reasons(kept_checked: DataFrame) -> DataFrame:
-    """Per kept response of the list resources: the reason it fails, or NULL."""
-    base = kept_checked.where(F.col("resource").isin(*FLATTENERS))
+def response_reasons(checked: DataFrame) -> DataFrame:
+    """Checked responses of the list resources with the ``reason`` they fail for, or NULL."""
+    base = checked.where(F.col("resource").isin(*FLATTENERS))
     rows, nulls = F.lit(0), F.lit(0)
     for resource in FLATTENERS:
         r, n = _list_counts(resource)
@@ -162,15 +162,21 @@ def response_reasons(kept_checked: DataFrame) -> DataFrame:
 
 def run_competition_status(feed: DataFrame) -> DataFrame:
     """Per run and competition code: loaded or skipped, with the reason."""
-    kept = feed_src.checked(feed_src.first_per_endpoint(feed))
-    return competition_status(kept)
+    return competition_status(response_reasons(feed_src.checked(feed)))
 
 
-def competition_status(kept_checked: DataFrame) -> DataFrame:
-    reasons = response_reasons(kept_checked).where(F.col("competition_code").isNotNull())
+def competition_status(reasons: DataFrame) -> DataFrame:
+    """Status of each run's competition codes from :func:`response_reasons`, one response per endpoint.
+
+    A payload failure is reported before any key failure. Only narrow columns are
+    shuffled, so repeated deliveries are dropped here and not by comparing bodies.
+    """
+    kept = feed_src.first_per_endpoint(reasons.select(
+        "run_started_at", "endpoint", "request_seq", "response_id", "competition_code", "reason",
+        (F.col("verdict") == "ok").alias("payload_ok"))).where(F.col("competition_code").isNotNull())
     first_failure = F.min_by(F.col("reason"), F.when(F.col("reason").isNotNull(),
-                                                     F.struct("request_seq", "response_id")))
-    out = reasons.groupBy("run_started_at", "competition_code").agg(
+                                                     F.struct("payload_ok", "request_seq", "response_id")))
+    out = kept.groupBy("run_started_at", "competition_code").agg(
         F.count_if(F.col("reason").isNotNull()).alias("_failures"),
         first_failure.alias("_reason"),
         F.count(F.lit(1)).cast("int").alias("responses"),
@@ -220,13 +226,14 @@ c as ({PAYLOAD_CHECKS_SQL}),
 kc as ({KEY_CHECKS_SQL}),
 x as (
   select kept.run_started_at, kept.competition_code, kept.request_seq, kept.response_id,
+         c.verdict = 'ok' as payload_ok,
          case when c.verdict <> 'ok' then c.verdict when kc.result <> 'ok' then kc.result end as reason
   from kept join c using (response_id) left join kc using (response_id)
   where kept.resource in ('teams', 'matches', 'standings', 'scorers') and kept.competition_code is not null
 )
 select run_started_at, competition_code,
        case when count(reason) > 0 then 'skipped' else 'loaded' end as status,
-       arg_min(reason, (request_seq, response_id)) filter (where reason is not null) as reason,
+       arg_min(reason, (payload_ok, request_seq, response_id)) filter (where reason is not null) as reason,
        cast(count(*) as integer) as responses
 from x group by all
 """

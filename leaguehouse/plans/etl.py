@@ -3,33 +3,37 @@
 ``load_feed`` applies every run of a feed batch, in ``run_started_at`` order,
 to a :class:`~leaguehouse.sources.warehouse.Warehouse`:
 
-1. distinct responses, each endpoint's lowest ``request_seq`` per run;
-2. one parse of every kept body, checkpointed to the shared folder so that
+1. one parse of every distinct body, checkpointed to the shared folder so that
    the checks, the five flatteners and the writes reuse it and a lost executor
    does not force a re-parse;
-3. payload and key checks decide, per run and competition code, whether the
+2. payload and key checks decide, per run and competition code, whether the
    code loads; failing responses are written with their reason to the
    ``load_rejects`` folder;
-4. teams, matches and dates append keys never stored before (first version
+3. teams, matches and dates append keys never stored before (first version
    wins); standings and scorers append each competition at most once per UTC
    day, with fresh snapshot ids that increase from run to run.
 
 Every check runs before the first write. Runs are handled set-wise, so the
 plan is one append job per table however many runs or competitions the batch
 holds, and a rerun of the same batch appends nothing.
+
+``load_requested`` loads only the competitions that each run asked for, and
+tells a lost response from a competition that nobody requested.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leaguehouse.operators import flatten
 from leaguehouse.operators import incremental as inc
 from leaguehouse.operators import quality
+from leaguehouse.session import stored
 from leaguehouse.sources.warehouse import Warehouse
 
 TABLE_ORDER = ["dim_teams", "fact_matches", "standings_snapshot", "dim_scorers", "dim_dates"]
@@ -39,72 +43,100 @@ KEYED_TABLES = ("dim_teams", "fact_matches", "dim_dates")
 
 @dataclass
 class LoadResult:
+    """``success`` is false when no competition of the batch could be loaded."""
+
     success: bool
     report: DataFrame
 
 
-def _count_per_run(df: DataFrame, runs: list, name: str, run_col: str) -> tuple[DataFrame, Observation]:
-    obs = Observation(name)
-    metrics = [F.count_if(F.col(run_col) == F.lit(r)).alias(f"run{i}") for i, r in enumerate(runs)]
-    return df.observe(obs, F.count(F.lit(1)).alias("total"), *metrics), obs
-
-
-def prepare(spark: SparkSession, feed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Kept, parsed responses (checkpointed), the competition status and the loaded subset."""
-    kept = inc.kept_responses(feed)
-    kept = kept.checkpoint(eager=True)
-    status = quality.competition_status(kept).checkpoint(eager=True)
-    loaded = inc.loaded_responses(kept, status)
-    return kept, status, loaded
+def prepare(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parsed and judged responses, and the status of each run's competitions (both checkpointed)."""
+    responses = inc.judged_responses(feed).checkpoint(eager=True)
+    return responses, quality.competition_status(responses).checkpoint(eager=True)
 
 
-def load_feed(spark: SparkSession, feed: DataFrame, warehouse: Warehouse,
-              tables: tuple[str, ...] = tuple(TABLE_ORDER), parallel_writes: int = 5) -> LoadResult:
-    """Load a batch of landed responses into ``warehouse``; report rows per run and table.
+def append_responses(responses: DataFrame, status: DataFrame, warehouse: Warehouse,
+                     tables: tuple[str, ...] = tuple(TABLE_ORDER), parallel_writes: int = 5) -> dict[str, DataFrame]:
+    """Append what the ``loaded`` competitions of ``status`` bring; returns each table's appended rows.
 
-    Validation (payload and key checks) completes before the first write. The
-    per-table appends are independent Spark jobs and are submitted
-    concurrently, each counting its rows per run while it writes.
+    The appends are independent Spark jobs and are submitted concurrently. A table's
+    new rows are stored before they are appended, so they are computed once and can be
+    counted afterwards.
     """
     warehouse.create_all()
-    kept, status, loaded = prepare(spark, feed)
-    skipped = F.count_if(F.col("status") == "skipped")
-    per_run = (kept.select("run_started_at").distinct()
-               .join(status.groupBy("run_started_at").agg(skipped.alias("skipped")), "run_started_at", "left")
-               .orderBy("run_started_at").collect())
-    runs = [r["run_started_at"] for r in per_run]
-    skipped_by_run = {r["run_started_at"]: int(r["skipped"] or 0) for r in per_run}
-
-    rejects = quality.response_reasons(kept).where(F.col("reason").isNotNull()).select(
+    loaded = inc.loaded_responses(responses, status)
+    rejects = responses.where(F.col("reason").isNotNull()).select(
         "response_id", "run_started_at", "request_seq", "resource", "competition_code", "endpoint", "reason")
     # A rerun logs each rejected response once.
     logged = warehouse.read_log("load_rejects", rejects.schema)
     rejects = rejects.join(logged.select("response_id"), "response_id", "left_anti")
 
-    def write(table: str) -> list[int]:
-        # Each table's rows are planned and written in its own task, so the
-        # small lookup jobs of one table overlap the writes of the others.
-        df = new_rows(loaded, warehouse, table, dates_by_run=True)
-        # Dates carry the run that first saw them; the other tables carry loaded_at.
-        run_col = "run_started_at" if table == "dim_dates" else "loaded_at"
-        observed, obs = _count_per_run(df, runs, f"{table}_rows", run_col)
-        warehouse.append(table, observed)
-        got = obs.get
-        return [int(got.get(f"run{i}", 0) or 0) for i in range(len(runs))]
-
-    counts: dict[str, list[int]] = {t: [0] * len(runs) for t in TABLE_ORDER}
+    def write(table: str) -> DataFrame:
+        rows = stored(new_rows(loaded, warehouse, table, dates_by_run=True), f"new-{table}")
+        warehouse.append(table, rows)
+        return rows
+
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
         futures = {t: pool.submit(write, t) for t in TABLE_ORDER if t in tables}
-        done_rejects = pool.submit(lambda: rejects.write.mode("append").parquet(f"{warehouse.root}/load_rejects"))
-        for table, fut in futures.items():
-            counts[table] = fut.result()
-        done_rejects.result()
+        logging = pool.submit(lambda: rejects.write.mode("append").parquet(f"{warehouse.root}/load_rejects"))
+        written = {table: future.result() for table, future in futures.items()}
+        logging.result()
+    return written
 
-    rows = [(run, table, counts[table][i], skipped_by_run.get(run, 0))
-            for i, run in enumerate(runs) for table in TABLE_ORDER]
-    report = spark.createDataFrame(
-        rows, "run_started_at timestamp, table_name string, rows_written bigint, skipped_codes int")
-    return LoadResult(True, report)
+
+def load_feed(spark: SparkSession, feed: DataFrame, warehouse: Warehouse,
+              tables: tuple[str, ...] = tuple(TABLE_ORDER), parallel_writes: int = 5) -> LoadResult:
+    """Load a batch of landed responses into ``warehouse``; report rows per run and table.
+
+    Every response of a loaded competition counts, also where several share an endpoint.
+    """
+    runs = feed.select("run_started_at").distinct().checkpoint(eager=True)
+    responses, status = prepare(feed)
+    written = append_responses(responses, status, warehouse, tables, parallel_writes)
+
+    # Dates carry the run that first saw them; the other tables carry loaded_at.
+    counts = [rows.groupBy(F.col("run_started_at" if t == "dim_dates" else "loaded_at").alias("run_started_at"))
+              .count().withColumn("table_name", F.lit(t)) for t, rows in written.items()]
+    skipped = status.groupBy("run_started_at").agg(F.count_if(F.col("status") == "skipped").alias("skipped"))
+    report = (runs.withColumn("table_name", F.explode(F.array(*map(F.lit, TABLE_ORDER))))
+              .join(reduce(DataFrame.unionByName, counts), ["run_started_at", "table_name"], "left")
+              .join(skipped, "run_started_at", "left")
+              .select("run_started_at", "table_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("rows_written"),
+                      F.coalesce("skipped", F.lit(0)).cast("int").alias("skipped_codes")))
+    return LoadResult(not status.where(F.col("status") == "loaded").isEmpty(), report)
+
+
+def load_requested(requests: DataFrame, feed: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Load only the competitions that each run requested; report what became of each.
+
+    An answer is a response with the run and ``request_seq`` of a request. A competition is
+    ``missing`` if a request of it has no answer, ``failed`` if an answer fails a check, and
+    else ``loaded``. ``run_success`` is true if the run loaded all that it requested. Raises
+    ``ValueError`` if the requests name no competition.
+    """
+    asked = requests.where(F.col("competition_code").isNotNull() & F.col("resource").isin(*quality.FLATTENERS)).select(
+        "request_id", "run_started_at", "request_seq", "competition_code").distinct()
+    if asked.isEmpty():
+        raise ValueError("the requests name no competition")
+    place = ["run_started_at", "request_seq"]
+    answers = (inc.judged_responses(feed).drop("competition_code")
+               .join(asked.select(*place, "competition_code").distinct(), place).checkpoint(eager=True))
+
+    answered = answers.groupBy(*place, "competition_code").agg(F.count("reason").alias("failures"))
+    unanswered = F.count_if(F.col("failures").isNull())
+    status = (asked.join(answered, [*place, "competition_code"], "left")
+              .groupBy("run_started_at", "competition_code")
+              .agg(F.count("*").alias("requests"), unanswered.alias("unanswered"),
+                   F.when(unanswered > 0, "missing").when(F.sum("failures") > 0, "failed").otherwise("loaded").alias("status"))
+              .checkpoint(eager=True))
+    written = append_responses(answers, status, warehouse)
+    matches = (written["fact_matches"].groupBy(F.col("loaded_at").alias("run_started_at"), "competition_code")
+               .agg(F.count("*").alias("matches")))
+    run = Window.partitionBy("run_started_at")
+    return status.join(matches, ["run_started_at", "competition_code"], "left").select(
+        "run_started_at", "competition_code", F.col("status").alias("outcome"), "requests", "unanswered",
+        F.coalesce("matches", F.lit(0)).cast("bigint").alias("matches_written"),
+        F.every(F.col("status") == "loaded").over(run).alias("run_success"))
 
 
 def _with_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
@@ -119,6 +151,8 @@ def new_rows(loaded: DataFrame, warehouse: Warehouse, table: str, dates_by_run:
         return inc.new_matches(loaded, warehouse.keys("fact_matches"))
     if table == "dim_dates":
         return inc.new_dates(loaded, warehouse.keys("dim_dates"), by_run=dates_by_run)
+    # A snapshot takes only responses that passed every check.
+    loaded = loaded.where(F.col("reason").isNull())
     # The once-a-day guard only needs stored rows of the batch's run days.
     days = [r["d"] for r in loaded.select(F.to_date("run_started_at").alias("d")).distinct().collect()]
     if table == "standings_snapshot":
@@ -138,12 +172,13 @@ def append_new(spark: SparkSession, feed: DataFrame, warehouse: Warehouse, table
     The rows are checkpointed before the write, so the returned frame is what
     was appended even though the table now holds it. A second call appends
     nothing. Keyed tables take their rows from every response of the loaded
-    competitions, also where several responses of a run share an endpoint.
+    competitions, snapshots from one response per endpoint and run.
     """
     warehouse.create_if_absent(table)
-    _kept, status, loaded = prepare(spark, feed)
-    if table in KEYED_TABLES:
-        loaded = inc.loaded_responses(inc.all_responses(feed), status)
+    responses, status = prepare(feed)
+    loaded = inc.loaded_responses(responses, status)
+    if table not in KEYED_TABLES:
+        loaded = inc.one_per_endpoint(loaded)
     rows = new_rows(loaded, warehouse, table).checkpoint(eager=True)
     warehouse.append(table, rows)
     return rows
