@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leaguehouse.operators import (flatten, incremental, matches, quality, ratings, results, scorers, standings,
-                                   summary)
+from leaguehouse.operators import (flatten, incremental, matches, odds, preview, quality, ratings, results, scorers,
+                                   standings, summary)
 from leaguehouse.plans import etl, upsert, warehouse_ops
-from leaguehouse.session import configure, fresh_subdir
+from leaguehouse.schemas import WAREHOUSE_TABLES
+from leaguehouse.session import configure, fresh_subdir, stored
 from leaguehouse.sources import feed as feed_src
 from leaguehouse.sources import jdbc
-from leaguehouse.sources.warehouse import Warehouse, read_stored, read_stored_or_empty
+from leaguehouse.sources.warehouse import Warehouse, read_stored, read_stored_or_empty, stored_schema
 
 # Default competition filter of the league-filter reports: the regional league.
 DEFAULT_COMPETITIONS = [7301]
@@ -136,10 +137,14 @@ def snapshot_guard(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def warehouse_schema(spark: SparkSession, tables: str) -> DataFrame:
-    """Create a warehouse in a new scratch folder and describe its five tables."""
-    wh = Warehouse(spark, fresh_subdir(spark, "warehouse"))
-    wh.create_all()
-    return warehouse_ops.describe(wh)
+    """Columns of the five stored tables; absent tables are created, empty, in a new scratch warehouse."""
+    wh, schemas = Warehouse(spark, fresh_subdir(spark, "warehouse")), {}
+    for name in WAREHOUSE_TABLES:
+        schemas[name] = stored_schema(spark, f"{tables}/{name}.parquet")
+        if schemas[name] is None:
+            wh.create_if_absent(name)
+            schemas[name] = wh.read(name).schema
+    return warehouse_ops.describe(spark, schemas)
 
 
 def table_round_trip(spark: SparkSession, tables: str) -> DataFrame:
@@ -172,6 +177,17 @@ def upsert_matches(spark: SparkSession, tables: str) -> DataFrame:
     return merged.select(*upsert.REPORT_COLUMNS)
 
 
+def match_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Write and return every known state of each match with its period of validity."""
+    return stored(upsert.match_history(_table(spark, tables, "fact_matches"), _checked(spark, tables)), "match-history")
+
+
+def title_odds(spark: SparkSession, tables: str) -> DataFrame:
+    """Each team's chance to win its running season, and its expected final points."""
+    merged = upsert.merge_versions(_table(spark, tables, "fact_matches"), _checked(spark, tables))
+    return odds.title_odds(stored(merged, "latest-matches"))
+
+
 def stale_scheduled_matches(spark: SparkSession, tables: str) -> DataFrame:
     """Stored matches still scheduled after kick-off, with the feed's newest status."""
     return upsert.stale_scheduled_matches(_table(spark, tables, "fact_matches"), _checked(spark, tables),
@@ -398,6 +414,10 @@ def outcome_model(spark: SparkSession, tables: str) -> DataFrame:
     return ratings.outcome_model(_matches(spark, tables), _table(spark, tables, "standings_snapshot"))
 
 
+def match_preview(spark: SparkSession, tables: str) -> DataFrame:
+    """Table positions, recent points and earlier meetings of both teams, as known before kick-off."""
+    return preview.match_preview(_matches(spark, tables), _table(spark, tables, "standings_snapshot"))
+
 
 def points_gap_to_leader(spark: SparkSession, tables: str) -> DataFrame:
     """Points behind the group leader and behind the team just above."""

@@ -13,7 +13,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leaguehouse.operators import flatten, quality
@@ -67,19 +67,27 @@ def _feed_versions(checked: DataFrame) -> DataFrame:
                        F.lit(1).alias("_rank"), "request_seq", "pos")
 
 
-def merge_versions(stored: DataFrame, checked: DataFrame) -> DataFrame:
-    """Per match_id, the latest version; ties go to the feed, then later request, then later list position.
+def match_versions(stored: DataFrame, checked: DataFrame) -> DataFrame:
+    """Every known version of each match, with its ``source``, its time ``as_of`` and its ``precedence``.
 
-    One partial aggregate keyed by match_id: each map task sends at most one
-    candidate version per match across the shuffle.
+    The greatest precedence is the latest; ties go to the feed, then later request, then later list position.
     """
     old = stored.select(*MATCH_COLUMNS, F.lit("stored").alias("source"), F.col("loaded_at").alias("as_of"),
                         F.lit(0).alias("_rank"), F.lit(None).cast("int").alias("request_seq"),
                         F.lit(None).cast("bigint").alias("pos"))
-    both = _feed_versions(checked).unionByName(old)
+    return _feed_versions(checked).unionByName(old).withColumn(
+        "precedence", F.struct("as_of", "_rank", "request_seq", "pos"))
+
+
+def merge_versions(stored: DataFrame, checked: DataFrame) -> DataFrame:
+    """Per match_id, the latest version.
+
+    One partial aggregate keyed by match_id: each map task sends at most one
+    candidate version per match across the shuffle.
+    """
     payload = F.struct(*[F.col(c) for c in MATCH_COLUMNS if c != "match_id"], "source", "as_of")
-    order = F.struct("as_of", "_rank", "request_seq", "pos")
-    return both.groupBy("match_id").agg(F.max_by(payload, order).alias("v")).select("match_id", "v.*")
+    return (match_versions(stored, checked).groupBy("match_id").agg(F.max_by(payload, "precedence").alias("v"))
+            .select("match_id", "v.*"))
 
 
 def merge_matches(spark: SparkSession, stored: DataFrame, checked: DataFrame, target_root: str) -> DataFrame:
@@ -90,6 +98,21 @@ def merge_matches(spark: SparkSession, stored: DataFrame, checked: DataFrame, ta
     return spark.read.parquet(latest_version(spark, target_root))
 
 
+STATE = ["status", "utc_date", "home_score_fulltime", "away_score_fulltime"]
+
+
+def match_history(stored: DataFrame, checked: DataFrame) -> DataFrame:
+    """Every state of each match with the time from which, and up to which, it was the known one.
+
+    A version that repeats the state before it opens no row; a state that returns later does.
+    """
+    known = match_versions(stored, checked).groupBy("match_id", "as_of").agg(F.max_by(F.struct(*STATE), "precedence").alias("state"))
+    in_time = Window.partitionBy("match_id").orderBy("as_of")
+    changes = known.withColumn("before", F.lag("state").over(in_time)).where(~F.col("state").eqNullSafe(F.col("before")))
+    return changes.select("match_id", F.row_number().over(in_time).alias("version"), F.col("as_of").alias("valid_from"),
+                          F.lead("as_of").over(in_time).alias("valid_to"), "state.*")
+
+
 # ---------------------------------------------------------------- feed comparisons
 
 def latest_feed_rows(rows: DataFrame, key: str) -> DataFrame:
@@ -193,7 +216,7 @@ STALE_SCHEDULED_MATCHES_SQL = _stale_scheduled_sql()
 TEAM_ATTRIBUTE_CHANGES_SQL = _team_attribute_changes_sql()
 
 
-def _upsert_matches_sql() -> str:
+def _versions_sql() -> str:
     from leaguehouse.operators.flatten import flatten_matches_sql
     from leaguehouse.operators.quality import DUPLICATE_KEY, FLATTENERS, INTEGER_COLUMNS
     from leaguehouse.schemas import INT32_MAX, INT32_MIN, table_text_limits
@@ -201,8 +224,7 @@ def _upsert_matches_sql() -> str:
     conds = [f"coalesce(length({c}) > {n}, false)" for c, n in table_text_limits(FLATTENERS["matches"][2]).items()]
     conds += [f"coalesce({c} < {INT32_MIN} or {c} > {INT32_MAX}, false)" for c in INTEGER_COLUMNS["matches"]]
     conds.append(f"(count(*) over (partition by response_id, {DUPLICATE_KEY['matches']}) > 1)")
-    cols = ("match_id, competition_id, season_id, status, match_timestamp, home_team_id, away_team_id, "
-            "home_score_fulltime, away_score_fulltime, winner")
+    cols = f"{_MERGED}, utc_date"
     return f"""
 with w as (select *, ({" or ".join(conds)}) as bad
            from ({flatten_matches_sql("bigint", order=True)}) f where match_id is not null),
@@ -214,13 +236,29 @@ v as (
   from w where not bad
   union all
   select {cols}, 'stored', loaded_at, 0, null, null from fact_matches
-),
+)"""
+
+
+_MERGED = ("match_id, competition_id, season_id, status, match_timestamp, home_team_id, away_team_id, "
+           "home_score_fulltime, away_score_fulltime, winner")
+
+# Reference SQL (DuckDB): each match's latest version across the stored table and the feed.
+UPSERT_MATCHES_SQL = f"""{_versions_sql()},
 k as (select *, row_number() over (partition by match_id
                                    order by as_of desc, r desc, request_seq desc nulls last, pos desc nulls last) as n
       from v)
-select {cols}, source, as_of from k where n = 1
+select {_MERGED}, source, as_of from k where n = 1
 """
 
-
-# Reference SQL (DuckDB): each match's latest version across the stored table and the feed.
-UPSERT_MATCHES_SQL = _upsert_matches_sql()
+# Reference SQL (DuckDB): the periods in which a match's state was the known one.
+MATCH_HISTORY_SQL = f"""{_versions_sql()},
+k as (select *, row_number() over (partition by match_id, as_of
+                                   order by r desc, request_seq desc nulls last, pos desc nulls last) as n from v),
+s as (select match_id, as_of, status, utc_date, home_score_fulltime, away_score_fulltime,
+             concat_ws('|', coalesce(status, '-'), coalesce(utc_date, '-'), coalesce(home_score_fulltime, -1),
+                       coalesce(away_score_fulltime, -1)) as state from k where n = 1),
+c as (select *, lag(state) over (partition by match_id order by as_of) as before from s)
+select match_id, cast(row_number() over w as integer) as version, as_of as valid_from, lead(as_of) over w as valid_to,
+       status, utc_date, home_score_fulltime, away_score_fulltime
+from c where state is distinct from before window w as (partition by match_id order by as_of)
+"""

@@ -138,6 +138,16 @@ def read_stored(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(WAREHOUSE_TABLES[table]).parquet(path)
 
 
+def stored_schema(spark: SparkSession, path: str) -> StructType | None:
+    """The schema of the Parquet table at ``path`` as it was written; None when there is no table."""
+    try:
+        return spark.read.parquet(path).schema
+    except AnalysisException as err:
+        if not _is_missing(err):
+            raise
+        return None
+
+
 def read_stored_or_empty(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Like :func:`read_stored`, but a missing path reads as an empty table."""
     try:

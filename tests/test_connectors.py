@@ -63,7 +63,7 @@ def test_missing_table_reads_empty_and_is_created_once(spark, scratch):
     assert wh.read("dim_teams").count() == 0
     assert wh.create_if_absent("dim_teams") is True
     assert wh.create_if_absent("dim_teams") is False
-    described = warehouse_ops.describe(wh).where("table_name = 'dim_teams'").orderBy("position").collect()
+    described = warehouse_ops.describe(spark, {"dim_teams": wh.read("dim_teams").schema}).orderBy("position").collect()
     assert [r.column_name for r in described] == DIM_TEAMS.fieldNames()
     assert [r.max_length for r in described][:5] == [None, 100, 50, 10, 50]
     assert [r.is_key for r in described][0] is True

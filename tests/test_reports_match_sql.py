@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from leaguehouse import jobs
-from leaguehouse.operators import flatten, incremental, matches, quality, results, scorers, standings, summary
+from leaguehouse.operators import (flatten, incremental, matches, preview, quality, results, scorers, standings,
+                                   summary)
 from leaguehouse.plans import upsert
 from leaguehouse.sources import feed
 from tests.conftest import assert_same_rows, data_dir, duck
@@ -62,6 +63,8 @@ CASES = {
     "key_checks": quality.KEY_CHECKS_SQL,
     "new_records": incremental.NEW_RECORDS_SQL,
     "run_competition_status": quality.RUN_COMPETITION_STATUS_SQL,
+    "match_history": upsert.MATCH_HISTORY_SQL,
+    "match_preview": preview.MATCH_PREVIEW_SQL,
     "snapshot_guard": incremental.SNAPSHOT_GUARD_SQL,
     "stale_scheduled_matches": upsert.STALE_SCHEDULED_MATCHES_SQL,
     "team_attribute_changes": upsert.TEAM_ATTRIBUTE_CHANGES_SQL,
