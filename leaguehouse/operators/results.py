@@ -347,7 +347,10 @@ from s where team_id is not null
 """
 
 
-def head_to_head(matches: DataFrame) -> DataFrame:
+def head_to_head(matches: DataFrame, *teams: int) -> DataFrame:
+    """Every pair of teams that met; only the meetings of two teams, or of one with any other, if ``teams`` names them."""
+    for team in teams:
+        matches = matches.where((F.col("home_team_id") == team) | (F.col("away_team_id") == team))
     m = counted_matches(matches).where(F.col("home_team_id").isNotNull() & F.col("away_team_id").isNotNull())
     h, a = F.col("home_team_id"), F.col("away_team_id")
     hg, ag = F.col("home_score_fulltime"), F.col("away_score_fulltime")

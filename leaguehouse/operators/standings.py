@@ -8,6 +8,8 @@ balanced when one competition holds a large share of the rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,8 +34,11 @@ def one_per(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(best.alias("_r")).select(*keys, "_r.*")
 
 
-def current_standings(standings: DataFrame, standing_type: str = "TOTAL") -> DataFrame:
+def current_standings(standings: DataFrame, standing_type: str = "TOTAL", as_of: dt.datetime | None = None) -> DataFrame:
+    """Each competition's latest stored table of one type, of those loaded up to ``as_of`` if it is given."""
     rows = standings.where((F.col("standing_type") == standing_type) & F.col("competition_id").isNotNull())
+    if as_of is not None:
+        rows = rows.where(F.col("loaded_at") <= F.lit(as_of))
     latest = latest_day_rows(rows, ["competition_id"])
     best = one_per(latest.select("competition_id", "team_id", "snapshot_date", "loaded_at", "id", *STANDING_FIELDS),
                    ["competition_id", "team_id"])

@@ -11,7 +11,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from leaguehouse.plans import etl
+from leaguehouse.plans import etl, repair
 from leaguehouse.schemas import FEED_RESPONSES
 from leaguehouse.sources.warehouse import Warehouse
 from tests.conftest import data_dir
@@ -183,3 +183,51 @@ def test_set_based_load_equals_run_by_run(spark, scratch):
         a = together.read(table).drop("id")
         b = one_by_one.read(table).drop("id")
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
+
+
+def test_responses_that_share_an_endpoint_all_load(spark, scratch):
+    """Two groups of one competition, fetched from the same endpoint."""
+    rows = competition("AAA", 1, DAY1, 0, [team(11, "Alder")], [match(101, "SCHEDULED")], 3, 1)
+    rows += competition("AAA", 1, DAY1, 10, [team(12, "Birch")], [match(102, "SCHEDULED")], 1, 2)
+    feed = spark.createDataFrame(rows, FEED_RESPONSES)
+    wh = fresh(spark, scratch)
+    result = etl.load_feed(spark, feed, wh)
+    assert result.success
+    assert report_dict(result.report) == {(DAY1, t): n for t, n in zip(etl.TABLE_ORDER, (2, 2, 2, 2, 1))}
+    single = fresh(spark, scratch)
+    assert sorted(r.match_id for r in etl.append_new(spark, feed, single, "fact_matches").collect()) == [101, 102]
+    # A snapshot that is appended on its own takes one response per endpoint.
+    assert [r.points for r in etl.append_new(spark, feed, single, "standings_snapshot").collect()] == [3]
+
+
+def test_requested_competitions(spark, scratch):
+    rows = competition("AAA", 1, DAY1, 0, [team(11, "Alder")], [match(101, "SCHEDULED"), match(102, "SCHEDULED")], 3, 1)
+    rows += competition("BBB", 2, DAY1, 10, [team(12, "Birch")], [{"status": "TIMED"}], 3, 1)    # a match without an id
+    rows += competition("CCC", 3, DAY1, 20, [team(13, "Cedar")], [match(301, "SCHEDULED")], 3, 1)
+    rows += competition("DDD", 4, DAY1, 30, [team(14, "Dunmore")], [match(401, "SCHEDULED")], 3, 1)    # nobody asked for it
+    asked = [(i, DAY1, r[2], r[3], r[4]) for i, r in enumerate(rows) if r[4] != "DDD"]
+    asked.append((99, DAY1, 99, "matches", "CCC"))    # never answered
+    requests = spark.createDataFrame(
+        asked, "request_id bigint, run_started_at timestamp, request_seq int, resource string, competition_code string")
+    feed, wh = spark.createDataFrame(rows, FEED_RESPONSES), fresh(spark, scratch)
+    got = {r.competition_code: tuple(r)[2:] for r in etl.load_requested(requests, feed, wh).collect()}
+    assert got == {"AAA": ("loaded", 4, 0, 2, False), "BBB": ("failed", 4, 0, 0, False), "CCC": ("missing", 5, 1, 0, False)}
+    assert [r.team_id for r in wh.read("dim_teams").collect()] == [11]
+    with pytest.raises(ValueError):
+        etl.load_requested(requests.where("competition_code = 'none'"), feed, wh)
+
+
+def test_repair_appends_only_missing_snapshot_rows(spark, scratch):
+    comp = {"id": 1, "name": "League"}
+    table = [{"position": i, "team": {"id": 10 + i}, "points": 9 - i} for i in (1, 2, 3)]
+    feed = spark.createDataFrame([response(1, "standings", {"competition": comp, "season": {"id": 2026}, "standings": [
+        {"type": "TOTAL", "table": table}]}, run=DAY1)], FEED_RESPONSES)
+    whole, partial = fresh(spark, scratch), fresh(spark, scratch)
+    etl.load_feed(spark, feed, whole)
+    partial.create_all()
+    partial.append("standings_snapshot", whole.read("standings_snapshot").where("team_id = 12"))
+    expected = [("standings_snapshot", 1, DAY1.date(), 1, 3, 2)]
+    assert [tuple(r) for r in repair.repair_snapshots(feed, partial).collect()] == expected
+    assert [tuple(r)[3:] for r in repair.repair_snapshots(feed, partial).collect()] == [(3, 3, 0)]
+    ids = [r.id for r in partial.read("standings_snapshot").collect()]
+    assert len(set(ids)) == 3
