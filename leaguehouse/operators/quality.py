@@ -127,10 +127,11 @@ def constraint_checks(checked: DataFrame) -> DataFrame:
 
     Text and range violations are counted per row; repeated keys come from a
     (response, key) aggregate, which combines map-side instead of sorting rows.
+    Integers are read with 38 digits, so those beyond 64 bits are reported too.
     """
     parts = []
     for resource, (rows_of, _key, _table) in FLATTENERS.items():
-        rows = rows_of(checked)
+        rows = rows_of(checked, integers="decimal(38,0)")
         checks = F.filter(F.array(*_violations(resource)), lambda x: x.isNotNull())
         parts.append(
             rows.select("response_id", F.explode(checks).alias("v"))

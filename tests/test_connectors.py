@@ -6,8 +6,10 @@ Response bodies and table rows below are made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+import io
 import json
 import os
+import urllib.error
 import urllib.parse
 import uuid
 
@@ -57,6 +59,29 @@ def test_api_source_reads_saved_responses(spark, scratch):
                         "competitions/TST/standings": "http_error"}
 
 
+def test_fetch_sends_the_token_and_returns_failures_as_rows(monkeypatch):
+    asked = []
+
+    class Reply(io.BytesIO):
+        status = 200
+
+    def answer(request, timeout):
+        asked.append((request.full_url, request.get_header("X-auth-token"), timeout))
+        if request.full_url.endswith("teams/1"):
+            raise urllib.error.HTTPError(request.full_url, 429, "too many", {}, io.BytesIO(b'{"message": "wait"}'))
+        if request.full_url.endswith("teams/2"):
+            raise TimeoutError("no answer")
+        return Reply(b'{"id": 3}')
+
+    monkeypatch.setattr(rest.urllib.request, "urlopen", answer)
+    fetch = lambda path, token: rest._fetch("https://api.invalid/v4/", path, token, 7.5)
+    assert fetch("teams/3", "made-up-token") == (200, '{"id": 3}')
+    assert fetch("teams/1", None) == (429, '{"message": "wait"}')
+    assert fetch("teams/2", None) == (0, '{"message": "no answer"}')
+    assert asked == [("https://api.invalid/v4/teams/3", "made-up-token", 7.5), ("https://api.invalid/v4/teams/1", None, 7.5),
+                     ("https://api.invalid/v4/teams/2", None, 7.5)]
+
+
 def test_missing_table_reads_empty_and_is_created_once(spark, scratch):
     wh = Warehouse(spark, f"{scratch}/wh-{uuid.uuid4().hex[:8]}")
     assert not wh.exists("dim_teams")

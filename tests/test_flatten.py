@@ -243,6 +243,14 @@ def test_constraint_checks(spark):
     assert sorted(r.team_id for r in clean) == [23]
 
 
+def test_integers_beyond_64_bits_are_reported(spark):
+    huge = 10 ** 20 - 1
+    body = {"competition": {"id": 1}, "matches": [{"id": huge, "matchday": -huge}, {"id": huge}, {"id": 5, "matchday": 3}]}
+    checked = feed_src.checked(spark.createDataFrame([response(1, "matches", body)], FEED_RESPONSES))
+    got = {(r.check_name, r.column_name): r.violations for r in quality.constraint_checks(checked).collect()}
+    assert got == {("out_of_range", "match_id"): 2, ("out_of_range", "matchday"): 1, ("duplicate_key", "match_id"): 2}
+
+
 def test_competition_status_reason_is_lowest_request(spark):
     good = {"competition": {"id": 1}, "teams": [{"id": 1, "name": "A"}]}
     rows = [
