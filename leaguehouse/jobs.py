@@ -172,8 +172,8 @@ def etl_first_run(spark: SparkSession, tables: str) -> DataFrame:
 
 def upsert_matches(spark: SparkSession, tables: str) -> DataFrame:
     """Publish the match table with every match at its latest known version, feed results included."""
-    target = fresh_subdir(spark, "merged-matches")
-    merged = upsert.merge_matches(spark, _table(spark, tables, "fact_matches"), _checked(spark, tables), target)
+    target = Warehouse(spark, fresh_subdir(spark, "merged-matches"))
+    merged = upsert.merge_matches(target, _table(spark, tables, "fact_matches"), _checked(spark, tables))
     return merged.select(*upsert.REPORT_COLUMNS)
 
 

@@ -24,8 +24,8 @@ def refresh(spark: SparkSession, feed: DataFrame, warehouse: Warehouse, target:
     its files. Returns rows and the sum of the main figure per report and competition.
     """
     etl.load_feed(spark, feed, warehouse)
-    latest = upsert.merge_matches(spark, warehouse.read("fact_matches"), feed_src.checked(feed_src.distinct_responses(feed)),
-                                  f"{target}/matches")
+    latest = upsert.merge_matches(Warehouse(spark, target), warehouse.read("fact_matches"),
+                                  feed_src.checked(feed_src.distinct_responses(feed)))
     reports = {
         "current_standings": standings.current_standings(warehouse.read("standings_snapshot")),
         "top_scorers": scorers.top_scorers(warehouse.read("dim_scorers")),

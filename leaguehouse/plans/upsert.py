@@ -3,21 +3,19 @@
 The match table is insert-only: a match stored before kick-off keeps its
 scheduled state. ``merge_matches`` builds a merged table in which every match
 shows its latest known version (stored row as of its ``loaded_at``, feed row as
-of its run), and publishes it as a new version folder; readers always open the
-newest complete version, so they see the old table or the new one, never a
-mix. Merging the merged table with the same feed again changes nothing.
+of its run), and publishes it as a new version of the warehouse's match table;
+readers always open the newest complete version, so they see the old table or
+the new one, never a mix. Merging the merged table with the same feed again changes nothing.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaguehouse.operators import flatten, quality
 from leaguehouse.schemas import FACT_MATCHES
+from leaguehouse.sources.warehouse import Warehouse
 
 REPORT_COLUMNS = ["match_id", "competition_id", "season_id", "status", "match_timestamp", "home_team_id",
                   "away_team_id", "home_score_fulltime", "away_score_fulltime", "winner", "source", "as_of"]
@@ -25,34 +23,6 @@ REPORT_COLUMNS = ["match_id", "competition_id", "season_id", "status", "match_ti
 MATCH_COLUMNS = FACT_MATCHES.fieldNames()
 
 
-# ---------------------------------------------------------------- versioned folders
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """Newest version folder under ``root`` whose write completed (has ``_SUCCESS``)."""
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return None
-    names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()
-                   and s.getPath().getName().startswith("v="))
-    for name in reversed(names):
-        if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}/_SUCCESS")):
-            return f"{root}/{name}"
-    return None
-
-
-def publish(df: DataFrame, root: str) -> str:
-    """Write ``df`` as a new version folder; it becomes visible once the write commits."""
-    path = f"{root}/v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
-
-
 # ---------------------------------------------------------------- merge
 
 _INT_COLUMNS = {"matchday", "home_score_fulltime", "away_score_fulltime", "home_score_halftime",
@@ -90,12 +60,11 @@ def merge_versions(stored: DataFrame, checked: DataFrame) -> DataFrame:
             .select("match_id", "v.*"))
 
 
-def merge_matches(spark: SparkSession, stored: DataFrame, checked: DataFrame, target_root: str) -> DataFrame:
-    """Merge, publish a new version of the merged table, and read that version back."""
-    merged = merge_versions(stored, checked)
-    loaded = merged.withColumn("loaded_at", F.col("as_of"))
-    publish(loaded.select(*MATCH_COLUMNS, "source", "as_of"), target_root)
-    return spark.read.parquet(latest_version(spark, target_root))
+def merge_matches(warehouse: Warehouse, stored: DataFrame, checked: DataFrame) -> DataFrame:
+    """Merge, publish the result as the warehouse's match table, and read it back with ``source`` and ``as_of``."""
+    merged = merge_versions(stored, checked).withColumn("loaded_at", F.col("as_of"))
+    warehouse.publish("fact_matches", merged.select(*MATCH_COLUMNS, "source", "as_of"))
+    return warehouse.spark.read.schema(merged.schema).parquet(warehouse.path("fact_matches"))
 
 
 STATE = ["status", "utc_date", "home_score_fulltime", "away_score_fulltime"]

@@ -1,7 +1,8 @@
 """The five-table warehouse on Parquet folders.
 
 A warehouse is a root folder with one sub-folder per table. Tables are
-created only when absent; loads only ever append. ``fact_matches`` is split on
+created only when absent; loads only ever append, and a merge publishes a new
+version that takes the table's place. ``fact_matches`` is split on
 storage by competition and the two snapshot tables by the UTC day of
 ``loaded_at``, so that competition filters and the once-a-day guard prune
 folders instead of scanning the table.
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from leaguehouse.schemas import PARTITION_COLUMNS, TABLE_KEYS, WAREHOUSE_TABLES
+from leaguehouse.sources.versions import latest_version, publish
 
 _MISSING_PATH_CLASSES = ("PATH_NOT_FOUND",)
 
@@ -49,7 +51,14 @@ class Warehouse:
         self.root = root.rstrip("/")
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        """The folder of a table: its newest published version, or the one that loads created."""
+        return latest_version(self.spark, f"{self.root}/{table}-versions") or f"{self.root}/{table}"
+
+    def publish(self, table: str, df: DataFrame) -> None:
+        """Put ``df`` in the place of a whole table; readers see the old table until the write is complete."""
+        parts = PARTITION_COLUMNS.get(table, ())
+        out = _storage_frame(table, df)
+        publish(out.hint("rebalance", *parts) if parts else out, f"{self.root}/{table}-versions", parts)
 
     def exists(self, table: str) -> bool:
         try:

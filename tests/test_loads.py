@@ -11,8 +11,9 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from leaguehouse.plans import etl, repair
+from leaguehouse.plans import etl, repair, upsert
 from leaguehouse.schemas import FEED_RESPONSES
+from leaguehouse.sources import feed as feed_src
 from leaguehouse.sources.warehouse import Warehouse
 from tests.conftest import data_dir
 from tests.test_flatten import response
@@ -231,3 +232,19 @@ def test_repair_appends_only_missing_snapshot_rows(spark, scratch):
     assert [tuple(r)[3:] for r in repair.repair_snapshots(feed, partial).collect()] == [(3, 3, 0)]
     ids = [r.id for r in partial.read("standings_snapshot").collect()]
     assert len(set(ids)) == 3
+
+
+def test_merged_matches_replace_the_stored_table(spark, scratch, feed):
+    wh = Warehouse(spark, f"{scratch}/wh-{uuid.uuid4().hex[:8]}")
+    etl.load_feed(spark, feed, wh)
+    before = {r.match_id: r.status for r in wh.read("fact_matches").collect()}
+    assert before[101] == "SCHEDULED"
+    checked = feed_src.checked(feed_src.distinct_responses(feed))
+    upsert.merge_matches(wh, wh.read("fact_matches"), checked)
+    merged = sorted(wh.read("fact_matches").collect())
+    assert {r.match_id for r in merged} == set(before)
+    assert {r.match_id: r.status for r in merged}[101] == "FINISHED"
+    # Loads go on from the merged table, and a second merge changes nothing.
+    etl.load_feed(spark, feed, wh)
+    upsert.merge_matches(wh, wh.read("fact_matches"), checked)
+    assert sorted(wh.read("fact_matches").collect()) == merged
