@@ -11,10 +11,10 @@ word gets the probability of its spelling, and a text's probability never drops
 All training texts are counted, and counts grow with the corpus:
 
 1. Each task tokenises its texts into blocks: a vocabulary and token numbers.
-2. Vocabularies are summed into one table of distinct words, n-grams into a table of at
-   most ``ORDERS`` x 2^22 cells (contexts of three bytes or more share 2^14 rows, chosen
-   by hash), which is small enough to send to every task.
-3. Each distinct word is scored once; blocks fetch the values of their vocabulary.
+2. Vocabularies are summed into one table of distinct words, and the words' n-grams into a
+   table with a row for each n-gram under its exact context.
+3. Each distinct word is scored once, from the n-grams joined to it; blocks fetch the values
+   of their vocabulary.
 
 Null texts count as empty and have one token, the end. Repeated rows give repeated
 results. With no training text every count is zero and only the spelling's uniform part
@@ -35,10 +35,10 @@ from pyspark.sql import functions as F
 from leaguehouse.session import stored
 
 ORDERS = 5
-CONTEXT_BITS = 14
 BUCKETS = 24
 ROUNDS = 8
 BLOCK_BYTES = 16_000_000
+LIST_BYTES = 4_000_000
 # One in so many training texts is held back to learn the mixture weights.
 DELETED_SHARE = 10
 
@@ -91,104 +91,130 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 # ---------------------------------------------------------------- spelling
 
-def _codes(words: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
-    """For every byte of every word and its closing mark: the word's index, and a cell per order (row x 256 + byte)."""
+def _lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of many distinct words each, with their counts."""
+    kept, size, number = [], 0, TaskContext.get().partitionId() << 32
+
+    def row() -> pa.RecordBatch:
+        word, counted, deleted = (pa.concat_arrays([k.column(c) for k in kept]) for c in ("word", "counted", "deleted"))
+        seen = pc.add(counted, deleted)
+        lists = lambda values: pa.ListArray.from_arrays([0, len(values)], values)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([number]), lists(word), lists(counted), lists(deleted), pa.array([pc.sum(counted).as_py()]),
+             pa.array([pc.sum(seen).as_py()]), pa.array([pc.sum(pc.greater(seen, 0)).as_py()], pa.int64())],
+            names=["list", "words", "counted", "deleted", "all_counted", "all_seen", "distinct"])
+
+    for batch in batches:
+        for at in range(0, batch.num_rows, 1000):
+            kept.append(batch.slice(at, 1000))
+            size += pc.sum(pc.binary_length(kept[-1].column("word"))).as_py()
+            if size >= LIST_BYTES:
+                yield row()
+                kept, size, number = [], 0, number + 1
+    if kept:
+        yield row()
+
+
+def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte of every word and its closing mark: the word's index, and the byte with the exact bytes before it.
+
+    The byte takes the lowest 8 bits, each earlier one the next 9 (0 before the word's first byte), nearest first.
+    So a shorter context is the same number with its high bits cut off.
+    """
     data = [w.encode() + b"\n" for w in words.to_pylist()]
     lengths = np.fromiter(map(len, data), np.int64, len(data))
-    symbols = np.frombuffer(b"".join(data), np.uint8).astype(np.uint64)
+    symbols = np.frombuffer(b"".join(data), np.uint8).astype(np.int64)
     owner = np.repeat(np.arange(len(data)), lengths)
     place = np.arange(len(symbols)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    cells, context = [symbols.astype(np.int64)], np.zeros(len(symbols), np.uint64)
+    grams = symbols.copy()
     for back in range(1, ORDERS):
-        earlier = np.zeros(len(symbols), np.uint64)
-        earlier[back:] = symbols[:-back] + np.uint64(1)
-        earlier[place < back] = 0  # before the word's first byte
-        context = context | earlier << np.uint64(9 * (back - 1))
-        rows = context if back == 1 else (context * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - CONTEXT_BITS)
-        cells.append((rows << np.uint64(8) | symbols).astype(np.int64))
-    return owner, cells
+        earlier = np.zeros(len(symbols), np.int64)
+        earlier[back:] = symbols[:-back] + 1
+        earlier[place < back] = 0
+        grams |= earlier << _bits(back - 1)
+    return owner, grams
 
 
-def _ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Summed n-gram cells of the words in each batch."""
+def _bits(order: int) -> int:
+    """Bits of a byte with ``order`` bytes of context."""
+    return 8 + 9 * order
+
+
+def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct n-grams of each list of words, with their summed counts."""
     for batch in batches:
-        owner, cells = _codes(batch.column("word"))
-        counted, deleted = (batch.column(c).to_numpy().astype(np.float64)[owner] for c in ("counted", "deleted"))
-        for order, cell in enumerate(cells):
-            unique, at = np.unique(cell, return_inverse=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(unique), order, np.int32)), pa.array(unique),
-                 pa.array(np.bincount(at, counted, len(unique)).astype(np.int64)),
-                 pa.array(np.bincount(at, deleted, len(unique)).astype(np.int64))],
-                names=["order", "cell", "counted", "deleted"])
-
-
-class Spelling:
-    """Mixed n-gram estimates of the bytes of a word."""
-
-    def __init__(self, cells: list[tuple[np.ndarray, np.ndarray]], weights: np.ndarray):
-        self.weights, self.counts, self.totals = weights, [], []
-        for order, (cell, count) in enumerate(cells):
-            rows = (1, 1 << 9)[order] if order < 2 else 1 << CONTEXT_BITS
-            self.counts.append(np.bincount(cell, count, rows << 8).astype(np.float32))
-            self.totals.append(np.bincount(cell >> 8, count, rows))
-
-    def estimates(self, cells: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """Per order and byte: the maximum-likelihood estimate and the bucket of its context's frequency."""
-        ml, bucket = np.zeros((ORDERS, len(cells[0]))), np.zeros((ORDERS, len(cells[0])), np.int64)
-        for order, cell in enumerate(cells):
-            total = self.totals[order][cell >> 8]
-            ml[order] = self.counts[order][cell] / np.maximum(total, 1)
-            bucket[order] = np.minimum(np.ceil(np.log2(total + 1)), BUCKETS - 1)
-        return ml, bucket
-
-    def probabilities(self, words: pa.Array) -> np.ndarray:
-        """Natural logarithm of each word's probability by its spelling."""
-        owner, cells = _codes(words)
-        ml, bucket = self.estimates(cells)
-        p = np.full(len(owner), 1 / 256)
-        for order in range(ORDERS):
-            weight = self.weights[order][bucket[order]]
-            p = weight * ml[order] + (1 - weight) * p
-        return np.bincount(owner, np.log(p), len(words))
-
-    def responsibilities(self, words: pa.Array, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per order and bucket: expected uses of that order's estimate, and of it or any shorter one."""
-        owner, cells = _codes(words)
-        ml, bucket = self.estimates(cells)
-        below = [np.full(len(owner), 1 / 256)]
-        for order in range(ORDERS):
-            weight = self.weights[order][bucket[order]]
-            below.append(weight * ml[order] + (1 - weight) * below[-1])
-        used, reached = np.zeros((ORDERS, BUCKETS)), np.zeros((ORDERS, BUCKETS))
-        reach = times[owner].astype(float)  # expected times that the mixture comes down to this order
-        for order in reversed(range(ORDERS)):
-            share = self.weights[order][bucket[order]] * ml[order] / below[order + 1]
-            used[order] = np.bincount(bucket[order], reach * share, BUCKETS)
-            reached[order] = np.bincount(bucket[order], reach, BUCKETS)
-            reach = reach * (1 - share)
-        return used, reached
-
-
-def _start_weights() -> np.ndarray:
-    weights = np.full((ORDERS, BUCKETS), 0.5)
-    weights[:, 0] = 0  # a context never seen has no estimate
-    return weights
+        for at in range(batch.num_rows):
+            number, words, *counts = (batch.column(c).slice(at, 1) for c in ("list", "words", "counted", "deleted"))
+            owner, grams = _grams(words.flatten())
+            unique, place = np.unique(grams, return_inverse=True)
+            sums = [np.bincount(place, c.flatten().to_numpy()[owner], len(unique)).astype(np.int64) for c in counts]
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(unique), number[0].as_py())), pa.array(unique), *map(pa.array, sums)],
+                                             names=["list", "gram", "counted", "deleted"])
+
 
+def _estimates(grams: np.ndarray, counts: np.ndarray, short: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per order and n-gram: the maximum-likelihood estimate and the bucket of its context's frequency.
 
-def _learn(words: DataFrame, cells: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """Mixture weights by expectation maximisation; each round is one pass over the held-back words."""
-    context, weights = words.sparkSession.sparkContext, _start_weights()
-    held, table = words.where("deleted > 0").select("word", "deleted"), context.broadcast(cells)
+    ``grams`` holds every n-gram of its contexts of two bytes; ``short`` has the counts of all contexts of one byte.
+    """
+    ml, bucket = np.zeros((ORDERS, len(grams))), np.zeros((ORDERS, len(grams)), np.int64)
+    for order in range(ORDERS):
+        cell = grams & (1 << _bits(order)) - 1
+        if order == 0:
+            count, total = short.sum(axis=0)[cell], short.sum()
+        elif order == 1:
+            count, total = short[cell >> 8, cell & 255], short.sum(axis=1)[cell >> 8]
+        else:
+            count, total = (np.bincount(at, counts)[at] for at in (np.unique(key, return_inverse=True)[1] for key in (cell, cell >> 8)))
+        ml[order] = count / np.maximum(total, 1)
+        bucket[order] = np.minimum(np.ceil(np.log2(total + 1)), BUCKETS - 1)
+    return ml, bucket
+
+
+def _mixtures(ml: np.ndarray, bucket: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
+    """Probabilities from the even distribution up to the longest context."""
+    mixed = [np.full(ml.shape[1], 1 / 256)]
+    for order in range(ORDERS):
+        weight = weights[order][bucket[order]]
+        mixed.append(weight * ml[order] + (1 - weight) * mixed[-1])
+    return mixed
+
+
+def _whole(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
+    """The columns of a task's rows as arrays."""
+    kept = list(batches)
+    return tuple(np.concatenate([np.zeros(0, np.int64), *(k.column(c).to_numpy() for k in kept)]) for c in range(3))
+
+
+def _learn(grams: DataFrame, short: np.ndarray) -> np.ndarray:
+    """Mixture weights by expectation maximisation; each round is one pass over the held-back n-grams."""
+
+    def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gram, counted, deleted = _whole(batches)
+        ml, bucket = _estimates(gram, counted, short)
+        held = np.flatnonzero(deleted)
+        for part in np.split(held, range(100_000, len(held), 100_000)):
+            yield pa.RecordBatch.from_arrays([pa.array([x], pa.binary()) for x in (
+                deleted[part].tobytes(), ml[:, part].tobytes(), bucket[:, part].astype(np.uint8).tobytes())], names=["times", "ml", "bucket"])
+
+    held = stored(grams.mapInArrow(estimate, "times binary, ml binary, bucket binary"), "held-back")
+    weights = np.full((ORDERS, BUCKETS), 0.5)
+    weights[:, 0] = 0  # a context never seen has no estimate
     for _ in range(ROUNDS):
         current = weights
 
         def expect(batches: Iterator[pa.RecordBatch], current: np.ndarray = current) -> Iterator[pa.RecordBatch]:
-            model, sums = Spelling(table.value, current), np.zeros((2, ORDERS * BUCKETS))
-            for batch in batches:
-                used, reached = model.responsibilities(batch.column(0), batch.column(1).to_numpy())
-                sums += np.stack([used.ravel(), reached.ravel()])
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(ORDERS * BUCKETS)), pa.array(sums[0]), pa.array(sums[1])],
+            used, reached = np.zeros((ORDERS, BUCKETS)), np.zeros((ORDERS, BUCKETS))
+            for row in (r for batch in batches for r in batch.to_pylist()):
+                reach = np.frombuffer(row["times"], np.int64).astype(float)  # expected times that the mixture comes down to this order
+                ml, bucket = (np.frombuffer(row[c], t).reshape(ORDERS, -1) for c, t in (("ml", float), ("bucket", np.uint8)))
+                mixed = _mixtures(ml, bucket, current)
+                for order in reversed(range(ORDERS)):
+                    share = current[order][bucket[order]] * ml[order] / mixed[order + 1]
+                    used[order] += np.bincount(bucket[order], reach * share, BUCKETS)
+                    reached[order] += np.bincount(bucket[order], reach, BUCKETS)
+                    reach = reach * (1 - share)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(ORDERS * BUCKETS)), pa.array(used.ravel()), pa.array(reached.ravel())],
                                              names=["cell", "used", "reached"])
 
         rows = held.mapInArrow(expect, "cell bigint, used double, reached double").groupBy("cell").agg(F.sum("used"), F.sum("reached")).collect()
@@ -201,25 +227,47 @@ def _learn(words: DataFrame, cells: list[tuple[np.ndarray, np.ndarray]]) -> np.n
     return weights
 
 
-def _word_share(words: DataFrame, spelling: tuple, counted: int) -> float:
+def _spelled(lists: DataFrame) -> DataFrame:
+    """Every distinct word with its counts and the natural logarithms of its spelling's probability.
+
+    ``learned`` comes from the counted texts alone, ``spelled`` from the held-back ones too.
+    """
+    asked = lists.select("list", "words", "counted", "deleted").mapInArrow(_asked, "list bigint, gram bigint, counted bigint, deleted bigint")
+    table = stored(asked.groupBy("gram").agg(F.sum("counted").alias("counted"), F.sum("deleted").alias("deleted")), "ngrams")
+    low = lambda order: F.col("gram").bitwiseAND(F.lit((1 << _bits(order)) - 1))
+    short = np.zeros((2, 257, 256))  # a byte's count after each byte: of the counted texts, of all
+    for cell, counted, deleted in table.groupBy(low(1)).agg(F.sum("counted"), F.sum("deleted")).collect():
+        short[:, cell >> 8, cell & 255] = counted, counted + deleted
+    grams = table.repartition(F.shiftright(low(2), 8))  # contexts of two bytes stay whole
+    weights = _learn(grams, short[0])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gram, counted, deleted = _whole(batches)
+        p = [np.log(_mixtures(*_estimates(gram, n, s), weights)[-1]) for n, s in ((counted, short[0]), (counted + deleted, short[1]))]
+        yield pa.RecordBatch.from_arrays([pa.array(gram), *map(pa.array, p)], names=["gram", "learned", "spelled"])
+
+    def words(lists: pa.Table, found: pa.Table) -> pa.Table:
+        word, counted, deleted = (lists.column(c).combine_chunks().flatten() for c in ("words", "counted", "deleted"))
+        owner, grams = _grams(word)
+        known = found.column("gram").to_numpy()
+        order = np.argsort(known)
+        at = order[np.searchsorted(known, grams, sorter=order)]
+        return pa.table({"word": word, "counted": counted, "deleted": deleted} | {
+            c: pa.array(np.bincount(owner, found.column(c).to_numpy()[at], len(word))) for c in ("learned", "spelled")})
+
+    values = asked.select("list", "gram").join(grams.mapInArrow(score, "gram bigint, learned double, spelled double"), "gram")
+    return stored(lists.select("list", "words", "counted", "deleted").groupBy("list").cogroup(values.groupBy("list")).applyInArrow(
+        words, "word string, counted bigint, deleted bigint, learned double, spelled double"), "words")
+
+
+def _word_share(words: DataFrame, counted: int) -> float:
     """Weight of a token's own relative frequency against its spelling, learned on the held-back tokens.
 
     Only the ratio of the two estimates matters, so the tokens are first counted by ratio, in steps of 2 %.
     """
-    table = words.sparkSession.sparkContext.broadcast(spelling)
-
-    def ratios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Spelling(*table.value)
-        for batch in batches:
-            with np.errstate(divide="ignore"):
-                ratio = np.log(batch.column(1).to_numpy() / max(counted, 1)) - model.probabilities(batch.column(0))
-            step = np.where(np.isfinite(ratio), np.round(np.clip(ratio, -200, 200) * 50), -99_999).astype(np.int64)
-            unique, at = np.unique(step, return_inverse=True)
-            yield pa.RecordBatch.from_arrays([pa.array(unique), pa.array(np.bincount(at, batch.column(2).to_numpy(), len(unique)))],
-                                             names=["step", "n"])
-
-    rows = (words.where("deleted > 0").select("word", "counted", "deleted").mapInArrow(ratios, "step bigint, n double")
-            .groupBy("step").agg(F.sum("n")).collect())
+    ratio = F.log(F.col("counted") / max(counted, 1)) - F.col("learned")
+    step = F.when(F.col("counted") > 0, F.round(F.greatest(F.lit(-200), F.least(F.lit(200), ratio)) * 50)).otherwise(-99_999)
+    rows = words.where("deleted > 0").groupBy(step.cast("bigint")).agg(F.sum("deleted")).collect()
     if not rows:
         return 0.5
     step, n = np.array(rows, float).T
@@ -237,7 +285,6 @@ def language_model_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     Columns: ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (token
     frequencies with half a count added to each, unseen ones included) and ``score`` (the interpolated model).
     """
-    context = docs.sparkSession.sparkContext
     id_type = docs.schema["doc_id"].dataType.simpleString()
     deleted = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(DELETED_SHARE)) == 0  # copies of a text stay together
     role = F.when(held_out, 0).when(deleted, 2).otherwise(1).cast("int")
@@ -246,35 +293,21 @@ def language_model_scores(docs: DataFrame, held_out: Column) -> DataFrame:
                  "words array<string>, counted array<bigint>, deleted array<bigint>"), "token-blocks")
     listed = blocks.select("block", F.posexplode(F.arrays_zip("words", "counted", "deleted")).alias("at", "w")).select(
         "block", "at", F.col("w.words").alias("word"), F.col("w.counted").alias("counted"), F.col("w.deleted").alias("deleted"))
-    words = stored(listed.groupBy("word").agg(F.sum("counted").alias("counted"), F.sum("deleted").alias("deleted")), "words")
-    counted, total, distinct = words.agg(F.coalesce(F.sum("counted"), F.lit(0)), F.coalesce(F.sum(F.col("counted") + F.col("deleted")), F.lit(0)),
-                                         F.count_if(F.col("counted") + F.col("deleted") > 0)).first()
-
-    grams = (words.where("counted + deleted > 0").mapInArrow(_ngrams, "order int, cell bigint, counted bigint, deleted bigint")
-             .groupBy("order", "cell").agg(F.sum("counted").alias("counted"), F.sum("deleted").alias("deleted")).toArrow())
-    order, cell, *counts = (grams.column(c).to_numpy() for c in ("order", "cell", "counted", "deleted"))
-    by_order = lambda n: [(cell[order == k], n[order == k]) for k in range(ORDERS)]
-    estimates = by_order(counts[0])
-    weights = _learn(words, estimates)
-    share = _word_share(words, (estimates, weights), counted)
-    final = context.broadcast((by_order(counts[0] + counts[1]), weights))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Spelling(*final.value)
-        for batch in batches:
-            n = batch.column(1).to_numpy()
-            spelled = np.log1p(-share) + model.probabilities(batch.column(0))
-            with np.errstate(divide="ignore"):
-                p = np.logaddexp(spelled, np.log(share * n / max(total, 1))) / np.log(10)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(p)], names=["word", "n", "p"])
-
-    scored = words.select("word", (F.col("counted") + F.col("deleted")).alias("n")).mapInArrow(score, "word string, n bigint, p double")
-    values = listed.select("block", "at", "word").join(scored, "word").select(F.col("block").alias("of"), "at", "n", "p")
+    lists = stored(listed.groupBy("word").agg(F.sum("counted").alias("counted"), F.sum("deleted").alias("deleted")).mapInArrow(
+        _lists, "list bigint, words array<string>, counted array<bigint>, deleted array<bigint>, all_counted bigint, all_seen bigint, distinct bigint"),
+        "word-lists")
+    counted, total, distinct = lists.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("all_counted", "all_seen", "distinct"))).first()
+    words = _spelled(lists)
+    share = _word_share(words, counted)
+    values = listed.select("block", "at", "word").join(words, "word").select(
+        F.col("block").alias("of"), "at", (F.col("counted") + F.col("deleted")).alias("n"), F.col("spelled").alias("p"))
 
     def sums(block: pa.Table, found: pa.Table) -> pa.Table:
         n, p = np.zeros(found.num_rows, np.int64), np.zeros(found.num_rows)
         at = found.column("at").to_numpy()
         n[at], p[at] = found.column("n").to_numpy(), found.column("p").to_numpy()
+        with np.errstate(divide="ignore"):
+            p = np.logaddexp(np.log1p(-share) + p, np.log(share * n / max(total, 1))) / np.log(10)
         base = np.log10((n + 0.5) / (total + 0.5 * (distinct + 1)))
         row = block.combine_chunks()
         ids, lengths = (row.column(c).combine_chunks().flatten() for c in ("doc_ids", "lengths"))

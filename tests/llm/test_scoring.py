@@ -111,3 +111,20 @@ def test_base_scores_match_brute_force_and_the_model_is_a_distribution(spark):
     assert all(math.isclose(r[4], e[4], rel_tol=1e-9) and -math.inf < r[5] < 0 for r, e in zip(found, expected))
     assert lm.language_model_scores(docs.limit(0), held_out).count() == 0
     assert lm.language_model_scores(docs.limit(5), F.lit(True)).count() == 5
+
+
+def test_ngrams_are_counted_under_their_exact_context(spark):
+    chance = random.Random(7)
+    words = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyzäöüßéè", k=chance.randint(1, 9))) for _ in range(20_000)]
+    counts = [(w, chance.randint(0, 5), chance.randint(0, 2)) for w in dict.fromkeys(words)]
+    lists = spark.createDataFrame(counts, "word string, counted bigint, deleted bigint").mapInArrow(
+        lm._lists, "list bigint, words array<string>, counted array<bigint>, deleted array<bigint>, all_counted bigint, all_seen bigint, distinct bigint")
+    found = lists.select("list", "words", "counted", "deleted").mapInArrow(lm._asked, "list bigint, gram bigint, counted bigint, deleted bigint")
+    expected = collections.Counter()
+    for word, counted, _ in counts:
+        data = [None] * 4 + list(word.encode()) + [10]
+        for end in range(5, len(data) + 1):
+            expected[tuple(data[end - 5:end])] += counted
+    assert len(expected) > 1 << 14
+    rows = found.groupBy("gram").agg(F.sum("counted")).collect()
+    assert sorted(n for _, n in rows) == sorted(expected.values())
