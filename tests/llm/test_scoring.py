@@ -128,3 +128,17 @@ def test_ngrams_are_counted_under_their_exact_context(spark):
     assert len(expected) > 1 << 14
     rows = found.groupBy("gram").agg(F.sum("counted")).collect()
     assert sorted(n for _, n in rows) == sorted(expected.values())
+
+
+def test_the_order_of_words_counts(spark):
+    chance = random.Random(5)
+    nouns, verbs = ["cat", "dog", "owl", "fox"], ["sees", "hears", "likes"]
+    sentence = lambda: ["the", chance.choice(nouns), chance.choice(verbs), "a", chance.choice(nouns)]
+    texts = [" ".join(w for _ in range(chance.randint(1, 4)) for w in sentence()) for _ in range(500)]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(1000, "the cat sees a dog"), (1001, "dog a sees cat the")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    by_id = {r.doc_id: r for r in lm.language_model_scores(docs, F.col("doc_id") >= 1000).collect()}
+    assert math.isclose(by_id[1000].base_score, by_id[1001].base_score)
+    assert by_id[1000].score > by_id[1001].score + 3
+    # The best that can be told: two of four nouns and one of three verbs.
+    assert -3.5 < by_id[1000].score < math.log10(1 / 48)
