@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaguehouse.llm import copies, language, leaks, lm, near_copies, pieces, toxicity, urls, warc
+from leaguehouse.llm import copies, language, leaks, licenses, lm, near_copies, pieces, toxicity, urls, warc
 from leaguehouse.llm.common import in_fold
 from leaguehouse.session import fresh_subdir
 
@@ -93,3 +93,13 @@ def score_language_model(spark: SparkSession, tables: str) -> DataFrame:
     held_out = in_fold(F.col("doc_id"), 5)
     scores = lm.language_model_scores(_table(spark, tables, "documents"), held_out)
     return scores.withColumn("held_out", held_out)
+
+
+def find_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """Licenses named or quoted in every document, and every place of the three commonest names."""
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    base, sure = F.col("phrases.label"), F.array_max(F.concat(F.array(F.lit(0.0)), F.col("licenses.confidence")))
+    return licenses.scan_licenses(_table(spark, tables, "documents")).select(
+        "doc_id", "n_words", F.size("phrases").cast("bigint").alias("n_base"),
+        F.array_min("phrases.start").cast("bigint").alias("first_word"), F.array_max("phrases.start").cast("bigint").alias("last_word"),
+        joined(base).alias("base_labels"), joined(F.concat(base, F.col("licenses.label"))).alias("labels"), sure.alias("score"))
