@@ -41,7 +41,7 @@ class Rule:
     @property
     def keyword(self) -> str:
         """The plain word that the pattern begins with; empty if there is none."""
-        found = re.match(r"[a-z0-9]+(?=$| |\()", self.pattern)
+        found = re.match(r"[a-z0-9]+(?=$|\(| [^?])", self.pattern)
         return found[0] if found else ""
 
 
