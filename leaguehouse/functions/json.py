@@ -39,11 +39,13 @@ def text(v: Column, path: str, default: str | None = "") -> Column:
     return F.when(absent(v, path), F.lit(default)).otherwise(value(v, path, "string"))
 
 
-def number(v: Column, path: str, default: int | None = None, dtype: str = "bigint") -> Column:
-    """Integer leaf parsed as 64-bit so that range checks can see overflow."""
-    if default is None:
-        return value(v, path, dtype)
-    return F.when(absent(v, path), F.lit(default).cast(dtype)).otherwise(value(v, path, dtype))
+def number(v: Column, path: str, default: int | None = None, limited: bool = False) -> Column:
+    """Integer leaf as 64 bits. A longer one is NULL or, if ``limited``, the nearest 64-bit limit, for range checks to see."""
+    found = value(v, path, "bigint")
+    if limited:
+        long = value(v, path, "double")
+        found = F.coalesce(found, F.when(F.abs(long) >= 2.0 ** 63, F.floor(long)))
+    return found if default is None else F.when(absent(v, path), F.lit(default).cast("bigint")).otherwise(found)
 
 
 def elements(v: Column, path: str = "$") -> Column:

@@ -7,8 +7,8 @@ and one response is one row until it is exploded.
 
 Every flattener has two shapes:
 
-* ``*_rows`` - the internal shape: integers as 64-bit (so range checks can see
-  overflow; ``integers`` names a wider type), plus ``run_started_at``, ``request_seq``, ``competition_code`` and
+* ``*_rows`` - the internal shape: integers as 64-bit, so that range checks can see
+  overflow (longer ones too, if ``limited``: see ``functions.json.number``), plus ``run_started_at``, ``request_seq``, ``competition_code`` and
   ``pos`` (list position) for ordering and status joins;
 * ``flatten_*`` - the public shape with the warehouse's column types.
 """
@@ -43,17 +43,17 @@ def _int(c: Column) -> Column:
 
 # ---------------------------------------------------------------- teams
 
-def team_rows(checked: DataFrame, integers: str = "bigint") -> DataFrame:
+def team_rows(checked: DataFrame, limited: bool = False) -> DataFrame:
     e = F.col("e")
     name_missing = F.raise_error(F.lit("a listed team has no name"))
     return _explode(_ok(checked, "teams")).select(
         *ORIGIN,
-        number(e, "id", dtype=integers).alias("team_id"),
+        number(e, "id", limited=limited).alias("team_id"),
         F.when(node(e, "name").isNull(), name_missing).otherwise(value(e, "name", "string")).alias("team_name"),
         text(e, "shortName").alias("short_name"),
         text(e, "tla").alias("tla"),
         text(e, "area.name").alias("country"),
-        number(e, "founded", dtype=integers).alias("founded"),
+        number(e, "founded", limited=limited).alias("founded"),
         text(e, "venue").alias("stadium"),
         text(e, "clubColors").alias("club_colors"),
         text(e, "website").alias("website"),
@@ -84,32 +84,32 @@ def kickoff(utc_date: Column) -> Column:
     )
 
 
-def match_rows(checked: DataFrame, carry: tuple[str, ...] = (), integers: str = "bigint") -> DataFrame:
+def match_rows(checked: DataFrame, carry: tuple[str, ...] = (), limited: bool = False) -> DataFrame:
     """Internal match rows; ``carry`` names extra response columns to keep (e.g. fetched_at)."""
     e = F.col("e")
     comp = F.col("doc.competition")
     refs = elements(e, "referees")
     referee_names = F.transform(refs, lambda r: F.coalesce(value(r, "name", "string"), F.lit("")))
-    listed = _explode(_ok(checked, "matches"), *carry, number(comp, "id", dtype=integers).alias("competition_id"),
+    listed = _explode(_ok(checked, "matches"), *carry, number(comp, "id", limited=limited).alias("competition_id"),
                       text(comp, "name").alias("competition_name"))
     base = listed.select(
         *ORIGIN, *carry,
-        number(e, "id", dtype=integers).alias("match_id"),
+        number(e, "id", limited=limited).alias("match_id"),
         "competition_id",
         "competition_name",
-        number(e, "season.id", dtype=integers).alias("season_id"),
-        number(e, "matchday", dtype=integers).alias("matchday"),
+        number(e, "season.id", limited=limited).alias("season_id"),
+        number(e, "matchday", limited=limited).alias("matchday"),
         text(e, "stage").alias("stage"),
         text(e, "utcDate", None).alias("utc_date"),
         text(e, "status", None).alias("status"),
-        number(e, "homeTeam.id", dtype=integers).alias("home_team_id"),
+        number(e, "homeTeam.id", limited=limited).alias("home_team_id"),
         text(e, "homeTeam.name").alias("home_team_name"),
-        number(e, "awayTeam.id", dtype=integers).alias("away_team_id"),
+        number(e, "awayTeam.id", limited=limited).alias("away_team_id"),
         text(e, "awayTeam.name").alias("away_team_name"),
-        number(e, "score.fullTime.home", dtype=integers).alias("home_score_fulltime"),
-        number(e, "score.fullTime.away", dtype=integers).alias("away_score_fulltime"),
-        number(e, "score.halfTime.home", dtype=integers).alias("home_score_halftime"),
-        number(e, "score.halfTime.away", dtype=integers).alias("away_score_halftime"),
+        number(e, "score.fullTime.home", limited=limited).alias("home_score_fulltime"),
+        number(e, "score.fullTime.away", limited=limited).alias("away_score_fulltime"),
+        number(e, "score.halfTime.home", limited=limited).alias("home_score_halftime"),
+        number(e, "score.halfTime.away", limited=limited).alias("away_score_halftime"),
         text(e, "score.winner", None).alias("winner"),
         text(e, "score.duration", "REGULAR").alias("duration"),
         F.coalesce(F.array_join(referee_names, ", "), F.lit("")).alias("referees"),
@@ -146,13 +146,13 @@ def flatten_matches(checked: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- standings
 
-def standing_rows(checked: DataFrame, integers: str = "bigint") -> DataFrame:
+def standing_rows(checked: DataFrame, limited: bool = False) -> DataFrame:
     comp, season = F.col("doc.competition"), F.col("doc.season")
     groups = _ok(checked, "standings").select(
         *ORIGIN[:4],
-        number(comp, "id", 0, dtype=integers).alias("competition_id"),
+        number(comp, "id", 0, limited=limited).alias("competition_id"),
         text(comp, "name").alias("competition_name"),
-        number(season, "id", 0, dtype=integers).alias("season_id"),
+        number(season, "id", 0, limited=limited).alias("season_id"),
         text(season, "startDate").alias("season_start"),
         text(season, "endDate").alias("season_end"),
         F.posexplode(F.col("items")).alias("group_pos", "g"),
@@ -174,9 +174,9 @@ def standing_rows(checked: DataFrame, integers: str = "bigint") -> DataFrame:
         F.struct("group_pos", "entry_pos").alias("pos"),
         "competition_id", "competition_name", "season_id", "season_start", "season_end",
         "standing_type",
-        number(t, "team.id", 0, dtype=integers).alias("team_id"),
+        number(t, "team.id", 0, limited=limited).alias("team_id"),
         text(t, "team.name").alias("team_name"),
-        *[number(t, src, 0, dtype=integers).alias(dst) for dst, src in stats],
+        *[number(t, src, 0, limited=limited).alias(dst) for dst, src in stats],
         F.coalesce(value(t, "form", "string"), F.lit("")).alias("form"),
         F.col("run_started_at").alias("loaded_at"),
     )
@@ -207,25 +207,25 @@ def flatten_standings(checked: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- scorers
 
-def scorer_rows(checked: DataFrame, integers: str = "bigint") -> DataFrame:
+def scorer_rows(checked: DataFrame, limited: bool = False) -> DataFrame:
     e = F.col("e")
     comp, season = F.col("doc.competition"), F.col("doc.season")
-    listed = _explode(_ok(checked, "scorers"), number(comp, "id", dtype=integers).alias("competition_id"),
-                      text(comp, "name").alias("competition_name"), number(season, "id", dtype=integers).alias("season_id"))
+    listed = _explode(_ok(checked, "scorers"), number(comp, "id", limited=limited).alias("competition_id"),
+                      text(comp, "name").alias("competition_name"), number(season, "id", limited=limited).alias("season_id"))
     return listed.select(
         *ORIGIN,
         "competition_id",
         "competition_name",
         "season_id",
-        number(e, "player.id", dtype=integers).alias("player_id"),
+        number(e, "player.id", limited=limited).alias("player_id"),
         text(e, "player.name").alias("player_name"),
         text(e, "player.nationality").alias("nationality"),
-        number(e, "team.id", dtype=integers).alias("team_id"),
+        number(e, "team.id", limited=limited).alias("team_id"),
         text(e, "team.name").alias("team_name"),
-        number(e, "goals", dtype=integers).alias("goals"),
-        number(e, "assists", dtype=integers).alias("assists"),
-        number(e, "penalties", dtype=integers).alias("penalties"),
-        number(e, "playedMatches", dtype=integers).alias("played_matches"),
+        number(e, "goals", limited=limited).alias("goals"),
+        number(e, "assists", limited=limited).alias("assists"),
+        number(e, "penalties", limited=limited).alias("penalties"),
+        number(e, "playedMatches", limited=limited).alias("played_matches"),
         F.col("run_started_at").alias("loaded_at"),
     )
 

@@ -73,14 +73,14 @@ def first_versions(rows: DataFrame, key: str, columns: list[str], stored_keys: D
 
 
 def new_teams(loaded: DataFrame, stored_keys: DataFrame) -> DataFrame:
-    rows = quality.clean_rows(flatten.team_rows(loaded), "teams")
+    rows = quality.clean_rows(flatten.team_rows(loaded, limited=True), "teams")
     cols = flatten.TEAM_COLUMNS
     return flatten.team_output(first_versions(rows, "team_id", cols, stored_keys), with_response=False)
 
 
 def new_matches(loaded: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """New matches, with the competition code that they were requested by."""
-    rows = quality.clean_rows(flatten.match_rows(loaded), "matches")
+    rows = quality.clean_rows(flatten.match_rows(loaded, limited=True), "matches")
     cols = ["competition_code", *flatten.MATCH_COLUMNS]
     return flatten.match_output(first_versions(rows, "match_id", cols, stored_keys), with_response=False,
                                 keep=("competition_code",))
@@ -193,7 +193,7 @@ def assign_ids(rows: DataFrame, base_id: int, run_col: str = "run_started_at",
     w = Window.partitionBy(run_col, "_bucket").orderBy(*order)
     numbered = keyed.withColumn("_rn", F.row_number().over(w))
     return (
-        numbered.join(F.broadcast(offsets), [run_col, "_bucket"])
+        numbered.join(offsets, [run_col, "_bucket"])
         .withColumn("id", F.lit(base_id).cast("bigint") + F.col("_offset") + F.col("_rn"))
         .drop("_bucket", "_offset", "_rn")
     )

@@ -98,7 +98,7 @@ def _violations(resource: str) -> list[Column]:
 
 
 def flag_rows(rows: DataFrame, resource: str) -> DataFrame:
-    """Adds ``violations`` (array of check/column structs) to flattened rows.
+    """Adds ``violations`` (array of check/column structs) to flattened rows, read with ``limited`` integers.
 
     A repeated key is found with a window over (response, key): each key occurs
     a handful of times per response, so no partition grows large.
@@ -127,11 +127,11 @@ def constraint_checks(checked: DataFrame) -> DataFrame:
 
     Text and range violations are counted per row; repeated keys come from a
     (response, key) aggregate, which combines map-side instead of sorting rows.
-    Integers are read with 38 digits, so those beyond 64 bits are reported too.
+    Integers of any length are seen.
     """
     parts = []
     for resource, (rows_of, _key, _table) in FLATTENERS.items():
-        rows = rows_of(checked, integers="decimal(38,0)")
+        rows = rows_of(checked, limited=True)
         checks = F.filter(F.array(*_violations(resource)), lambda x: x.isNotNull())
         parts.append(
             rows.select("response_id", F.explode(checks).alias("v"))

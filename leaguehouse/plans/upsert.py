@@ -31,7 +31,7 @@ _INT_COLUMNS = {"matchday", "home_score_fulltime", "away_score_fulltime", "home_
 
 def _feed_versions(checked: DataFrame) -> DataFrame:
     """Flattened feed matches the warehouse would accept, with their arrival order."""
-    rows = quality.clean_rows(flatten.match_rows(checked), "matches").where(F.col("match_id").isNotNull())
+    rows = quality.clean_rows(flatten.match_rows(checked, limited=True), "matches").where(F.col("match_id").isNotNull())
     typed = [F.col(c).try_cast("int").alias(c) if c in _INT_COLUMNS else F.col(c) for c in MATCH_COLUMNS]
     return rows.select(*typed, F.lit("feed").alias("source"), F.col("run_started_at").alias("as_of"),
                        F.lit(1).alias("_rank"), "request_seq", "pos")

@@ -30,7 +30,7 @@ LIST_KEYS = {
 # leaves remain distinguishable.
 BODY_SCHEMA = (
     "array<struct<competition:variant,season:variant,teams:array<variant>,matches:array<variant>,"
-    "standings:array<variant>,scorers:array<variant>,competitions:array<variant>>>"
+    "standings:array<variant>,scorers:array<variant>,competitions:array<variant>,end_mark:bigint>>"
 )
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -122,26 +122,29 @@ def parse(responses: DataFrame) -> DataFrame:
     ``array<variant>``, NULL when it is not an array) and ``list_state``
     ('array', 'absent', 'null' or 'other'), and drops the raw body.
 
-    A body is parsed as the only element of a list: text behind the object, a
-    second object or an empty body then breaks the list, where a parser that
-    reads one value would stop early and not notice. An object that repeats a
-    key is invalid, since either value might be meant.
+    A body is parsed as the first element of a list whose second and last one holds
+    the body's hash. Text behind the object, a second object, a closing bracket or
+    an empty body keeps the mark from its place, where a parser that reads one value
+    would stop early and not notice. An object that repeats a key is invalid, since
+    either value might be meant.
 
     The declared parse cannot tell an absent list from a null one, nor a
     broken body from a non-object. Only those rare rows - no usable list, or a
     body the declared parse rejects - are parsed a second time, generically,
     to tell them apart.
     """
-    single = F.concat(F.lit("["), F.col("body"), F.lit("]"))
-    docs = F.from_json(single, BODY_SCHEMA, STRICT)
+    mark = F.xxhash64("body")
+    marked = F.concat(F.lit("["), F.col("body"), F.lit(',{"end_mark":'), mark.cast("string"), F.lit("}]"))
+    docs = F.from_json(marked, BODY_SCHEMA, STRICT)
+    whole_doc = (F.size(docs) == 2) & (F.get(docs, F.lit(1))["end_mark"] == mark)
     # The parse is produced by a one-row generator: filters on parsed values
     # (verdicts, ids) cannot be pushed beneath a generator's output, so the
     # optimizer never copies the parse into a filter condition and runs it
     # once per reference.
     parsed = responses.select(*[c for c in responses.columns if c != "body"], "body",
-                              F.inline(F.array(F.struct(F.when(F.size(docs) == 1, F.get(docs, F.lit(0))).alias("doc")))))
-    whole = elements(F.try_parse_json(single))
-    generic = F.when(F.size(whole) == 1, F.get(whole, F.lit(0)))
+                              F.inline(F.array(F.struct(F.when(whole_doc, F.get(docs, F.lit(0))).alias("doc")))))
+    whole = elements(F.try_parse_json(marked))
+    generic = F.when((F.size(whole) == 2) & (value(F.get(whole, F.lit(1)), "end_mark", "bigint") == mark), F.get(whole, F.lit(0)))
     listed = F.coalesce(*[F.when(F.col("resource") == res, F.col(f"doc.{key}")) for res, key in LIST_KEYS.items()])
     clean = F.col("doc").isNotNull() & (listed.isNotNull() | list_key(F.col("resource")).isNull())
     kind = (

@@ -24,28 +24,19 @@ ARRIVAL = ["fetched_at", "response_id", "pos"]
 def batch_rows(batch: DataFrame) -> DataFrame:
     """Accepted match rows of one batch of responses (flattened, checked, with arrival order)."""
     checked = feed_src.checked(feed_src.distinct_responses(batch))
-    rows = quality.clean_rows(flatten.match_rows(checked, carry=("fetched_at",)), "matches")
+    rows = quality.clean_rows(flatten.match_rows(checked, carry=("fetched_at",), limited=True), "matches")
     return rows.where(F.col("match_id").isNotNull())
 
 
 def stored_keys_for(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Stored match ids that can collide with ``rows``.
 
-    The match table is laid out by competition, and match ids are stored in
-    row groups with min/max statistics, so limiting the read to the batch's
-    id range and competitions skips most files instead of scanning every key.
-    Rows without a competition compare against all competitions.
+    Files keep the least and greatest id of each row group, so limiting the read to the
+    batch's id range skips most of them. All competitions are read: a match may be
+    stored under another competition than the one it now arrives with, or under none.
     """
-    bounds = rows.agg(F.min("match_id").alias("lo"), F.max("match_id").alias("hi"),
-                      F.collect_set("competition_id").alias("comps"),
-                      F.count_if(F.col("competition_id").isNull()).alias("no_comp")).collect()[0]
-    keys = warehouse.read("fact_matches").select("competition_id", "match_id")
-    if bounds["lo"] is None:
-        return keys.select("match_id").limit(0)
-    keys = keys.where(F.col("match_id").between(bounds["lo"], bounds["hi"]))
-    if bounds["no_comp"] == 0:
-        keys = keys.where(F.col("competition_id").isin(list(bounds["comps"])))
-    return keys.select("match_id")
+    low, high = rows.agg(F.min("match_id"), F.max("match_id")).first()
+    return warehouse.keys("fact_matches").where(F.col("match_id").between(low, high))
 
 
 def new_matches_in_batch(batch_matches: DataFrame, stored_keys: DataFrame) -> DataFrame:

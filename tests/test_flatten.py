@@ -128,7 +128,8 @@ def test_payload_verdicts(checked):
 
 
 @pytest.mark.parametrize("body", [
-    "", "  ", '{"matches": [{"id": 1}]} trailing', '{"matches": [{"id": 1}]}{"matches": [{"id": 2}]}',
+    "", "  ", '{"matches": [{"id": 1}]}]', '{"matches": [{"id": 1}]}] text', '{"matches": [{"id": 1}]},{"end_mark":0}]',
+    '{"matches": [{"id": 1}]},', '{"matches": [{"id": 1}]} trailing', '{"matches": [{"id": 1}]}{"matches": [{"id": 2}]}',
     '{"matches": [{"id": 1}]},{"matches": [{"id": 2}]}', "{'matches': [{'id': 1}]}", '{"matches": [{"id": NaN}]}',
     '{"matches": [{"id": 1, "id": 2}]}'])
 def test_broken_bodies_are_rejected(spark, body):

@@ -11,10 +11,12 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from leaguehouse.operators import quality
 from leaguehouse.plans import etl, repair, upsert
 from leaguehouse.schemas import FEED_RESPONSES
 from leaguehouse.sources import feed as feed_src
 from leaguehouse.sources.warehouse import Warehouse
+from leaguehouse.streaming import ingest
 from tests.conftest import data_dir
 from tests.test_flatten import response
 
@@ -248,3 +250,35 @@ def test_merged_matches_replace_the_stored_table(spark, scratch, feed):
     etl.load_feed(spark, feed, wh)
     upsert.merge_matches(wh, wh.read("fact_matches"), checked)
     assert sorted(wh.read("fact_matches").collect()) == merged
+
+
+def test_rows_that_the_tables_would_reject_are_not_stored(spark, scratch):
+    """Integers of any length count as out of range, in the report as well as in loads and merges."""
+    made = [match(601, "TIMED", matchday=10 ** 19), match(602, "TIMED", matchday=10 ** 45), match(603, "TIMED"),
+            match(-10 ** 30, "TIMED"), match(604, "FINISHED", score=(2 ** 31, 0))]
+    teams = [team(11, "Alder"), team(12, "Birch") | {"founded": 10 ** 25}, team(10 ** 40, "Far")]
+    feed = spark.createDataFrame(competition("DDD", 4, DAY1, 60, teams, made, 3, 1), FEED_RESPONSES)
+    checked = feed_src.checked(feed)
+    found = {(r.check_name, r.column_name): r.violations for r in quality.constraint_checks(checked).collect()}
+    assert found == {("out_of_range", "matchday"): 2, ("out_of_range", "match_id"): 1, ("out_of_range", "home_score_fulltime"): 1,
+                     ("out_of_range", "founded"): 1, ("out_of_range", "team_id"): 1}
+    wh = fresh(spark, scratch)
+    assert [r.match_id for r in upsert.merge_versions(wh.read("fact_matches"), checked).collect()] == [603]
+    # A null key fails a whole competition, so ids beyond 64 bits are left out of the feed to load.
+    feed = spark.createDataFrame(competition("DDD", 4, DAY1, 60, teams[:2], made[:3] + made[4:], 3, 1), FEED_RESPONSES)
+    etl.load_feed(spark, feed, wh)
+    assert [r.match_id for r in wh.read("fact_matches").collect()] == [603]
+    assert [r.team_id for r in wh.read("dim_teams").collect()] == [11]
+
+
+def test_streamed_matches_stored_under_another_competition_are_known(spark, scratch):
+    wh = fresh(spark, scratch)
+    old = spark.createDataFrame(competition("AAA", 1, DAY1, 0, [team(11, "Alder")], [match(701, "TIMED"), match(702, "TIMED")], 3, 1), FEED_RESPONSES)
+    etl.load_feed(spark, old, wh)
+    stored = wh.read("fact_matches").withColumn("competition_id", F.when(F.col("match_id") == 701, F.lit(9)))
+    wh.publish("fact_matches", stored)
+    landing = f"{scratch}/landing-{uuid.uuid4().hex[:8]}"
+    spark.createDataFrame(competition("AAA", 1, DAY2, 0, [team(11, "Alder")], [match(i, "FINISHED", score=(1, 0)) for i in (701, 702, 703)], 3, 1),
+                          FEED_RESPONSES).write.parquet(landing)
+    ingest.start_ingest(spark, landing, wh, f"{landing}-checkpoint").awaitTermination()
+    assert sorted((r.match_id, r.status) for r in wh.read("fact_matches").collect()) == [(701, "TIMED"), (702, "TIMED"), (703, "FINISHED")]
