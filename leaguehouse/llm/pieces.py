@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import heapq
+import math
 import re
 from collections.abc import Iterator
 
@@ -33,8 +34,11 @@ _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+$")
 _LETTER = "A-Za-z\u00c0-\u024f"
 _SHORT_WORDS = re.compile(f"{SPACE}*[^{SPACE}\n{_LETTER}]*[{_LETTER}]+|{SPACE}*[^{SPACE}\n{_LETTER}]+|\n+|{SPACE}+")
 _LETTER_THEN_SIGN = re.compile(f"[{_LETTER}][^{_LETTER}]|\n")
-# Words remembered between batches by one Python worker, so that its memory stays bounded.
+# Words remembered between batches by one Python worker, so that its memory stays bounded. Half of them are
+# those seen last; the other half is dropped when that half is full.
 REMEMBERED_WORDS = 250_000
+# Up to this many characters an agenda in a plain list is faster than a heap.
+SHORT = 48
 
 
 class PieceCodec:
@@ -55,9 +59,33 @@ class PieceCodec:
         self.bytes_of = {i: piece.replace(SPACE, " ").encode() for piece, i in self.ids.items()}
         self.bytes_of |= {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
         self.words: dict[str, tuple[int, ...]] = {}
+        self.older_words: dict[str, tuple[int, ...]] = {}
 
     def merge(self, word: str) -> tuple[int, ...]:
         """Piece ids of one word, spaces written as the vocabulary writes them."""
+        out: list[int] = []
+        for symbol in self._merge_short(word) if len(word) <= SHORT else self._merge_long(word):
+            piece = self.ids.get(symbol)
+            out.extend((piece,) if piece is not None else (self.byte_ids[b] for b in symbol.encode()))
+        return tuple(out)
+
+    def _merge_short(self, word: str) -> list[str]:
+        """The agenda is a list with the rank of each symbol and the next: the least one is taken, leftmost on ties."""
+        rank_of, none = self.rank.get, math.inf
+        symbols = list(word)
+        agenda = [rank_of(pair, none) for pair in map(str.__add__, symbols, symbols[1:])]
+        while agenda and (best := min(agenda)) != none:
+            left = agenda.index(best)
+            symbols[left] = pair = symbols[left] + symbols.pop(left + 1)
+            del agenda[left]
+            if left:
+                agenda[left - 1] = rank_of(symbols[left - 1] + pair, none)
+            if left < len(agenda):
+                agenda[left] = rank_of(pair + symbols[left + 1], none)
+        return symbols
+
+    def _merge_long(self, word: str) -> Iterator[str]:
+        """The agenda is a heap of ranks, places and pairs."""
         rank_of, push = self.rank.get, heapq.heappush
         symbols: list[str] = list(word)
         end = len(symbols)
@@ -84,26 +112,24 @@ class PieceCodec:
                 new = symbols[previous] + pair
                 if (rank := rank_of(new)) is not None:
                     push(agenda, (rank, previous, new))
-        out: list[int] = []
-        for symbol in filter(None, symbols):
-            piece = self.ids.get(symbol)
-            out.extend((piece,) if piece is not None else (self.byte_ids[b] for b in symbol.encode()))
-        return tuple(out)
+        return filter(None, symbols)
+
+    def _recall(self, word: str) -> tuple[int, ...]:
+        """The ids of a word that is not among those seen last, remembered or merged."""
+        ids = self.older_words.get(word) or self.merge(word)
+        if len(word) <= 64:
+            if len(self.words) >= REMEMBERED_WORDS // 2:
+                self.older_words, self.words = self.words, {}
+            self.words[word] = ids
+        return ids
 
     def encode(self, text: str) -> list[int]:
         """Piece ids of a whole text."""
         if not text:
             return []
-        known, out = self.words, []
+        out: list[int] = []
         for word in self.split(SPACE + text.replace(" ", SPACE)):
-            ids = known.get(word)
-            if ids is None:
-                if len(known) >= REMEMBERED_WORDS:
-                    known.clear()
-                ids = self.merge(word)
-                if len(word) <= 64:
-                    known[word] = ids
-            out.extend(ids)
+            out.extend(self.words.get(word) or self._recall(word))
         return out
 
     def decode(self, ids: list[int]) -> str:
