@@ -15,6 +15,8 @@ Every flattener has two shapes:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,12 +31,15 @@ def _ok(checked: DataFrame, resource: str) -> DataFrame:
     return checked.where((F.col("resource") == resource) & (F.col("verdict") == "ok"))
 
 
-def _explode(df: DataFrame, *keep) -> DataFrame:
-    """One row per list element. Response-level values are computed before the
-    explode and passed in ``keep``, so the parsed body is never copied per row."""
-    return df.select(
-        *ORIGIN[:4], *keep, F.posexplode(F.col("items")).alias("pos", "e")
-    )
+def _explode(df: DataFrame, items: Column, leaves: Callable[[Column], list[Column]], *keep: Column | str, pos: str = "pos") -> DataFrame:
+    """One row per list element with its ``leaves`` as columns.
+
+    Response-level values are computed before the explode and passed in ``keep``, so the
+    parsed body is never copied per row. Leaves are read inside the list, by a function of
+    the element: as columns of their own they would make the stage's code too large to compile.
+    """
+    read = F.transform(items, lambda e: F.struct(*leaves(e)))
+    return df.select(*ORIGIN[:4], *keep, F.posexplode(read).alias(pos, "e")).select("*", "e.*").drop("e")
 
 
 def _int(c: Column) -> Column:
@@ -44,21 +49,22 @@ def _int(c: Column) -> Column:
 # ---------------------------------------------------------------- teams
 
 def team_rows(checked: DataFrame, limited: bool = False) -> DataFrame:
-    e = F.col("e")
     name_missing = F.raise_error(F.lit("a listed team has no name"))
-    return _explode(_ok(checked, "teams")).select(
-        *ORIGIN,
-        number(e, "id", limited=limited).alias("team_id"),
-        F.when(node(e, "name").isNull(), name_missing).otherwise(value(e, "name", "string")).alias("team_name"),
-        text(e, "shortName").alias("short_name"),
-        text(e, "tla").alias("tla"),
-        text(e, "area.name").alias("country"),
-        number(e, "founded", limited=limited).alias("founded"),
-        text(e, "venue").alias("stadium"),
-        text(e, "clubColors").alias("club_colors"),
-        text(e, "website").alias("website"),
-        F.col("run_started_at").alias("loaded_at"),
-    )
+
+    def leaves(e: Column) -> list[Column]:
+        return [
+            number(e, "id", limited=limited).alias("team_id"),
+            F.when(node(e, "name").isNull(), name_missing).otherwise(value(e, "name", "string")).alias("team_name"),
+            text(e, "shortName").alias("short_name"),
+            text(e, "tla").alias("tla"),
+            text(e, "area.name").alias("country"),
+            number(e, "founded", limited=limited).alias("founded"),
+            text(e, "venue").alias("stadium"),
+            text(e, "clubColors").alias("club_colors"),
+            text(e, "website").alias("website"),
+        ]
+
+    return _explode(_ok(checked, "teams"), F.col("items"), leaves).withColumn("loaded_at", F.col("run_started_at"))
 
 
 TEAM_COLUMNS = ["team_id", "team_name", "short_name", "tla", "country", "founded",
@@ -84,37 +90,36 @@ def kickoff(utc_date: Column) -> Column:
     )
 
 
-def match_rows(checked: DataFrame, carry: tuple[str, ...] = (), limited: bool = False) -> DataFrame:
-    """Internal match rows; ``carry`` names extra response columns to keep (e.g. fetched_at)."""
-    e = F.col("e")
+def match_rows(checked: DataFrame, carry: tuple[str, ...] = (), limited: bool = False,
+               more: Callable[[Column], list[Column]] | None = None) -> DataFrame:
+    """Internal match rows; ``carry`` names extra response columns to keep, ``more`` reads extra leaves of a match."""
     comp = F.col("doc.competition")
-    refs = elements(e, "referees")
-    referee_names = F.transform(refs, lambda r: F.coalesce(value(r, "name", "string"), F.lit("")))
-    listed = _explode(_ok(checked, "matches"), *carry, number(comp, "id", limited=limited).alias("competition_id"),
-                      text(comp, "name").alias("competition_name"))
-    base = listed.select(
-        *ORIGIN, *carry,
-        number(e, "id", limited=limited).alias("match_id"),
-        "competition_id",
-        "competition_name",
-        number(e, "season.id", limited=limited).alias("season_id"),
-        number(e, "matchday", limited=limited).alias("matchday"),
-        text(e, "stage").alias("stage"),
-        text(e, "utcDate", None).alias("utc_date"),
-        text(e, "status", None).alias("status"),
-        number(e, "homeTeam.id", limited=limited).alias("home_team_id"),
-        text(e, "homeTeam.name").alias("home_team_name"),
-        number(e, "awayTeam.id", limited=limited).alias("away_team_id"),
-        text(e, "awayTeam.name").alias("away_team_name"),
-        number(e, "score.fullTime.home", limited=limited).alias("home_score_fulltime"),
-        number(e, "score.fullTime.away", limited=limited).alias("away_score_fulltime"),
-        number(e, "score.halfTime.home", limited=limited).alias("home_score_halftime"),
-        number(e, "score.halfTime.away", limited=limited).alias("away_score_halftime"),
-        text(e, "score.winner", None).alias("winner"),
-        text(e, "score.duration", "REGULAR").alias("duration"),
-        F.coalesce(F.array_join(referee_names, ", "), F.lit("")).alias("referees"),
-        F.col("run_started_at").alias("loaded_at"),
-    )
+
+    def leaves(e: Column) -> list[Column]:
+        referee_names = F.transform(elements(e, "referees"), lambda r: F.coalesce(value(r, "name", "string"), F.lit("")))
+        return [
+            number(e, "id", limited=limited).alias("match_id"),
+            number(e, "season.id", limited=limited).alias("season_id"),
+            number(e, "matchday", limited=limited).alias("matchday"),
+            text(e, "stage").alias("stage"),
+            text(e, "utcDate", None).alias("utc_date"),
+            text(e, "status", None).alias("status"),
+            number(e, "homeTeam.id", limited=limited).alias("home_team_id"),
+            text(e, "homeTeam.name").alias("home_team_name"),
+            number(e, "awayTeam.id", limited=limited).alias("away_team_id"),
+            text(e, "awayTeam.name").alias("away_team_name"),
+            number(e, "score.fullTime.home", limited=limited).alias("home_score_fulltime"),
+            number(e, "score.fullTime.away", limited=limited).alias("away_score_fulltime"),
+            number(e, "score.halfTime.home", limited=limited).alias("home_score_halftime"),
+            number(e, "score.halfTime.away", limited=limited).alias("away_score_halftime"),
+            text(e, "score.winner", None).alias("winner"),
+            text(e, "score.duration", "REGULAR").alias("duration"),
+            F.coalesce(F.array_join(referee_names, ", "), F.lit("")).alias("referees"),
+            *(more(e) if more else []),
+        ]
+
+    base = _explode(_ok(checked, "matches"), F.col("items"), leaves, *carry, number(comp, "id", limited=limited).alias("competition_id"),
+                    text(comp, "name").alias("competition_name")).withColumn("loaded_at", F.col("run_started_at"))
     ts = kickoff(F.col("utc_date"))
     # The date is the one written in the text, independent of the session zone.
     date = F.when(ts.isNotNull(), F.to_date(F.substring("utc_date", 1, 10)))
@@ -158,28 +163,21 @@ def standing_rows(checked: DataFrame, limited: bool = False) -> DataFrame:
         F.posexplode(F.col("items")).alias("group_pos", "g"),
     )
     g = F.col("g")
-    entries = groups.select(
-        *[c for c in groups.columns if c not in ("g",)],
-        text(g, "type", "TOTAL").alias("standing_type"),
-        F.posexplode(elements(g, "table")).alias("entry_pos", "t"),
-    )
-    t = F.col("t")
     stats = [("position", "position"), ("played_games", "playedGames"), ("won", "won"),
              ("draw", "draw"), ("lost", "lost"), ("goals_for", "goalsFor"),
              ("goals_against", "goalsAgainst"), ("goal_difference", "goalDifference"),
              ("points", "points")]
-    return entries.select(
-        "response_id", "run_started_at", "request_seq", "competition_code",
-        # Position in the response: standings element first, then table entry.
-        F.struct("group_pos", "entry_pos").alias("pos"),
-        "competition_id", "competition_name", "season_id", "season_start", "season_end",
-        "standing_type",
-        number(t, "team.id", 0, limited=limited).alias("team_id"),
-        text(t, "team.name").alias("team_name"),
-        *[number(t, src, 0, limited=limited).alias(dst) for dst, src in stats],
-        F.coalesce(value(t, "form", "string"), F.lit("")).alias("form"),
-        F.col("run_started_at").alias("loaded_at"),
-    )
+
+    def leaves(t: Column) -> list[Column]:
+        return [number(t, "team.id", 0, limited=limited).alias("team_id"),
+                text(t, "team.name").alias("team_name"),
+                *[number(t, src, 0, limited=limited).alias(dst) for dst, src in stats],
+                F.coalesce(value(t, "form", "string"), F.lit("")).alias("form")]
+
+    kept = [c for c in groups.columns if c not in (*ORIGIN, "g")]
+    entries = _explode(groups, elements(F.col("g"), "table"), leaves, *kept, text(F.col("g"), "type", "TOTAL").alias("standing_type"), pos="entry_pos")
+    # Position in the response: standings element first, then table entry.
+    return entries.select("*", F.struct("group_pos", "entry_pos").alias("pos"), F.col("run_started_at").alias("loaded_at")).drop("group_pos", "entry_pos")
 
 
 STANDING_COLUMNS = [
@@ -208,26 +206,24 @@ def flatten_standings(checked: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- scorers
 
 def scorer_rows(checked: DataFrame, limited: bool = False) -> DataFrame:
-    e = F.col("e")
     comp, season = F.col("doc.competition"), F.col("doc.season")
-    listed = _explode(_ok(checked, "scorers"), number(comp, "id", limited=limited).alias("competition_id"),
-                      text(comp, "name").alias("competition_name"), number(season, "id", limited=limited).alias("season_id"))
-    return listed.select(
-        *ORIGIN,
-        "competition_id",
-        "competition_name",
-        "season_id",
-        number(e, "player.id", limited=limited).alias("player_id"),
-        text(e, "player.name").alias("player_name"),
-        text(e, "player.nationality").alias("nationality"),
-        number(e, "team.id", limited=limited).alias("team_id"),
-        text(e, "team.name").alias("team_name"),
-        number(e, "goals", limited=limited).alias("goals"),
-        number(e, "assists", limited=limited).alias("assists"),
-        number(e, "penalties", limited=limited).alias("penalties"),
-        number(e, "playedMatches", limited=limited).alias("played_matches"),
-        F.col("run_started_at").alias("loaded_at"),
-    )
+
+    def leaves(e: Column) -> list[Column]:
+        return [
+            number(e, "player.id", limited=limited).alias("player_id"),
+            text(e, "player.name").alias("player_name"),
+            text(e, "player.nationality").alias("nationality"),
+            number(e, "team.id", limited=limited).alias("team_id"),
+            text(e, "team.name").alias("team_name"),
+            number(e, "goals", limited=limited).alias("goals"),
+            number(e, "assists", limited=limited).alias("assists"),
+            number(e, "penalties", limited=limited).alias("penalties"),
+            number(e, "playedMatches", limited=limited).alias("played_matches"),
+        ]
+
+    return _explode(_ok(checked, "scorers"), F.col("items"), leaves, number(comp, "id", limited=limited).alias("competition_id"),
+                    text(comp, "name").alias("competition_name"), number(season, "id", limited=limited).alias("season_id")
+                    ).withColumn("loaded_at", F.col("run_started_at"))
 
 
 SCORER_COLUMNS = [

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from leaguehouse.operators import flatten, quality
 from leaguehouse.sources import feed as feed_src
 
-RUN_ORDER = ["run_started_at", "request_seq", "pos"]
+RUN_ORDER = ["run_started_at", "request_seq", "response_id", "pos"]
 
 
 # ---------------------------------------------------------------- inputs
@@ -62,7 +62,7 @@ def new_records(matches: DataFrame, stored_keys: DataFrame) -> DataFrame:
 def first_versions(rows: DataFrame, key: str, columns: list[str], stored_keys: DataFrame) -> DataFrame:
     """Per non-null key absent from ``stored_keys``: the earliest row.
 
-    Earliest means lowest (run_started_at, request_seq, list position). The
+    Earliest means lowest (run_started_at, request_seq, response_id, list position). The
     versions of a key combine in a partial aggregate, so only one row per key
     and map task crosses the shuffle; stored keys are then removed from the
     result, which is already laid out by key.
@@ -73,17 +73,17 @@ def first_versions(rows: DataFrame, key: str, columns: list[str], stored_keys: D
 
 
 def new_teams(loaded: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """New teams, with the response that each comes from."""
     rows = quality.clean_rows(flatten.team_rows(loaded, limited=True), "teams")
-    cols = flatten.TEAM_COLUMNS
-    return flatten.team_output(first_versions(rows, "team_id", cols, stored_keys), with_response=False)
+    cols = ["response_id", *flatten.TEAM_COLUMNS]
+    return flatten.team_output(first_versions(rows, "team_id", cols, stored_keys))
 
 
 def new_matches(loaded: DataFrame, stored_keys: DataFrame) -> DataFrame:
-    """New matches, with the competition code that they were requested by."""
+    """New matches, with the response that each comes from and the competition code that it was requested by."""
     rows = quality.clean_rows(flatten.match_rows(loaded, limited=True), "matches")
-    cols = ["competition_code", *flatten.MATCH_COLUMNS]
-    return flatten.match_output(first_versions(rows, "match_id", cols, stored_keys), with_response=False,
-                                keep=("competition_code",))
+    cols = ["competition_code", "response_id", *flatten.MATCH_COLUMNS]
+    return flatten.match_output(first_versions(rows, "match_id", cols, stored_keys), keep=("competition_code",))
 
 
 def new_dates(loaded: DataFrame, stored_keys: DataFrame, by_run: bool = False) -> DataFrame:

@@ -83,18 +83,21 @@ def key_checks(checked: DataFrame) -> DataFrame:
     )
 
 
-def _violations(resource: str) -> list[Column]:
-    """One nullable struct(check_name, column_name) per possible row violation."""
-    _rows, _key, table = FLATTENERS[resource]
-    flags = []
-    for column, limit in table_text_limits(table).items():
-        flags.append(F.when(F.length(F.col(column)) > limit,
-                            F.struct(F.lit("too_long").alias("check_name"), F.lit(column).alias("column_name"))))
-    for column in INTEGER_COLUMNS[resource]:
-        c = F.col(column)
-        flags.append(F.when((c < INT32_MIN) | (c > INT32_MAX),
-                            F.struct(F.lit("out_of_range").alias("check_name"), F.lit(column).alias("column_name"))))
-    return flags
+def _violations(resource: str) -> Column:
+    """An array with a struct of check and column for each value of a row that its column would reject.
+
+    The row is checked by a function of a struct: some thirty conditions as columns of their
+    own would make the stage's code too large to compile.
+    """
+    limits, integers = table_text_limits(FLATTENERS[resource][2]), INTEGER_COLUMNS[resource]
+
+    def rejected(row: Column) -> Column:
+        finding = lambda check, column: F.struct(F.lit(check).alias("check_name"), F.lit(column).alias("column_name"))
+        long = [F.when(F.length(row[c]) > limit, finding("too_long", c)) for c, limit in limits.items()]
+        wide = [F.when((row[c] < INT32_MIN) | (row[c] > INT32_MAX), finding("out_of_range", c)) for c in integers]
+        return F.filter(F.array(*long, *wide), lambda x: x.isNotNull())
+
+    return F.get(F.transform(F.array(F.struct(*limits, *integers)), rejected), F.lit(0))
 
 
 def flag_rows(rows: DataFrame, resource: str) -> DataFrame:
@@ -103,8 +106,7 @@ def flag_rows(rows: DataFrame, resource: str) -> DataFrame:
     A repeated key is found with a window over (response, key): each key occurs
     a handful of times per response, so no partition grows large.
     """
-    checks = F.filter(F.array(*_violations(resource)), lambda x: x.isNotNull())
-    out = rows.withColumn("violations", checks)
+    out = rows.withColumn("violations", _violations(resource))
     if resource in DUPLICATE_KEY:
         key = DUPLICATE_KEY[resource]
         w = Window.partitionBy("response_id", key)
@@ -132,9 +134,8 @@ def constraint_checks(checked: DataFrame) -> DataFrame:
     parts = []
     for resource, (rows_of, _key, _table) in FLATTENERS.items():
         rows = rows_of(checked, limited=True)
-        checks = F.filter(F.array(*_violations(resource)), lambda x: x.isNotNull())
         parts.append(
-            rows.select("response_id", F.explode(checks).alias("v"))
+            rows.select("response_id", F.explode(_violations(resource)).alias("v"))
             .groupBy("response_id", "v.check_name", "v.column_name")
             .agg(F.count(F.lit(1)).alias("violations"))
         )

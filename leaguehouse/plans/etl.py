@@ -106,13 +106,13 @@ def load_feed(spark: SparkSession, feed: DataFrame, warehouse: Warehouse,
     return LoadResult(not status.where(F.col("status") == "loaded").isEmpty(), report)
 
 
-def load_requested(requests: DataFrame, feed: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Load only the competitions that each run requested; report what became of each.
+def load_answers(requests: DataFrame, feed: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
+    """Load the answers of the requested competitions that are complete and pass every check.
 
     An answer is a response with the run and ``request_seq`` of a request. A competition is
     ``missing`` if a request of it has no answer, ``failed`` if an answer fails a check, and
-    else ``loaded``. ``run_success`` is true if the run loaded all that it requested. Raises
-    ``ValueError`` if the requests name no competition.
+    else ``loaded``. Returns each run's competitions with their ``status``, the judged answers, and
+    the rows appended to each table. Raises ``ValueError`` if the requests name no competition.
     """
     asked = requests.where(F.col("competition_code").isNotNull() & F.col("resource").isin(*quality.FLATTENERS)).select(
         "request_id", "run_started_at", "request_seq", "competition_code").distinct()
@@ -129,14 +129,25 @@ def load_requested(requests: DataFrame, feed: DataFrame, warehouse: Warehouse) -
               .agg(F.count("*").alias("requests"), unanswered.alias("unanswered"),
                    F.when(unanswered > 0, "missing").when(F.sum("failures") > 0, "failed").otherwise("loaded").alias("status"))
               .checkpoint(eager=True))
-    written = append_responses(answers, status, warehouse)
+    return status, answers, append_responses(answers, status, warehouse)
+
+
+def load_requested(requests: DataFrame, feed: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Load only the competitions that each run requested; report what became of each (see ``load_answers``).
+
+    ``run_success`` is true if the run loaded all that it requested.
+    """
+    status, _, written = load_answers(requests, feed, warehouse)
     matches = (written["fact_matches"].groupBy(F.col("loaded_at").alias("run_started_at"), "competition_code")
                .agg(F.count("*").alias("matches")))
-    run = Window.partitionBy("run_started_at")
-    return status.join(matches, ["run_started_at", "competition_code"], "left").select(
+    return with_success(status.join(matches, ["run_started_at", "competition_code"], "left").select(
         "run_started_at", "competition_code", F.col("status").alias("outcome"), "requests", "unanswered",
-        F.coalesce("matches", F.lit(0)).cast("bigint").alias("matches_written"),
-        F.every(F.col("status") == "loaded").over(run).alias("run_success"))
+        F.coalesce("matches", F.lit(0)).cast("bigint").alias("matches_written")))
+
+
+def with_success(outcomes: DataFrame) -> DataFrame:
+    """``outcomes`` with ``run_success``: whether the run loaded every competition that it requested."""
+    return outcomes.withColumn("run_success", F.every(F.col("outcome") == "loaded").over(Window.partitionBy("run_started_at")))
 
 
 def _with_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
@@ -163,7 +174,7 @@ def new_rows(loaded: DataFrame, warehouse: Warehouse, table: str, dates_by_run:
         typed = flatten.scorer_output
     else:
         raise ValueError(f"unknown warehouse table {table!r}")
-    return typed(_with_ids(rows, warehouse.read(table)), with_response=False, keep=("id",))
+    return typed(_with_ids(rows, warehouse.read(table)), keep=("id",))
 
 
 def append_new(spark: SparkSession, feed: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:

@@ -40,6 +40,16 @@ FEED_RESPONSES = _struct(
     ("body", StringType()),
 )
 
+FEED_REQUESTS = _struct(
+    ("request_id", LongType()),
+    ("run_started_at", TimestampType()),
+    ("request_seq", IntegerType()),
+    ("resource", StringType()),
+    ("competition_code", StringType()),
+    ("season", IntegerType()),
+    ("endpoint", StringType()),
+)
+
 DIM_TEAMS = _struct(
     ("team_id", LongType()),
     ("team_name", StringType()),

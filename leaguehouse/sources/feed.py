@@ -9,6 +9,8 @@ nulls and non-array lists stay distinguishable (see ``functions.json``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -135,18 +137,21 @@ def parse(responses: DataFrame) -> DataFrame:
     """
     mark = F.xxhash64("body")
     marked = F.concat(F.lit("["), F.col("body"), F.lit(',{"end_mark":'), mark.cast("string"), F.lit("}]"))
-    docs = F.from_json(marked, BODY_SCHEMA, STRICT)
-    whole_doc = (F.size(docs) == 2) & (F.get(docs, F.lit(1))["end_mark"] == mark)
-    # The parse is produced by a one-row generator: filters on parsed values
-    # (verdicts, ids) cannot be pushed beneath a generator's output, so the
-    # optimizer never copies the parse into a filter condition and runs it
-    # once per reference.
-    parsed = responses.select(*[c for c in responses.columns if c != "body"], "body",
-                              F.inline(F.array(F.struct(F.when(whole_doc, F.get(docs, F.lit(0))).alias("doc")))))
-    whole = elements(F.try_parse_json(marked))
-    generic = F.when((F.size(whole) == 2) & (value(F.get(whole, F.lit(1)), "end_mark", "bigint") == mark), F.get(whole, F.lit(0)))
+
+    def first_if_marked(parsed: Column, mark_of: Callable[[Column], Column]) -> Column:
+        """The first element of a parsed list if the only other one holds the mark. The list is parsed once, for a function to look at."""
+        return F.get(F.transform(F.array(parsed), lambda p: F.when((F.size(p) == 2) & (mark_of(F.get(p, F.lit(1))) == mark), F.get(p, F.lit(0)))), F.lit(0))
+
+    def once(rows: DataFrame, column: Column, name: str) -> DataFrame:
+        """Adds a column through a one-row generator: filters on parsed values (verdicts, ids) cannot be pushed
+        beneath it, so the optimizer never copies the parse into a condition, nor into each column that uses it."""
+        return rows.select("*", F.inline(F.array(F.struct(column.alias(name)))))
+
     listed = F.coalesce(*[F.when(F.col("resource") == res, F.col(f"doc.{key}")) for res, key in LIST_KEYS.items()])
     clean = F.col("doc").isNotNull() & (listed.isNotNull() | list_key(F.col("resource")).isNull())
+    parsed = once(responses, first_if_marked(F.from_json(marked, BODY_SCHEMA, STRICT), lambda last: last["end_mark"]), "doc")
+    parsed = once(parsed, F.when(~clean, first_if_marked(elements(F.try_parse_json(marked)), lambda last: value(last, "end_mark", "bigint"))), "generic")
+    generic = F.col("generic")
     kind = (
         F.when(clean, F.lit("object"))
         .when(generic.isNull(), F.lit("invalid"))
@@ -175,7 +180,7 @@ def parse(responses: DataFrame) -> DataFrame:
         .withColumn("list_key", list_key(F.col("resource")))
         .withColumn("items", F.when(F.col("body_kind") == "object", items))
         .withColumn("list_state", F.when(F.col("list_key").isNotNull(), state))
-        .drop("body")
+        .drop("body", "generic")
     )
 
 

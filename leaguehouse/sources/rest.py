@@ -26,7 +26,10 @@ import json
 import urllib.error
 import urllib.parse
 import urllib.request
+from collections.abc import Callable, Iterator
 
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from leaguehouse.schemas import FEED_RESPONSES
@@ -85,6 +88,29 @@ def _fetch(base_url: str, endpoint: str, token: str | None, timeout: float) -> t
         return 0, json.dumps({"message": str(err)})
 
 
+def _response_id(run_started_at: dt.datetime, seq: int, endpoint: str) -> int:
+    digest = hashlib.sha256(f"{run_started_at.isoformat()}|{seq}|{endpoint}".encode()).digest()
+    return int.from_bytes(digest[:8], "big") >> 1
+
+
+def fetcher(base_url: str, token: str | None = None, timeout: float = 30) -> Callable[[DataFrame], DataFrame]:
+    """A function that sends a table of requests (``schemas.FEED_REQUESTS``) and returns their answers as feed rows.
+
+    Spark tasks send the requests, each its own share one after the other.
+    """
+
+    def answers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for r in batch.itertuples():
+                status, body = _fetch(base_url, r.endpoint, token, timeout)
+                rows.append((_response_id(r.run_started_at, r.request_seq, r.endpoint), r.run_started_at, r.request_seq, r.resource, r.competition_code,
+                             None if pd.isna(r.season) else int(r.season), r.endpoint, pd.Timestamp.now("UTC").tz_localize(None), status, body))
+            yield pd.DataFrame(rows, columns=FEED_RESPONSES.fieldNames())
+
+    return lambda requests: requests.mapInPandas(answers, FEED_RESPONSES)
+
+
 class FootballApiReader(DataSourceReader):
     def __init__(self, options: dict):
         self.base_url = options.get("base_url", "")
@@ -104,10 +130,8 @@ class FootballApiReader(DataSourceReader):
         r = partition.request
         endpoint = endpoint_of(r)
         status, body = _fetch(self.base_url, endpoint, self.token, self.timeout)
-        digest = hashlib.sha256(f"{self.run_started_at.isoformat()}|{partition.seq}|{endpoint}".encode()).digest()
-        response_id = int.from_bytes(digest[:8], "big") >> 1
         season = r.get("season")
-        yield (response_id, self.run_started_at, partition.seq, r["resource"], r.get("code"),
+        yield (_response_id(self.run_started_at, partition.seq, endpoint), self.run_started_at, partition.seq, r["resource"], r.get("code"),
                int(season) if season else None, endpoint, dt.datetime.now(dt.timezone.utc), status, body)
 
 

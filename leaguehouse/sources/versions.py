@@ -27,6 +27,13 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return None
 
 
+def latest_versions(spark: SparkSession, root: str) -> list[str]:
+    """The newest complete version of every folder below ``root``."""
+    fs, p = _fs(spark, root)
+    folders = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+    return [found for name in sorted(folders) if (found := latest_version(spark, f"{root}/{name}"))]
+
+
 def publish(df: DataFrame, root: str, parts: tuple[str, ...] = ()) -> str:
     """Write ``df`` as a new version folder, split by ``parts``; it becomes visible once the write commits."""
     path = f"{root}/v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
