@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leaguehouse.operators import (flatten, incremental, matches, odds, preview, quality, ratings, results, scorers,
                                    standings, summary)
-from leaguehouse.plans import etl, upsert, warehouse_ops
+from leaguehouse.operators import tables as season
+from leaguehouse.plans import etl, season_tables, upsert, warehouse_ops
 from leaguehouse.schemas import WAREHOUSE_TABLES
 from leaguehouse.session import configure, fresh_subdir, stored
 from leaguehouse.sources import feed as feed_src
@@ -435,3 +436,21 @@ def team_season_summary(spark: SparkSession, tables: str) -> DataFrame:
     return summary.team_season_summary(_matches(spark, tables), _table(spark, tables, "dim_teams"),
                                        _table(spark, tables, "standings_snapshot"),
                                        _table(spark, tables, "dim_scorers"))
+
+
+# ---------------------------------------------------------------- season tables in time
+
+def head_to_head_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Season tables in which teams level on points are ranked by their own meetings first."""
+    return season.head_to_head_table(_table(spark, tables, "fact_matches"))
+
+
+def restated_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows of past days' season tables that changed when late or corrected results became known."""
+    return season.restated_tables(_table(spark, tables, "fact_matches"), _checked(spark, tables))
+
+
+def season_table_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Season table rows that each load run changed, corrected results taken back."""
+    checked = _checked(spark, tables).checkpoint()
+    return season_tables.update_season_tables(_table(spark, tables, "fact_matches"), checked, fresh_subdir(spark, "season-tables"))
