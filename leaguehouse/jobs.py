@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leaguehouse.operators import (flatten, incremental, matches, odds, preview, quality, ratings, results, scorers,
-                                   standings, summary)
+from leaguehouse.operators import (clashes, duplicates, flatten, formats, incremental, matches, odds, preview, quality, ratings,
+                                   results, scorers, standings, summary, turning_points)
 from leaguehouse.operators import tables as season
 from leaguehouse.plans import etl, season_tables, upsert, warehouse_ops
 from leaguehouse.schemas import WAREHOUSE_TABLES
@@ -454,3 +454,25 @@ def season_table_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Season table rows that each load run changed, corrected results taken back."""
     checked = _checked(spark, tables).checkpoint()
     return season_tables.update_season_tables(_table(spark, tables, "fact_matches"), checked, fresh_subdir(spark, "season-tables"))
+
+
+# ---------------------------------------------------------------- watching the feed
+
+def schedule_clashes(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of matches that book the same team or referee at overlapping times."""
+    return clashes.schedule_clashes(_checked(spark, tables))
+
+
+def duplicate_teams(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of team ids that seem to be one team, despite different spellings."""
+    return duplicates.duplicate_teams(_table(spark, tables, "dim_teams"), _checked(spark, tables))
+
+
+def api_format_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Keys of the API's responses that appeared, vanished or changed type since the previous run."""
+    return formats.api_format_changes(_feed(spark, tables))
+
+
+def scoring_turning_points(spark: SparkSession, tables: str) -> DataFrame:
+    """Months in which each competition's scoring level changed lastingly, and the level in between."""
+    return turning_points.scoring_turning_points(_table(spark, tables, "fact_matches"))
