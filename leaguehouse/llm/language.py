@@ -13,7 +13,6 @@ empty table gives an empty result.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +25,6 @@ FILTERS = 16
 WIDTHS = (2, 3, 4)
 SAMPLE = 12_000
 EPOCHS = 12
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -60,7 +58,7 @@ class ByteNetwork:
     def predict(self, texts: list[str]) -> tuple[list[str], list[float]]:
         """The language of each whole text and its probability."""
         languages, scores = ["und"] * len(texts), [0.0] * len(texts)
-        wanted = [i for i, text in enumerate(texts) if self.languages and _LETTER.search(text)]
+        wanted = [i for i, text in enumerate(texts) if self.languages and any(map(str.isalpha, text))]
         for at in range(0, len(wanted), 256):
             some = wanted[at: at + 256]
             data = [texts[i].encode() for i in some]

@@ -143,7 +143,8 @@ class Grammar:
             start = last - length + 1
             if start < end or (start and text[start - 1].isalpha()):
                 continue
-            begin = max(text.rfind(mark, 0, start) for mark in ".!?;:\n") + 1
+            # The clause before ended at a mark, so none further back matters.
+            begin = max(text.rfind(mark, max(end, 0), start) for mark in ".!?;:\n") + 1
             stop = _CLAUSE_END.search(text, last + 1)
             end = stop.start() if stop else len(text)
             if score := self.clause(text[begin:end]):

@@ -79,7 +79,7 @@ def test_network_tells_languages_apart(spark):
         return " ".join("".join(chance.choices(parts[lang], k=3)) for _ in range(n))
 
     rows = [(i, text(lang, chance.randint(3, 80)), lang) for i, lang in enumerate(chance.choices("aa bb cc".split(), [8, 1, 1], k=900))]
-    odd = [(1000, None, "aa"), (1001, "", "bb"), (1002, "12 -- 3", None), (None, text("bb", 5000), None), (1, *rows[1][1:])]
+    odd = [(1000, None, "aa"), (1001, "", "bb"), (1002, "12 -- ½ ² ①", None), (None, text("bb", 5000), None), (1, *rows[1][1:])]
     docs = spark.createDataFrame(rows + odd, "doc_id bigint, text string, lang string")
     network = language.learn(docs.where("doc_id % 3 <> 1"))
     found = docs.select("doc_id", "lang", language.language(F.col("text"), network).alias("l")).select("doc_id", "lang", "l.*").collect()
