@@ -14,12 +14,13 @@ empty text. Extra columns are ignored, repeated rows give repeated results.
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import heapq
-import math
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
@@ -34,11 +35,11 @@ _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+$")
 _LETTER = "A-Za-z\u00c0-\u024f"
 _SHORT_WORDS = re.compile(f"{SPACE}*[^{SPACE}\n{_LETTER}]*[{_LETTER}]+|{SPACE}*[^{SPACE}\n{_LETTER}]+|\n+|{SPACE}+")
 _LETTER_THEN_SIGN = re.compile(f"[{_LETTER}][^{_LETTER}]|\n")
-# Words remembered between batches by one Python worker, so that its memory stays bounded. Half of them are
-# those seen last; the other half is dropped when that half is full.
-REMEMBERED_WORDS = 250_000
-# Up to this many characters an agenda in a plain list is faster than a heap.
+# Words remembered between batches by one Python worker, so that its memory stays bounded.
+REMEMBERED_WORDS = 200_000
+# Up to this many characters, words are merged many at once.
 SHORT = 48
+TOGETHER = 4_096
 
 
 class PieceCodec:
@@ -58,33 +59,77 @@ class PieceCodec:
         self.byte_ids = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.bytes_of = {i: piece.replace(SPACE, " ").encode() for piece, i in self.ids.items()}
         self.bytes_of |= {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
-        self.words: dict[str, tuple[int, ...]] = {}
-        self.older_words: dict[str, tuple[int, ...]] = {}
-
-    def merge(self, word: str) -> tuple[int, ...]:
+        self.words: dict[str, bytes] = {}  # ids of four bytes each
+        self._tabulate()
+
+    def _tabulate(self) -> None:
+        """Tables for merging many words at once: the piece of each character, and rank and piece of each pair of pieces."""
+        self.size = len(self.library)  # stands for no piece
+        characters = {ord(piece): i for piece, i in self.ids.items() if len(piece) == 1 and piece != "\0"}
+        self.piece_of = np.full(max(characters, default=0) + 2, self.size, np.int64)
+        self.piece_of[list(characters)] = list(characters.values())
+        pairs = {self.ids[piece[:at]] * self.size + self.ids[piece[at:]]: piece
+                 for piece in self.ids for at in range(1, len(piece)) if piece[:at] in self.ids and piece[at:] in self.ids}
+        keys = sorted(pairs)
+        self.pairs = np.array([*keys, np.iinfo(np.int64).max])
+        self.pair_rank = np.array([*(self.rank[pairs[k]] for k in keys), np.inf], np.float32)  # as exact as the model's scores
+        self.pair_piece = np.array([*(self.ids[pairs[k]] for k in keys), self.size])
+
+    def _find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Where pairs of pieces stand in the tables; the last place if they join to no piece."""
+        keys = left * self.size + right
+        at = np.searchsorted(self.pairs, keys)
+        return np.where((self.pairs[at] == keys) & (right < self.size), at, len(self.pairs) - 1)
+
+    def merge_many(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its piece ids. Words of similar length are merged together, a row each."""
+        words = sorted(words, key=len)
+        short = bisect.bisect_right(words, SHORT, key=len)
+        for start in range(0, short, TOGETHER):
+            yield from self._merge_rows(words[start: min(start + TOGETHER, short)])
+        for word in words[short:]:
+            yield word, self.merge(word)
+
+    def _merge_rows(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """The agenda has a row per word with the rank of each adjacent pair: every round takes each row's best, leftmost on ties."""
+        width = len(words[-1])
+        signs = np.frombuffer("".join(w.ljust(width, "\0") for w in words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, width)
+        symbols = self.piece_of[np.minimum(signs, len(self.piece_of) - 1)]
+        whole = (symbols < self.size).sum(axis=1) == np.fromiter(map(len, words), np.int64, len(words))
+        agenda = np.full(symbols.shape, np.inf, np.float32)  # the last column stays without a pair
+        agenda[:, :-1] = self.pair_rank[self._find(symbols[:, :-1], symbols[:, 1:])]
+        rows, places = np.arange(len(words)), np.arange(width)
+        while True:
+            at = agenda[rows].argmin(axis=1)
+            going = agenda[rows, at] < np.inf
+            rows, at = rows[going], at[going]
+            if not len(rows):
+                break
+            merged = self.pair_piece[self._find(symbols[rows, at], symbols[rows, at + 1])]
+            # Everything behind the pair moves up by one place.
+            source = np.minimum(places + (places > at[:, None]), width - 1) + rows[:, None] * width
+            symbols[rows], agenda[rows] = symbols.take(source), agenda.take(source)
+            symbols[rows, -1], symbols[rows, at] = self.size, merged
+            following = symbols[rows, np.minimum(at + 1, width - 1)]
+            agenda[rows, at] = self.pair_rank[self._find(merged, following)]
+            inner = at > 0
+            rows_in, before = rows[inner], at[inner] - 1
+            agenda[rows_in, before] = self.pair_rank[self._find(symbols[rows_in, before], merged[inner])]
+        filled = symbols < self.size
+        ids, end = symbols[filled].astype(np.int32).tobytes(), 0
+        for word, known, length in zip(words, whole.tolist(), (filled.sum(axis=1) * 4).tolist()):
+            start, end = end, end + length
+            yield word, ids[start:end] if known else self.merge(word)
+
+    def merge(self, word: str) -> bytes:
         """Piece ids of one word, spaces written as the vocabulary writes them."""
         out: list[int] = []
-        for symbol in self._merge_short(word) if len(word) <= SHORT else self._merge_long(word):
+        for symbol in self._merged(word):
             piece = self.ids.get(symbol)
             out.extend((piece,) if piece is not None else (self.byte_ids[b] for b in symbol.encode()))
-        return tuple(out)
-
-    def _merge_short(self, word: str) -> list[str]:
-        """The agenda is a list with the rank of each symbol and the next: the least one is taken, leftmost on ties."""
-        rank_of, none = self.rank.get, math.inf
-        symbols = list(word)
-        agenda = [rank_of(pair, none) for pair in map(str.__add__, symbols, symbols[1:])]
-        while agenda and (best := min(agenda)) != none:
-            left = agenda.index(best)
-            symbols[left] = pair = symbols[left] + symbols.pop(left + 1)
-            del agenda[left]
-            if left:
-                agenda[left - 1] = rank_of(symbols[left - 1] + pair, none)
-            if left < len(agenda):
-                agenda[left] = rank_of(pair + symbols[left + 1], none)
-        return symbols
-
-    def _merge_long(self, word: str) -> Iterator[str]:
+        return np.array(out, np.int32).tobytes()
+
+    def _merged(self, word: str) -> Iterator[str]:
         """The agenda is a heap of ranks, places and pairs."""
         rank_of, push = self.rank.get, heapq.heappush
         symbols: list[str] = list(word)
@@ -114,23 +159,22 @@ class PieceCodec:
                     push(agenda, (rank, previous, new))
         return filter(None, symbols)
 
-    def _recall(self, word: str) -> tuple[int, ...]:
-        """The ids of a word that is not among those seen last, remembered or merged."""
-        ids = self.older_words.get(word) or self.merge(word)
-        if len(word) <= 64:
-            if len(self.words) >= REMEMBERED_WORDS // 2:
-                self.older_words, self.words = self.words, {}
-            self.words[word] = ids
+    def encode_all(self, texts: list[str]) -> list[list[int]]:
+        """Piece ids of whole texts. Words not remembered are merged together."""
+        split = [self.split(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        needed = set().union(*split)
+        new = needed - self.words.keys()
+        if len(self.words) + len(new) > REMEMBERED_WORDS:
+            self.words = {word: self.words[word] for word in needed - new}
+        self.words.update(self.merge_many(list(new)))
+        ids = [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32).tolist() for words in split]
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words = {}
         return ids
 
     def encode(self, text: str) -> list[int]:
         """Piece ids of a whole text."""
-        if not text:
-            return []
-        out: list[int] = []
-        for word in self.split(SPACE + text.replace(" ", SPACE)):
-            out.extend(self.words.get(word) or self._recall(word))
-        return out
+        return self.encode_all([text])[0]
 
     def decode(self, ids: list[int]) -> str:
         """The text of a sequence of piece ids, without the space added in front."""
@@ -139,7 +183,7 @@ class PieceCodec:
 
     def encode_batch(self, texts: list[str]) -> tuple[list[list[int]], list[str]]:
         """Ids and decoded texts of a batch, compared with the library's own."""
-        ids = [self.encode(text) for text in texts]
+        ids = self.encode_all(texts)
         decoded = [self.decode(x) for x in ids]
         if ids != self.library.encode(texts, num_threads=1) or decoded != self.library.decode(ids, num_threads=1):
             raise ValueError("pieces differ from the sentencepiece library's: the model is of an unsupported kind")
@@ -156,7 +200,7 @@ def _codec(model_name: str) -> PieceCodec:
     return _codecs[model_name]
 
 
-def _groups(texts: list[str], limit: int = 4_000_000) -> Iterator[list[str]]:
+def _groups(texts: list[str], limit: int = 2_000_000) -> Iterator[list[str]]:
     """Consecutive texts of about ``limit`` characters together, at least one each."""
     group, size = [], 0
     for text in texts:
