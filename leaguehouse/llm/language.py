@@ -5,8 +5,8 @@ over each window, every filter keeps its highest response, and a softmax layer t
 responses into language probabilities. A text's language is the one with the highest
 probability over all its windows, weighted by their length.
 
-The network is trained in NumPy on at most ``SAMPLE`` windows, one from a text each, taken
-at any place of the text. Texts that are null or have no letter get the language ``und`` and
+The network is trained in NumPy on at most ``SAMPLE`` windows of each language, one from a
+text each, taken at any place of the text. Texts that are null or have no letter get the language ``und`` and
 score 0; so do all texts if nothing was labelled. Repeated rows give repeated results; an
 empty table gives an empty result.
 """
@@ -17,13 +17,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leaguehouse.session import stored
+
 WINDOW = 128
 FILTERS = 16
 WIDTHS = (2, 3, 4)
-SAMPLE = 12_000
+SAMPLE = 4_000
 EPOCHS = 12
 
 
@@ -119,12 +121,19 @@ def train_network(windows: np.ndarray, labels: list[str], epochs: int = EPOCHS)
 
 
 def learn(docs: DataFrame, sample_size: int = SAMPLE) -> ByteNetwork:
-    """Train on ``text`` and ``lang`` of at most ``sample_size`` documents, chosen by a hash of their ids."""
+    """Train on ``text`` and ``lang`` of at most ``sample_size`` documents per language, chosen by a hash of their ids."""
     spare = F.greatest(F.length("text") - WINDOW, F.lit(0))
     start = F.pmod(F.xxhash64("text"), spare + 1).cast("int") + 1
-    rows = (docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-            .select("lang", F.substring(F.col("text"), start, F.lit(WINDOW)).alias("part"), F.xxhash64("doc_id", F.lit("sample")).alias("order"))
-            .orderBy("order").limit(sample_size).collect())
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    order = F.xxhash64("doc_id", F.lit("sample"))
+    # Twice the wanted share of a frequent language passes, so that few rows are sorted.
+    share = F.least(F.lit(1.0), F.lit(2.0 * sample_size) / F.count("*"))
+    chosen = (labelled.join(labelled.groupBy("lang").agg(share.alias("share")), "lang")
+              .where(F.pmod(order, F.lit(1_000_000)) <= F.col("share") * 1_000_000)
+              .select("lang", F.substring(F.col("text"), start, F.lit(WINDOW)).alias("part"), order.alias("order"))
+              .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("order", "part"))).where(F.col("place") <= sample_size))
+    # Stored first, so that only the chosen rows reach this process.
+    rows = stored(chosen, "labelled-windows").orderBy("order", "lang", "part").collect()
     windows = np.frombuffer(b"".join(r.part.encode()[:WINDOW].ljust(WINDOW, b"\0") for r in rows), np.uint8).reshape(-1, WINDOW)
     return train_network(windows, [r.lang for r in rows])
 

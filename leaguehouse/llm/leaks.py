@@ -4,8 +4,8 @@ Test items are cut into windows of consecutive words. The index stores, for the
 that windows are looked up by, a posting (term, document, position) per occurrence. A
 window is looked up by its two rarest terms: each posting list is shifted by the term's
 offset in the window, so equal positions in both lists are places where the window may
-start. There the whole phrase is compared. ``near_matches`` intersects the same lists
-with a tolerance and finds windows whose rarest terms stand close to their places.
+start. There the whole phrase is compared. Where the positions differ by a few words, the
+passage is a near match: somebody added, dropped or moved words in it.
 
 Only DataFrame functions are used. Null texts have no words; items without words occur
 nowhere; a null item id is listed as an empty string. Rows with the same id and text give
@@ -68,35 +68,30 @@ def positional_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
 def _starts(index: DataFrame, leads: DataFrame, which: int) -> DataFrame:
     """Where each phrase would start, judged by one of its rarest terms."""
     lead = leads.select("phrase", F.col(f"term{which}").alias("term"), F.col(f"offset{which}").alias("offset"))
-    return index.join(lead, "term").select("phrase", "row", (F.col("at") - F.col("offset")).alias("start")).where("start >= 0")
+    return index.join(lead, "term").select("phrase", "row", (F.col("at") - F.col("offset")).alias("start"))
 
 
-def _look_up(docs: DataFrame, windows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    leads = stored(rarest_terms(docs, windows.select("phrase").distinct()), "rarest-terms")
-    terms = leads.select(F.explode(F.array("term1", "term2")).alias("term"))
-    return leads, positional_index(docs, terms)
-
-
-def near_matches(docs: DataFrame, items: DataFrame, size: int = 10, slack: int = 3) -> DataFrame:
-    """Pairs of ``doc_id`` and ``item`` where a window's two rarest terms stand within ``slack`` words of their places."""
-    windows = stored(item_windows(items, size), "windows")
-    leads, index = _look_up(docs, windows)
+def _places(index: DataFrame, leads: DataFrame, slack: int) -> DataFrame:
+    """The stored places (``phrase``, ``row``, ``start``, ``other``) where both rarest terms agree on the start within ``slack`` words."""
+    # Starts that differ by up to the slack lie in one cell or in adjacent ones.
     cell = F.floor(F.col("start") / (slack + 1))
     first = _starts(index, leads, 1).withColumn("cell", F.explode(F.array(cell - 1, cell, cell + 1)))
     second = _starts(index, leads, 2).withColumn("cell", cell).withColumnRenamed("start", "other")
     near = first.join(second, ["phrase", "row", "cell"]).where(F.abs(F.col("start") - F.col("other")) <= slack)
-    found = near.select("phrase", "row").distinct().join(windows, "phrase").select("row", "item").distinct()
-    return _rows(docs).select("doc_id", "row").join(found, "row").select("doc_id", "item")
+    return stored(near.select("phrase", "row", "start", "other"), "places")
 
 
-def contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
+def contamination(docs: DataFrame, items: DataFrame, size: int = 10, slack: int = 3) -> DataFrame:
     """One row per document: its words, how many lie inside an occurrence of a test window, and the items that occur.
 
-    Columns: ``doc_id``, ``n_words``, ``n_hit``, ``items`` (sorted ids of the occurring items).
+    Columns: ``doc_id``, ``n_words``, ``n_hit``, ``items`` (sorted ids of the occurring items), ``near_items`` (sorted ids
+    of the items with a window whose two rarest terms stand within ``slack`` words of their places, exact matches included).
     """
     windows = stored(item_windows(items, size), "windows")
-    leads, index = _look_up(docs, windows)
-    places = _starts(index, leads, 1).join(_starts(index, leads, 2), ["phrase", "row", "start"], "left_semi").distinct()
+    leads = stored(rarest_terms(docs, windows.select("phrase").distinct()), "rarest-terms")
+    index = positional_index(docs, leads.select(F.explode(F.array("term1", "term2")).alias("term")))
+    near = _places(index, leads, slack)
+    places = near.where("start = other and start >= 0").select("phrase", "row", "start").distinct()
     length = F.size(F.split("phrase", " "))
     places = places.groupBy("row").agg(F.collect_list(F.struct("start", length.alias("n"), "phrase")).alias("places"))
 
@@ -114,5 +109,8 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFram
                                     F.array_distinct("found.phrase").alias("phrases")), "checked")
     occurring = (results.where("n_hit > 0").select("row", F.explode("phrases").alias("phrase")).distinct()
                  .join(windows, "phrase").groupBy("row").agg(F.array_sort(F.collect_set("item")).alias("items")))
-    return results.join(occurring, "row", "left").select(
-        "doc_id", "n_words", "n_hit", F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+    close = (near.select("phrase", "row").distinct().join(windows, "phrase")
+             .groupBy("row").agg(F.array_sort(F.collect_set("item")).alias("near_items")))
+    none = F.array().cast("array<string>")
+    return results.join(occurring, "row", "left").join(close, "row", "left").select(
+        "doc_id", "n_words", "n_hit", F.coalesce("items", none).alias("items"), F.coalesce("near_items", none).alias("near_items"))

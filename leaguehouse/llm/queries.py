@@ -55,10 +55,11 @@ def group_near_copies(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def find_contamination(spark: SparkSession, tables: str) -> DataFrame:
-    """How much of each document repeats benchmark items word for word, and which items."""
+    """How much of each document repeats benchmark items word for word, which items, and how many it nearly repeats."""
     found = leaks.contamination(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"), size=10)
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
-                        F.sha2(F.encode(F.concat_ws(",", "items"), "UTF-8"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+                        F.sha2(F.encode(F.concat_ws(",", "items"), "UTF-8"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+                        F.size("near_items").cast("bigint").alias("n_near_items"))
 
 
 def identify_languages(spark: SparkSession, tables: str) -> DataFrame:

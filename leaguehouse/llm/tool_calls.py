@@ -42,24 +42,52 @@ def results(messages: DataFrame) -> DataFrame:
             .select("conv_id", "call_id", F.col("r.turn").alias("result_turn"), F.col("r.content").alias("result")))
 
 
+def _skipped(pointers: DataFrame, longest: int) -> DataFrame:
+    """``pointers`` from calls to a ``target`` that lies ``steps`` needs ahead, followed through other pointers to their end.
+
+    Each round doubles how far a pointer reaches, up to ``longest``; those in a circle, or leading into one, keep pointing there.
+    """
+    reach = 1
+    while reach < longest:
+        ahead = pointers.select("conv_id", F.col("call_id").alias("target"), F.col("target").alias("next"), F.col("steps").alias("more"))
+        joined = stored(pointers.select("conv_id", "call_id", "target", "steps").join(ahead, ["conv_id", "target"], "left"), "call-pointers")
+        pointers = joined.select("conv_id", "call_id", F.coalesce("next", "target").alias("target"),
+                                 (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"))
+        if joined.where("next is not null").isEmpty():
+            break
+        reach *= 2
+    return pointers
+
+
 def levels(linked: DataFrame) -> DataFrame:
-    """The level of every call (``conv_id``, ``call_id``) whose needs can be met; one round per level."""
-    needs = stored(linked.select("conv_id", "call_id", F.explode(F.array_distinct(
+    """The level of every call (``conv_id``, ``call_id``) whose needs can be met.
+
+    Chains of calls that need one other call each are skipped in rounds that grow with the logarithm of their length.
+    Calls with several needs are then ordered among themselves, one round for each that stands behind another.
+    """
+    call = ["conv_id", "call_id"]
+    needs = stored(linked.select(*call, F.explode(F.array_distinct(
         F.regexp_extract_all("arguments", F.lit(_REFERENCE), F.lit(1)))).alias("needed")).distinct(), "call-needs")
-    names = linked.select("conv_id", "call_id").distinct()
-    placed = names.join(needs, ["conv_id", "call_id"], "left_anti").withColumn("level", F.lit(0))
-    waiting, level = needs, 0
-    latest = placed
-    while not waiting.isEmpty():
-        level += 1
-        met = latest.select("conv_id", F.col("call_id").alias("needed"))
-        left = stored(waiting.join(met, ["conv_id", "needed"], "left_anti"), "call-needs")
-        latest = stored(waiting.select("conv_id", "call_id").distinct().join(left, ["conv_id", "call_id"], "left_anti")
-                        .withColumn("level", F.lit(level)), "call-levels")
+    counted = needs.groupBy(*call).agg(F.count("*").alias("n"), F.min("needed").alias("target"))
+    longest = counted.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
+    pointers = _skipped(counted.where("n = 1").select(*call, "target", F.lit(1).cast("bigint").alias("steps")), longest + 1)
+    ends = pointers.select("conv_id", F.col("call_id").alias("needed"), "target", "steps")
+    waiting = (needs.join(counted.where("n > 1"), call, "left_semi").join(ends, ["conv_id", "needed"], "left")
+               .select(*call, F.coalesce("target", "needed").alias("needed"), (F.coalesce("steps", F.lit(0)) + 1).alias("steps"),
+                       F.lit(None).cast("bigint").alias("level")))
+    latest = linked.select(*call).distinct().join(needs, call, "left_anti").withColumn("level", F.lit(0).cast("bigint"))
+    placed = latest
+    while True:
+        met = latest.select("conv_id", F.col("call_id").alias("needed"), F.col("level").alias("found"))
+        waiting = stored(waiting.join(met, ["conv_id", "needed"], "left").select(
+            *call, "needed", "steps", F.coalesce("level", F.col("found") + F.col("steps")).alias("level")), "call-needs")
+        latest = stored(waiting.groupBy(*call).agg(F.max("level").alias("level"), F.count_if(F.col("level").isNull()).alias("open"))
+                        .where("open = 0").drop("open"), "call-levels")
         if latest.isEmpty():
             break
-        placed, waiting = placed.unionByName(latest), left
-    return placed
+        placed, waiting = placed.unionByName(latest), waiting.join(latest, call, "left_anti")
+    ends = placed.select("conv_id", F.col("call_id").alias("target"), "level")
+    return placed.unionByName(pointers.join(ends, ["conv_id", "target"]).select(*call, (F.col("level") + F.col("steps")).alias("level")))
 
 
 def _problems(arguments: Column, parameters: Column) -> Column:

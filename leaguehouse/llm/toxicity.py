@@ -31,8 +31,6 @@ from pyspark.sql import functions as F
 from leaguehouse.session import stored
 
 SAMPLE = 6_000
-# Entries of the learned vocabulary, best first.
-VOCABULARY = 5_000
 LEAST_SURROUNDINGS = 5
 LEAST_RATIO = 12.0
 STEMS = (5, 6, 7)
@@ -181,8 +179,8 @@ def _learned_insults(sample: DataFrame) -> dict[str, float]:
     if len(texts) < 2:
         return {}
     ratio = (F.col("bad") / F.lit(texts[1])) / ((F.col("good") + 0.5) / F.lit(texts[0]))
-    best = (counts.where(F.col("bad") >= LEAST_SURROUNDINGS).withColumn("ratio", ratio).where(F.col("ratio") >= LEAST_RATIO)
-            .orderBy(F.desc("bad"), "term").limit(VOCABULARY).collect())
+    # The sample bounds their number.
+    best = counts.where(F.col("bad") >= LEAST_SURROUNDINGS).withColumn("ratio", ratio).where(F.col("ratio") >= LEAST_RATIO).collect()
     return {row.term: float(min(np.log(row.ratio) / np.log(LEAST_RATIO), 2.0)) for row in best}
 
 

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leaguehouse.llm import leaks, pieces, urls, warc
-from leaguehouse.llm.tool_calls import link_tool_calls
+from leaguehouse.llm.tool_calls import levels, link_tool_calls
 from leaguehouse.session import fresh_subdir
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -57,11 +57,11 @@ def test_contamination_matches_brute_force(spark):
 
 def test_near_matches_allow_inserted_words(spark):
     item = "alpha beta gamma delta epsilon zeta eta theta iota kappa"
-    texts = [item, item.replace("delta", "delta more"), "alpha beta", item.replace(" ", " x y ")]
+    texts = [item, item.replace("delta", "delta more"), "alpha beta alpha", item.replace(" ", " x y "), item.removeprefix("alpha ")]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     benchmark = spark.createDataFrame([(7, item)], "item_id bigint, text string")
-    assert {r.doc_id for r in leaks.near_matches(docs, benchmark, slack=2).collect()} >= {0, 1}
-    assert 2 not in {r.doc_id for r in leaks.near_matches(docs, benchmark, slack=2).collect()}
+    found = {r.doc_id: (r["items"], r.near_items) for r in leaks.contamination(docs, benchmark, slack=2).collect()}
+    assert found[0] == (["7"], ["7"]) and found[1] == found[4] == ([], ["7"]) and found[2] == ([], [])
 
 
 # ---------------------------------------------------------------- URLs
@@ -163,3 +163,20 @@ def test_tool_calls_are_linked_ordered_and_validated(spark):
         (1, "c1"): ["unknown nested"], (1, "c2"): ["wrong type of limit"], (2, "d"): ["unknown tool"], (2, "e"): ["arguments are no object"],
         (2, "f"): ["missing query"], (3, "lost"): ["result without a call"]}
     assert link_tool_calls(messages.limit(0), tools).count() == 0
+
+
+def test_levels_of_chains_circles_and_calls_with_several_needs(spark):
+    chance = random.Random(5)
+    needs = {("chain", i): [i - 1] if i else [] for i in range(40)}
+    needs |= {("circle", i): [(i + 1) % 5] if i < 5 else [i - 1] for i in range(9)}
+    needs |= {("mixed", i): chance.sample(range(i), min(i, chance.choice([0, 1, 1, 1, 2, 3]))) for i in range(60)}
+    needs |= {("odd", 0): [0], ("odd", 1): [99], ("odd", 2): [1, 3], ("odd", 3): [], ("odd", 4): [3]}
+    rows = [(group, str(i), "{" + ",".join(f'"{n}":"$result:{n}"' for n in of) + "}") for (group, i), of in needs.items()]
+    found = {(r.conv_id, int(r.call_id)): r.level for r in
+             levels(spark.createDataFrame(rows + rows[:3], "conv_id string, call_id string, arguments string")).collect()}
+    expected, grown = {}, True
+    while grown:
+        ready = {k: max((expected[k[0], n] + 1 for n in of), default=0) for k, of in needs.items()
+                 if k not in expected and all((k[0], n) in expected for n in of)}
+        expected, grown = expected | ready, bool(ready)
+    assert found == expected
