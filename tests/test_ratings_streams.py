@@ -6,6 +6,7 @@ import os
 import uuid
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -176,3 +177,13 @@ def test_outcome_shares_count_every_score():
     home, draw, away = ratings.outcome_shares(np.array([0.0, 1.5, 40.0]), np.array([0.0, 1.5, 0.0]))
     assert np.allclose(home + draw + away, 1, atol=1e-12)
     assert draw[0] == 1 and np.isclose(home[1], away[1]) and home[2] > 0.999999
+
+
+def test_strengths_without_a_bound_are_fitted_to_an_end():
+    """Made-up results of a season's first days, from which steps that update strengths in turn gain ever less."""
+    results = pd.DataFrame([(1, 2, 2, 1), (3, 2, 6, 1), (3, 4, 2, 0), (4, 5, 3, 0), (6, 5, 2, 0)], columns=["home", "away", "hg", "ag"])
+    fit = ratings._fit((7, 1), results.assign(n=1)).set_index("team_id")
+    of = lambda strength, side: fit[strength].loc[results[side]].to_numpy()
+    # The best fit of so few results gives every match its own score.
+    assert np.allclose(np.exp(of("attack", "home") + of("defence", "away") + fit["home_advantage"].iloc[0]), results["hg"], atol=1e-5)
+    assert np.allclose(np.exp(of("attack", "away") + of("defence", "home")), results["ag"], atol=1e-5)
