@@ -177,6 +177,12 @@ def test_outcome_shares_count_every_score():
     home, draw, away = ratings.outcome_shares(np.array([0.0, 1.5, 40.0]), np.array([0.0, 1.5, 0.0]))
     assert np.allclose(home + draw + away, 1, atol=1e-12)
     assert draw[0] == 1 and np.isclose(home[1], away[1]) and home[2] > 0.999999
+    # Strengths without a bound give pairs very many expected goals.
+    rates = np.array([1.5, 60_000.0, 60_000.0, 1e12, 3e15])
+    home, draw, away = ratings.outcome_shares(rates, np.array([1.5, 60_000.0, 59_000.0, 1e12, 0.0]))
+    assert np.allclose(home + draw + away, 1, atol=1e-9)
+    assert np.isclose(home[1], away[1]) and np.isclose(draw[1], 1 / np.sqrt(4 * np.pi * 60_000), rtol=1e-4)
+    assert home[2] > 0.99 and np.isclose(home[3], 0.5, atol=1e-5) and home[4] == 1
 
 
 def test_strengths_without_a_bound_are_fitted_to_an_end():
