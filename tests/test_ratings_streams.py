@@ -193,3 +193,11 @@ def test_strengths_without_a_bound_are_fitted_to_an_end():
     # The best fit of so few results gives every match its own score.
     assert np.allclose(np.exp(of("attack", "home") + of("defence", "away") + fit["home_advantage"].iloc[0]), results["hg"], atol=1e-5)
     assert np.allclose(np.exp(of("attack", "away") + of("defence", "home")), results["ag"], atol=1e-5)
+
+
+def test_many_small_files_share_a_batch(spark, scratch, stored):
+    landing, target, ckpt = (f"{scratch}/{name}-{uuid.uuid4().hex[:8]}" for name in ("small", "days", "days-ckpt"))
+    _land(spark, stored, landing, 6)
+    live.start_goals_by_day(spark, landing, target, ckpt).awaitTermination()
+    # A version is published per batch, whose number must not grow with that of the files.
+    assert len([name for name in os.listdir(target) if name.startswith("v=")]) == 1
