@@ -17,6 +17,7 @@ from leaguehouse.operators import flatten, quality
 from leaguehouse.schemas import FEED_RESPONSES
 from leaguehouse.sources import feed as feed_src
 from leaguehouse.sources.warehouse import Warehouse
+from leaguehouse.streaming import BATCH_BYTES
 
 ARRIVAL = ["fetched_at", "response_id", "pos"]
 
@@ -48,7 +49,7 @@ def new_matches_in_batch(batch_matches: DataFrame, stored_keys: DataFrame) -> Da
 
 
 def start_ingest(spark: SparkSession, landing: str, warehouse: Warehouse, checkpoint: str,
-                 available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+                 available_now: bool = True) -> StreamingQuery:
     """Start the stream from ``landing`` (Parquet files of responses) into ``warehouse``."""
     warehouse.create_if_absent("fact_matches")
 
@@ -57,7 +58,7 @@ def start_ingest(spark: SparkSession, landing: str, warehouse: Warehouse, checkp
         rows = batch_rows(batch).checkpoint(eager=True)
         warehouse.append("fact_matches", new_matches_in_batch(rows, stored_keys_for(rows, warehouse)))
 
-    stream = (spark.readStream.schema(FEED_RESPONSES).option("maxFilesPerTrigger", files_per_batch)
+    stream = (spark.readStream.schema(FEED_RESPONSES).option("maxBytesPerTrigger", BATCH_BYTES)
               .parquet(landing))
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
