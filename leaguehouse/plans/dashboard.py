@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leaguehouse.operators import results, scorers, standings
 from leaguehouse.plans import etl, upsert
-from leaguehouse.sources import feed as feed_src
+from leaguehouse.sources.versions import clustered
 from leaguehouse.sources.warehouse import Warehouse
 
 # What the refresh report adds up for each report table.
@@ -20,12 +20,11 @@ MEASURES = {"current_standings": "points", "top_scorers": "goals", "home_away_pe
 def refresh(spark: SparkSession, feed: DataFrame, warehouse: Warehouse, target: str) -> DataFrame:
     """Load the feed, bring matches up to date and write five report tables below the new folder ``target``.
 
-    Reports with a competition are laid out by it, so that a reader of one league opens only
-    its files. Returns rows and the sum of the main figure per report and competition.
+    Reports with a competition are ordered by it, so that a reader of one league skips most of
+    a report. The feed is parsed once, for the load and for the later results. Returns rows and the sum of the main figure per report and competition.
     """
-    etl.load_feed(spark, feed, warehouse)
-    latest = upsert.merge_matches(Warehouse(spark, target), warehouse.read("fact_matches"),
-                                  feed_src.checked(feed_src.distinct_responses(feed)))
+    responses = etl.load_feed(spark, feed, warehouse).responses
+    latest = upsert.merge_matches(Warehouse(spark, target), warehouse.read("fact_matches"), responses)
     reports = {
         "current_standings": standings.current_standings(warehouse.read("standings_snapshot")),
         "top_scorers": scorers.top_scorers(warehouse.read("dim_scorers")),
@@ -36,10 +35,7 @@ def refresh(spark: SparkSession, feed: DataFrame, warehouse: Warehouse, target:
     sums = []
     for name, report in reports.items():
         path, by_league = f"{target}/{name}", "competition_id" in report.columns
-        if by_league:
-            report.hint("rebalance", "competition_id").write.partitionBy("competition_id").parquet(path)
-        else:
-            report.write.parquet(path)
+        (clustered(report, "competition_id") if by_league else report).write.parquet(path)
         league = F.col("competition_id") if by_league else F.lit(None).cast("bigint")
         written = spark.read.schema(report.schema).parquet(path)
         sums.append(written.groupBy(league.alias("competition_id")).agg(

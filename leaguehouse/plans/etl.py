@@ -43,10 +43,11 @@ KEYED_TABLES = ("dim_teams", "fact_matches", "dim_dates")
 
 @dataclass
 class LoadResult:
-    """``success`` is false when no competition of the batch could be loaded."""
+    """``success`` is false when no competition of the batch could be loaded; ``responses`` are all parsed and judged ones."""
 
     success: bool
     report: DataFrame
+    responses: DataFrame
 
 
 def prepare(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -103,7 +104,7 @@ def load_feed(spark: SparkSession, feed: DataFrame, warehouse: Warehouse,
               .join(skipped, "run_started_at", "left")
               .select("run_started_at", "table_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("rows_written"),
                       F.coalesce("skipped", F.lit(0)).cast("int").alias("skipped_codes")))
-    return LoadResult(not status.where(F.col("status") == "loaded").isEmpty(), report)
+    return LoadResult(not status.where(F.col("status") == "loaded").isEmpty(), report, responses)
 
 
 def load_answers(requests: DataFrame, feed: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:

@@ -6,13 +6,14 @@ The feed below is made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from leaguehouse.operators import quality
-from leaguehouse.plans import etl, repair, upsert
+from leaguehouse.plans import dashboard, etl, repair, upsert
 from leaguehouse.schemas import FEED_RESPONSES
 from leaguehouse.sources import feed as feed_src
 from leaguehouse.sources.warehouse import Warehouse
@@ -282,3 +283,16 @@ def test_streamed_matches_stored_under_another_competition_are_known(spark, scra
                           FEED_RESPONSES).write.parquet(landing)
     ingest.start_ingest(spark, landing, wh, f"{landing}-checkpoint").awaitTermination()
     assert sorted((r.match_id, r.status) for r in wh.read("fact_matches").collect()) == [(701, "TIMED"), (702, "TIMED"), (703, "FINISHED")]
+
+
+def test_dashboard_parses_the_feed_once_and_writes_few_files(spark, scratch, feed, monkeypatch):
+    parsed = []
+    parse = feed_src.parse
+    monkeypatch.setattr(feed_src, "parse", lambda responses: parsed.append(1) or parse(responses))
+    folder = f"{scratch}/dashboard-{uuid.uuid4().hex[:8]}"
+    sums = dashboard.refresh(spark, feed, Warehouse(spark, f"{folder}/warehouse"), f"{folder}/reports")
+    assert len(parsed) == 1
+    rows = {(r.report_name, r.competition_id): r.row_count for r in sums.collect()}
+    assert rows["home_away_performance", 1] > 0 and rows["home_away_performance", 2] > 0
+    # Files follow from a report's size, not from its number of leagues.
+    assert len(glob.glob(f"{folder}/reports/home_away_performance/**/*.parquet", recursive=True)) == 1
