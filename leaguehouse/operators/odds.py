@@ -16,6 +16,9 @@ from leaguehouse.functions.match import DRAW_POINTS, WIN_POINTS, counted, sides,
 
 # With 40,000 draws a share is off by 0.0025 on average at most.
 PARTS, DRAWS = 20, 2_000
+# What the chances follow from.
+MATCH_COLUMNS = ["match_id", "competition_id", "season_id", "status", "match_timestamp", "home_team_id", "away_team_id",
+                 "home_score_fulltime", "away_score_fulltime", "home_score_halftime", "away_score_halftime"]
 _DRAWN = "competition_id bigint, season_id bigint, team_id bigint, share double"
 
 

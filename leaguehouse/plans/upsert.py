@@ -49,13 +49,13 @@ def match_versions(stored: DataFrame, checked: DataFrame) -> DataFrame:
         "precedence", F.struct("as_of", "_rank", "request_seq", "pos"))
 
 
-def merge_versions(stored: DataFrame, checked: DataFrame) -> DataFrame:
-    """Per match_id, the latest version.
+def merge_versions(stored: DataFrame, checked: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Per match_id, the latest version: ``columns`` of it, or all with its ``source`` and ``as_of``.
 
     One partial aggregate keyed by match_id: each map task sends at most one
     candidate version per match across the shuffle.
     """
-    payload = F.struct(*[F.col(c) for c in MATCH_COLUMNS if c != "match_id"], "source", "as_of")
+    payload = F.struct(*[c for c in columns or [*MATCH_COLUMNS, "source", "as_of"] if c != "match_id"])
     return (match_versions(stored, checked).groupBy("match_id").agg(F.max_by(payload, "precedence").alias("v"))
             .select("match_id", "v.*"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from leaguehouse.operators import quality
 from leaguehouse.plans import dashboard, etl, repair, upsert
-from leaguehouse.schemas import FEED_RESPONSES
+from leaguehouse.schemas import FACT_MATCHES, FEED_RESPONSES
 from leaguehouse.sources import feed as feed_src
 from leaguehouse.sources.warehouse import Warehouse
 from leaguehouse.streaming import ingest
@@ -296,3 +296,11 @@ def test_dashboard_parses_the_feed_once_and_writes_few_files(spark, scratch, fee
     assert rows["home_away_performance", 1] > 0 and rows["home_away_performance", 2] > 0
     # Files follow from a report's size, not from its number of leagues.
     assert len(glob.glob(f"{folder}/reports/home_away_performance/**/*.parquet", recursive=True)) == 1
+
+
+def test_latest_versions_carry_only_the_columns_asked_for(spark, feed):
+    stored = spark.createDataFrame([], FACT_MATCHES)
+    checked = feed_src.checked(feed_src.distinct_responses(feed))
+    latest = upsert.merge_versions(stored, checked, ["match_id", "status"])
+    assert latest.columns == ["match_id", "status"]
+    assert dict(latest.collect())[101] == "FINISHED"
