@@ -32,7 +32,13 @@ def paths_of(body: str) -> list[dict]:
 
 
 def _paths(bodies: pa.Array) -> pa.Array:
-    return pa.array([b and paths_of(b) for b in bodies.to_pylist()], pa.list_(pa.struct([("path", pa.string()), ("kind", pa.string())])))
+    """Paths of each body. One body is held as text at a time, and bodies of one format share their paths."""
+    formats, found = {}, []
+    for body in bodies:
+        text = body.as_py()
+        paths = text and paths_of(text)
+        found.append(paths and formats.setdefault(tuple((p["path"], p["kind"]) for p in paths), paths))
+    return pa.array(found, pa.list_(pa.struct([("path", pa.string()), ("kind", pa.string())])))
 
 
 def api_format_changes(feed: DataFrame) -> DataFrame:

@@ -7,10 +7,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
-from leaguehouse.operators import flatten, quality
+from leaguehouse.operators import flatten, formats, quality
 from leaguehouse.schemas import FEED_RESPONSES
 from leaguehouse.sources import feed as feed_src
 
@@ -312,3 +314,14 @@ def test_team_defaults_against_plain_python(spark):
         assert got.founded == t.get("founded")
         area = t.get("area")
         assert got.country == ("" if not isinstance(area, dict) or "name" not in area else area["name"]), t
+
+
+def test_paths_of_many_bodies_are_found_in_little_memory():
+    """Made-up bodies of one format, 20 MB together: only one at a time is held as text."""
+    bodies = pa.array(['{"teams": [{"id": 1}]}' + " " * 1_000_000] * 20)
+    tracemalloc.start()
+    paths = formats._paths(bodies)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(paths) == 20 and {p["path"] for p in paths[19].as_py()} == {"teams", "teams[]", "teams[].id"}
+    assert peak < 5_000_000
