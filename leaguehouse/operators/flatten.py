@@ -120,10 +120,21 @@ def match_rows(checked: DataFrame, carry: tuple[str, ...] = (), limited: bool =
 
     base = _explode(_ok(checked, "matches"), F.col("items"), leaves, *carry, number(comp, "id", limited=limited).alias("competition_id"),
                     text(comp, "name").alias("competition_name")).withColumn("loaded_at", F.col("run_started_at"))
+    return _dated(base)
+
+
+def match_dates(checked: DataFrame) -> DataFrame:
+    """The dates and matchdays of :func:`match_rows`; no other leaf of a match is read."""
+    return _dated(_explode(_ok(checked, "matches"), F.col("items"), lambda e: [
+        number(e, "matchday").alias("matchday"), text(e, "utcDate", None).alias("utc_date")]))
+
+
+def _dated(matches: DataFrame) -> DataFrame:
+    """Adds the kick-off of ``utc_date`` and the parts of its date."""
     ts = kickoff(F.col("utc_date"))
     # The date is the one written in the text, independent of the session zone.
     date = F.when(ts.isNotNull(), F.to_date(F.substring("utc_date", 1, 10)))
-    dated = base.select("*", ts.alias("match_timestamp"), date.alias("match_date"))
+    dated = matches.select("*", ts.alias("match_timestamp"), date.alias("match_date"))
     d = F.col("match_date")
     return dated.select("*", F.dayofmonth(d).alias("day"), F.month(d).alias("month"), F.year(d).alias("year"),
                         F.dayofweek(d).alias("day_of_week"))

@@ -93,7 +93,7 @@ def new_dates(loaded: DataFrame, stored_keys: DataFrame, by_run: bool = False) -
     (as when runs are applied one after another); otherwise from all runs
     together. Either way the lowest matchday wins, a null one only when alone.
     """
-    matches = flatten.match_rows(loaded).where(F.col("match_date").isNotNull())
+    matches = flatten.match_dates(loaded).where(F.col("match_date").isNotNull())
     extra = ["run_started_at"] if by_run else []
     dates = (
         matches.select(*extra, F.col("match_date").alias("full_date"), "day", "month", "year",

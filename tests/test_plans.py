@@ -8,6 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from leaguehouse import jobs
+from leaguehouse.operators import flatten
+from leaguehouse.schemas import FACT_MATCHES
+from leaguehouse.sources import feed as feed_src
 from leaguehouse.sources.warehouse import Warehouse, read_stored
 from tests.conftest import data_dir
 
@@ -38,3 +41,29 @@ def test_warehouse_read_prunes_competition_folders(spark, scratch):
     plan = plan_of(df)
     assert "PartitionFilters: [isnotnull(competition_id" in plan
     assert "ReadSchema: struct<match_id:bigint>" in plan
+
+
+def test_many_folders_are_listed_in_few_tasks(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh-{uuid.uuid4().hex[:8]}")
+    given = {"match_id", "competition_id"}
+    wh.replace_from("fact_matches", spark.range(80).select(*[
+        (F.col("id") if f.name in given else F.lit(None).cast(f.dataType)).alias(f.name) for f in FACT_MATCHES.fields]))
+    spark.sparkContext.setJobGroup("listing", "reading a table of many folders")
+    assert wh.exists("fact_matches")
+    tracker = spark.sparkContext.statusTracker()
+    assert not tracker.getJobIdsForGroup("listing")
+    stored = wh.read("fact_matches")
+    tasks = [tracker.getStageInfo(stage).numTasks for job in tracker.getJobIdsForGroup("listing")
+             for stage in tracker.getJobInfo(job).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < max(tasks) < 80
+    assert stored.count() == 80
+
+
+def test_dates_read_two_leaves_of_a_match(spark):
+    """Dates are the same as those of whole match rows."""
+    checked = feed_src.checked(feed_src.read_feed(spark, f"{data_dir()}/sf0.001/feed_responses.parquet"))
+    dates = flatten.match_dates(checked)
+    assert "homeTeam" in plan_of(flatten.match_rows(checked)) and "homeTeam" not in plan_of(dates)
+    whole = flatten.match_rows(checked).select(*dates.columns)
+    assert dates.count() > 0 and dates.exceptAll(whole).isEmpty() and whole.exceptAll(dates).isEmpty()
